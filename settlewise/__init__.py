@@ -9,3 +9,15 @@ and returns a DataFrame, so Catalyst plans the whole job.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_udf_code_with_tasks() -> None:
+    """Serialise the package's Python UDF code by value, so executors need not install it."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_udf_code_with_tasks()

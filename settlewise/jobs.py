@@ -8,9 +8,13 @@ jobs that maintain tables also write them under the session's shared folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from settlewise.plans import reports
+from settlewise.plans import approximate, audits, insights, models, pipelines, reports
 from settlewise.plans import warehouse as wh
+from settlewise.session import run_dir
+from settlewise.sources import tables as io
+from settlewise.streaming import jobs as streaming
 from settlewise.warehouse_inputs import Inputs
 
 
@@ -114,3 +118,240 @@ def chain_performance(spark: SparkSession, location: str) -> DataFrame:
 def settlement_quality(spark: SparkSession, location: str) -> DataFrame:
     inputs = Inputs(spark, location)
     return reports.settlement_quality(inputs.posted, inputs.shop)
+
+
+# Further analyses.
+
+def top10_shop_concentration(spark: SparkSession, location: str) -> DataFrame:
+    return insights.top10_shop_concentration(Inputs(spark, location).orders)
+
+
+def sku_share_rank(spark: SparkSession, location: str) -> DataFrame:
+    return insights.sku_share_rank(Inputs(spark, location).orders)
+
+
+def traffic_moving_average(spark: SparkSession, location: str) -> DataFrame:
+    return insights.traffic_moving_average(Inputs(spark, location).traffic)
+
+
+def pay_median_by_channel(spark: SparkSession, location: str) -> DataFrame:
+    return insights.pay_median_by_channel(Inputs(spark, location).orders)
+
+
+def sku_quadrant(spark: SparkSession, location: str) -> DataFrame:
+    return insights.sku_quadrant(Inputs(spark, location).orders)
+
+
+def shop_funnel(spark: SparkSession, location: str) -> DataFrame:
+    inputs = Inputs(spark, location)
+    return insights.shop_funnel(inputs.traffic, inputs.orders)
+
+
+def user_pay_bands(spark: SparkSession, location: str) -> DataFrame:
+    return insights.user_pay_bands(Inputs(spark, location).orders)
+
+
+def district_segment_comparison(spark: SparkSession, location: str) -> DataFrame:
+    inputs = Inputs(spark, location)
+    return insights.district_segment_comparison(inputs.posted, inputs.shop)
+
+
+def outcome_delay_by_channel(spark: SparkSession, location: str) -> DataFrame:
+    return insights.outcome_delay_by_channel(Inputs(spark, location).orders)
+
+
+def gmv_milestone_crossing(spark: SparkSession, location: str) -> DataFrame:
+    return insights.gmv_milestone_crossing(Inputs(spark, location).shop_metric)
+
+
+def creator_level_funnel(spark: SparkSession, location: str) -> DataFrame:
+    return insights.creator_level_funnel(Inputs(spark, location).raw("traffic_log"))
+
+
+def shop_channel_mix(spark: SparkSession, location: str) -> DataFrame:
+    return insights.shop_channel_mix(Inputs(spark, location).orders)
+
+
+def promo_lift(spark: SparkSession, location: str) -> DataFrame:
+    return insights.promo_lift(Inputs(spark, location).orders)
+
+
+def boost_day_effect(spark: SparkSession, location: str) -> DataFrame:
+    return insights.boost_day_effect(Inputs(spark, location).orders)
+
+
+def subsidy_cost_report(spark: SparkSession, location: str) -> DataFrame:
+    return insights.subsidy_cost_report(Inputs(spark, location).orders)
+
+
+def refund_reason_breakdown(spark: SparkSession, location: str) -> DataFrame:
+    return insights.refund_reason_breakdown(Inputs(spark, location).orders)
+
+
+def user_repeat_rate(spark: SparkSession, location: str) -> DataFrame:
+    return insights.user_repeat_rate(Inputs(spark, location).orders)
+
+
+def weekly_settlement_statement(spark: SparkSession, location: str) -> DataFrame:
+    """Weekly statements, also written as one partition per week under the shared folder."""
+    statement = insights.weekly_settlement_statement(Inputs(spark, location).shop_metric)
+    target = run_dir(spark, "weekly_settlement_statement")
+    io.write_table(statement, target, "weekly_settlement_statement", partition_by=("week_start",))
+    return io.read_table(spark, target, "weekly_settlement_statement").select(*statement.columns)
+
+
+def agreement_target_progress(spark: SparkSession, location: str) -> DataFrame:
+    inputs = Inputs(spark, location)
+    return insights.agreement_target_progress(inputs.orders, inputs.shop,
+                                              wh.rebate_crossings(inputs.orders, inputs.shop))
+
+
+def unredeemed_liability(spark: SparkSession, location: str) -> DataFrame:
+    return insights.unredeemed_liability(Inputs(spark, location).orders)
+
+
+def sku_sales_top10(spark: SparkSession, location: str) -> DataFrame:
+    return insights.sku_sales_top10(Inputs(spark, location).orders)
+
+
+def daily_kpi_summary(spark: SparkSession, location: str) -> DataFrame:
+    return insights.daily_kpi_summary(Inputs(spark, location).shop_metric)
+
+
+# Approximate analytics.
+
+def approx_distinct_buyers(spark: SparkSession, location: str) -> DataFrame:
+    return approximate.approx_distinct_buyers(Inputs(spark, location).orders)
+
+
+def approx_pay_quantiles(spark: SparkSession, location: str) -> DataFrame:
+    return approximate.approx_pay_quantiles(Inputs(spark, location).orders)
+
+
+def approx_shop_quadrant(spark: SparkSession, location: str) -> DataFrame:
+    inputs = Inputs(spark, location)
+    return approximate.approx_shop_quadrant(inputs.posted, inputs.shop)
+
+
+def heavy_hitter_shops(spark: SparkSession, location: str) -> DataFrame:
+    return approximate.heavy_hitter_shops(Inputs(spark, location).orders)
+
+
+# Learned analyses.
+
+def refund_risk_model(spark: SparkSession, location: str) -> DataFrame:
+    inputs = Inputs(spark, location)
+    return models.refund_risk_model(inputs.orders, inputs.sku, inputs.shop,
+                                    model_dir=run_dir(spark, "refund_risk_model"))
+
+
+def shop_kmeans_segments(spark: SparkSession, location: str) -> DataFrame:
+    inputs = Inputs(spark, location)
+    return models.shop_kmeans_segments(inputs.posted, inputs.shop)
+
+
+def gmv_forecast(spark: SparkSession, location: str) -> DataFrame:
+    return models.gmv_forecast(Inputs(spark, location).shop_metric)
+
+
+# Audits.
+
+def _raw_tables(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    return io.read_raw(spark, location)
+
+
+def audit_primary_keys(spark: SparkSession, location: str) -> DataFrame:
+    return audits.audit_primary_keys(_raw_tables(spark, location))
+
+
+def audit_foreign_keys(spark: SparkSession, location: str) -> DataFrame:
+    return audits.audit_foreign_keys(_raw_tables(spark, location))
+
+
+def audit_columns(spark: SparkSession, location: str) -> DataFrame:
+    return audits.audit_columns(_raw_tables(spark, location))
+
+
+def audit_orders(spark: SparkSession, location: str) -> DataFrame:
+    inputs = Inputs(spark, location)
+    return audits.audit_orders(inputs.orders, inputs.raw("sku"))
+
+
+def reconcile_settlement(spark: SparkSession, location: str) -> DataFrame:
+    inputs = Inputs(spark, location)
+    return audits.reconcile_settlement(inputs.shop_metric, inputs.posted)
+
+
+def all_audits(spark: SparkSession, location: str) -> dict[str, DataFrame]:
+    return {
+        "audit_primary_keys": audit_primary_keys(spark, location),
+        "audit_foreign_keys": audit_foreign_keys(spark, location),
+        "audit_columns": audit_columns(spark, location),
+        "audit_orders": audit_orders(spark, location),
+        "reconcile_settlement": reconcile_settlement(spark, location),
+    }
+
+
+def data_quality_report(spark: SparkSession, location: str) -> DataFrame:
+    """All audits in one report, also written as today's partition of a dated table."""
+    report = audits.data_quality_report(all_audits(spark, location))
+    target = run_dir(spark, "data_quality_report")
+    dated = report.withColumn("report_date", F.current_date())
+    io.write_table(dated, target, "data_quality_report", partition_by=("report_date",))
+    return io.read_table(spark, target, "data_quality_report").select(*report.columns)
+
+
+def quarantine_bad_orders(spark: SparkSession, location: str) -> DataFrame:
+    """Clean orders to the order table, failing orders with their rules to a quarantine table."""
+    inputs = Inputs(spark, location)
+    clean, bad = audits.split_orders(inputs.orders, inputs.raw("shop"), inputs.raw("sku"))
+    target = run_dir(spark, "quarantine_bad_orders")
+    io.write_table(bad, target, "order_quarantine")
+    io.write_table(clean.withColumn("pay_date", F.to_date("pay_time")), target, "order", partition_by=("pay_date",))
+    return io.read_table(spark, target, "order_quarantine")
+
+
+# Pipelines.
+
+def nightly_warehouse_refresh(spark: SparkSession, location: str) -> DataFrame:
+    return pipelines.nightly_warehouse_refresh(spark, location, run_dir(spark, "warehouse"))
+
+
+def incremental_metric_refresh(spark: SparkSession, location: str) -> DataFrame:
+    return pipelines.incremental_metric_refresh(spark, location, run_dir(spark, "incremental_metric_refresh"))
+
+
+def report_export_run(spark: SparkSession, location: str) -> DataFrame:
+    return pipelines.report_export_run(spark, location, run_dir(spark, "reports"))
+
+
+# Streaming.
+
+def stream_order_state_upsert(spark: SparkSession, location: str) -> DataFrame:
+    return streaming.stream_order_state_upsert(spark, streaming.table_glob(location, "voucher_order"),
+                                               run_dir(spark, "stream_order_state_upsert"))
+
+
+def stream_shop_daily_gmv(spark: SparkSession, location: str) -> DataFrame:
+    return streaming.stream_shop_daily_gmv(spark, streaming.table_glob(location, "voucher_order"),
+                                           run_dir(spark, "stream_shop_daily_gmv"))
+
+
+def stream_rebate_alerts(spark: SparkSession, location: str) -> DataFrame:
+    return streaming.stream_rebate_alerts(spark, streaming.table_glob(location, "voucher_order"), location,
+                                          run_dir(spark, "stream_rebate_alerts"))
+
+
+def stream_traffic_rollup(spark: SparkSession, location: str) -> DataFrame:
+    return streaming.stream_traffic_rollup(spark, streaming.table_glob(location, "traffic_log"),
+                                           run_dir(spark, "stream_traffic_rollup"))
+
+
+def stream_hourly_funnel(spark: SparkSession, location: str) -> DataFrame:
+    return streaming.stream_hourly_funnel(spark, streaming.table_glob(location, "traffic_log"),
+                                          run_dir(spark, "stream_hourly_funnel"))
+
+
+def stream_late_order_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    return streaming.stream_late_order_quarantine(spark, streaming.table_glob(location, "voucher_order"),
+                                                  run_dir(spark, "stream_late_order_quarantine"))

@@ -232,7 +232,9 @@ def post_rebates(daily: DataFrame, shop: DataFrame, base_rate: str = REBATE_BASE
     crossed = first_threshold_crossing(joined, ["shop_id"], "stat_date", "writeoff_gmv", target,
                                        running="cum_writeoff_gmv", crossed="_first")
     rebate = F.when(F.col("_first"), F.col("cum_writeoff_gmv") * _dec(base_rate) * F.col("_rate"))
-    return crossed.withColumn("rebate_amount", F.coalesce(rebate, F.lit(0))).drop("_target", "_rate", "_first")
+    return (crossed.withColumn("rebate_amount", F.coalesce(rebate, F.lit(0)))
+                   .withColumnRenamed("_first", "rebate_posted")
+                   .drop("_target", "_rate"))
 
 
 def settle_daily(daily: DataFrame, commission: str = COMMISSION_RATE, fee: str = PAYMENT_FEE_RATE) -> DataFrame:
@@ -267,8 +269,16 @@ def build_shop_metric(orders: DataFrame, shop: DataFrame) -> DataFrame:
     return settle_daily(post_rebates(rollup_shop_daily(orders), shop))
 
 
-def rebate_rows(shop_metric: DataFrame) -> DataFrame:
-    """The one row per shop carrying a non-zero rebate, with the running redeemed total."""
-    w = Window.partitionBy("shop_id").orderBy("stat_date").rowsBetween(Window.unboundedPreceding, 0)
-    run = shop_metric.withColumn("cum_writeoff_gmv", F.sum("writeoff_gmv").over(w).cast("decimal(18,2)"))
-    return run.where(F.col("rebate_amount") != 0).select("shop_id", "stat_date", "cum_writeoff_gmv", "rebate_amount")
+def metric_from_daily(daily: DataFrame, shop: DataFrame) -> DataFrame:
+    """Settlement table from daily paid / redeemed / refunded sums kept elsewhere."""
+    return settle_daily(post_rebates(daily.select("stat_date", "shop_id", "pay_gmv", "writeoff_gmv",
+                                                  "refund_amount"), shop))
+
+
+def rebate_crossings(orders: DataFrame, shop: DataFrame) -> DataFrame:
+    """Per agreement shop reaching its target: the crossing day, running total and rebate."""
+    posted = post_rebates(rollup_shop_daily(orders), shop).where("rebate_posted")
+    return posted.select(
+        "shop_id", "stat_date",
+        F.col("cum_writeoff_gmv").cast("decimal(18,2)").alias("cum_writeoff_gmv"),
+        F.round("rebate_amount", 2).cast("decimal(18,2)").alias("rebate_amount"))
