@@ -19,7 +19,6 @@ from settlewise.operators.windows import latest_version
 from settlewise.plans import reports
 from settlewise.plans import warehouse as wh
 from settlewise.sources import tables as io
-from settlewise.sources.schemas import RAW_SCHEMAS
 from settlewise.warehouse_inputs import Inputs
 
 # Warehouse tables of the nightly rebuild, with their partition columns.
@@ -98,12 +97,13 @@ def report_export_run(spark: SparkSession, source: str, target: str) -> DataFram
 
 # Incremental T+1 refresh.
 
-_DAILY_COLUMNS = ["stat_date", "shop_id", "orders", "pay_gmv", "writeoff_gmv", "refund_amount"]
-_APPLIED_COLUMNS = ["order_id", "created_at", "stat_date", "shop_id", "user_pay", "writeoff_gmv", "refund_amount"]
+_DAILY_SCHEMA = ("stat_date date, shop_id bigint, orders bigint, pay_gmv decimal(18,2), "
+                 "writeoff_gmv decimal(18,2), refund_amount decimal(18,2)")
+_VERSION_COLUMNS = ["order_id", "created_at", "stat_date", "shop_id", "user_pay", "writeoff_gmv", "refund_amount"]
 
 
 def _committed_batches(spark: SparkSession, state: str) -> list[str]:
-    """Names of committed batch folders, oldest first."""
+    """Names of committed batches, oldest first."""
     fs, jpath = io._hadoop_fs(spark, state)
     if not fs.exists(jpath):
         return []
@@ -120,15 +120,18 @@ def incremental_metric_refresh(spark: SparkSession, source: str, target: str,
     """Fold each day's order loads into the shop metric table, in load-date order.
 
     A batch is every ``voucher_order`` row loaded on one UTC date. For each
-    batch the job finds order versions newer than the ones already applied,
-    turns them into signed changes of the daily shop totals (the new version
-    added, the replaced one taken away), merges those into the daily totals and
-    recomputes rebates and settlement of the touched shops' histories. The
-    batch's applied versions, the new daily totals and the resulting metric
-    table are written to one batch folder, which a marker file then commits, so
-    a restart resumes after the last committed batch and a half-written batch
-    is never read. ``stop_after`` ends the run after that many batches, as a
-    scheduler's stop would.
+    batch the job compares the batch's newest version of each order with the
+    version applied so far (the newest one loaded on an earlier date), turns
+    newer versions into signed changes of the daily shop totals (the new
+    version added, the replaced one taken away) and upserts the touched
+    shop-days into the daily totals. Rebates and settlement are then recomputed
+    from the daily totals, so a restated old day moves a rebate correctly.
+
+    Each batch's daily totals are written under the batch's name and a marker
+    file then commits the batch, so a restart resumes after the last committed
+    batch and a half-written batch is never read. The metric table is written
+    with the last batch of a run. ``stop_after`` ends the run after that many
+    batches, as a scheduler's stop would.
 
     Returns the metric table after the last committed batch; it equals
     ``build_shop_metric`` over all loaded rows.
@@ -136,62 +139,59 @@ def incremental_metric_refresh(spark: SparkSession, source: str, target: str,
     state = f"{target.rstrip('/')}/incremental_state"
     raw = io.read_table(spark, source, "voucher_order")
     shop = wh.conform_shop(io.read_table(spark, source, "shop"))
-    conformed = raw.select(
-        "order_id", "created_at", pay_date("pay_time").alias("stat_date"), "shop_id", "user_pay",
+    versions = raw.select(
+        *_VERSION_COLUMNS[:2], pay_date("pay_time").alias("stat_date"), "shop_id", "user_pay",
         F.coalesce("writeoff_gmv", F.lit(0).cast("decimal(10,2)")).alias("writeoff_gmv"),
         F.coalesce("refund_amount", F.lit(0).cast("decimal(10,2)")).alias("refund_amount"),
-        F.to_date("created_at").alias("_load_date"))
-    # The load calendar is one small row per distinct date.
-    load_dates = [r[0] for r in conformed.select("_load_date").distinct().orderBy("_load_date").collect()]
+        F.to_date("created_at").alias("load_date"))
+    # The load calendar: one small row per distinct load date.
+    load_dates = [r[0] for r in versions.select("load_date").distinct().orderBy("load_date").collect()]
     committed = _committed_batches(spark, state)
     done = {_batch_day(n) for n in committed}
-    last = committed[-1] if committed else None
-    processed = 0
-    for day in load_dates:
-        if day in done:
-            continue
-        if stop_after is not None and processed >= stop_after:
-            break
-        last = _apply_batch(spark, state, last, conformed, day, shop)
-        processed += 1
-    if last is None:
-        return wh.build_shop_metric(spark.createDataFrame([], RAW_SCHEMAS["voucher_order"]), shop)
-    return spark.read.parquet(f"{state}/{last}/shop_metric")
-
-
-def _apply_batch(spark: SparkSession, state: str, previous: str | None, conformed: DataFrame,
-                 day: _dt.date, shop: DataFrame) -> str:
-    batch = conformed.where(F.col("_load_date") == F.lit(day)).drop("_load_date")
-    newest = latest_version(batch, ["order_id"], "created_at")
-    if previous is None:
-        applied = spark.createDataFrame([], newest.schema)
-        daily = spark.createDataFrame([], "stat_date date, shop_id bigint, orders bigint, pay_gmv decimal(18,2), "
-                                          "writeoff_gmv decimal(18,2), refund_amount decimal(18,2)")
-    else:
-        history = [f"{state}/{n}/applied" for n in _committed_batches(spark, state)]
-        applied = latest_version(spark.read.parquet(*history), ["order_id"], "created_at")
-        daily = spark.read.parquet(f"{state}/{previous}/daily")
-    old = applied.select(*[F.col(c).alias(f"old_{c}") for c in _APPLIED_COLUMNS])
+    todo = [d for d in load_dates if d not in done]
+    if stop_after is not None:
+        todo = todo[:stop_after]
+    for day in todo:
+        committed.append(_apply_batch(spark, state, committed[-1] if committed else None, versions, day))
+    if not committed:
+        return wh.metric_from_daily(spark.createDataFrame([], _DAILY_SCHEMA), shop)
+    return _metric_of(spark, state, committed[-1], shop)
+
+
+def _daily_of(spark: SparkSession, state: str, batch: str) -> DataFrame:
+    return spark.read.schema(_DAILY_SCHEMA).parquet(f"{state}/daily/batch={batch}")
+
+
+def _metric_of(spark: SparkSession, state: str, batch: str, shop: DataFrame) -> DataFrame:
+    """The metric table of a committed batch, written on first use."""
+    path = f"{state}/shop_metric/batch={batch}"
+    if not io.exists(spark, f"{path}/_SUCCESS"):
+        wh.metric_from_daily(_daily_of(spark, state, batch), shop).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _apply_batch(spark: SparkSession, state: str, previous: str | None, versions: DataFrame,
+                 day: _dt.date) -> str:
+    loaded = F.col("load_date") == F.lit(day)
+    newest = latest_version(versions.where(loaded).drop("load_date"), ["order_id"], "created_at")
+    earlier = versions.where(F.col("load_date") < F.lit(day)).drop("load_date")
+    applied = latest_version(earlier.join(newest.select("order_id"), "order_id", "left_semi"),
+                             ["order_id"], "created_at")
+    old = applied.select(*[F.col(c).alias(f"old_{c}") for c in _VERSION_COLUMNS])
     joined = newest.join(old, newest["order_id"] == old["old_order_id"], "left")
     changed = joined.where(F.col("old_created_at").isNull() | (F.col("created_at") > F.col("old_created_at")))
     plus = changed.select("stat_date", "shop_id", F.lit(1).alias("orders"),
-                          "user_pay", "writeoff_gmv", "refund_amount")
+                          F.col("user_pay").alias("pay_gmv"), "writeoff_gmv", "refund_amount")
     minus = changed.where(F.col("old_order_id").isNotNull()).select(
         F.col("old_stat_date").alias("stat_date"), F.col("old_shop_id").alias("shop_id"), F.lit(-1).alias("orders"),
-        (-F.col("old_user_pay")).alias("user_pay"), (-F.col("old_writeoff_gmv")).alias("writeoff_gmv"),
+        (-F.col("old_user_pay")).alias("pay_gmv"), (-F.col("old_writeoff_gmv")).alias("writeoff_gmv"),
         (-F.col("old_refund_amount")).alias("refund_amount"))
-    deltas = plus.unionByName(minus).groupBy("stat_date", "shop_id").agg(
-        F.sum("orders").alias("orders"), F.sum("user_pay").alias("pay_gmv"),
-        F.sum("writeoff_gmv").alias("writeoff_gmv"), F.sum("refund_amount").alias("refund_amount"))
-    merged = daily.unionByName(deltas).groupBy("stat_date", "shop_id").agg(
+    daily = _daily_of(spark, state, previous) if previous else spark.createDataFrame([], _DAILY_SCHEMA)
+    merged = daily.unionByName(plus).unionByName(minus).groupBy("stat_date", "shop_id").agg(
         F.sum("orders").cast("bigint").alias("orders"),
         *[F.sum(c).cast("decimal(18,2)").alias(c) for c in ("pay_gmv", "writeoff_gmv", "refund_amount")],
     ).where(F.col("orders") > 0)
     name = f"{day.isoformat()}_{uuid.uuid4().hex[:8]}"
-    folder = f"{state}/{name}"
-    changed.select(*_APPLIED_COLUMNS).write.mode("overwrite").parquet(f"{folder}/applied")
-    merged.write.mode("overwrite").parquet(f"{folder}/daily")
-    written_daily = spark.read.parquet(f"{folder}/daily")
-    wh.metric_from_daily(written_daily, shop).write.mode("overwrite").parquet(f"{folder}/shop_metric")
+    merged.write.mode("overwrite").parquet(f"{state}/daily/batch={name}")
     io._commit(spark, state, name)
     return name

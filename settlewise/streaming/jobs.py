@@ -331,16 +331,20 @@ def stream_late_order_quarantine(spark: SparkSession, source: str, target: str,
 
     def route(batch: DataFrame, batch_id: int) -> None:
         delay = (F.unix_micros("created_at") - F.unix_micros(F.col("pay_time").cast("timestamp"))) / F.lit(3.6e9)
-        tagged = batch.withColumn("delay_hours", delay.cast("double")) \
-            .withColumn("is_late", F.col("delay_hours") > late_hours)
-        tagged.write.mode("overwrite").partitionBy("is_late").parquet(f"{target}/arrivals/batch_id={batch_id}")
+        tagged = batch.withColumn("delay_hours", delay.cast("double"))
+        late = F.col("delay_hours") > late_hours
+        tagged.where(late).write.mode("overwrite").parquet(f"{target}/late_arrivals/batch_id={batch_id}")
+        tagged.where(~late).write.mode("overwrite").parquet(f"{target}/order_arrivals/batch_id={batch_id}")
 
     _run(flat, route, f"{target}/checkpoint", "update")
     return late_order_summary(spark, target)
 
 
 def first_arrivals(spark: SparkSession, target: str) -> DataFrame:
-    log = spark.read.parquet(f"{target}/arrivals")
+    """Each order's earliest load across both routes, with its lateness."""
+    late = spark.read.parquet(f"{target}/late_arrivals").withColumn("is_late", F.lit(True))
+    on_time = spark.read.parquet(f"{target}/order_arrivals").withColumn("is_late", F.lit(False))
+    log = late.unionByName(on_time)
     w = Window.partitionBy("order_id").orderBy(F.col("created_at").asc(), F.col("batch_id").desc())
     return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
