@@ -59,8 +59,8 @@ def moving_average(df: DataFrame, keys: Sequence[str], order: str, cols: Sequenc
 
     Frames count rows, not calendar days: gaps are spanned and the first rows of
     each key average fewer values. All columns share one window, so Spark sorts
-    once. Means are exact over decimals and returned as doubles.
+    once. Means are taken in double precision.
     """
     suffix = suffix if suffix is not None else f"_ma{rows}"
     w = Window.partitionBy(*keys).orderBy(order).rowsBetween(-(rows - 1), 0)
-    return df.withColumns({f"{c}{suffix}": F.avg(c).over(w).cast("double") for c in cols})
+    return df.withColumns({f"{c}{suffix}": F.avg(F.col(c).cast("double")).over(w) for c in cols})
