@@ -16,6 +16,7 @@ from settlewise.functions.calendar import week_start
 from settlewise.functions.numeric import count_decimal, count_true, money_sum, rate4, rate6, ratio
 from settlewise.functions.text import reason_key, text_key
 from settlewise.operators.analytics import band, event_delay, first_threshold_crossing, funnel
+from settlewise.operators.lineage import materialize
 from settlewise.operators.median import exact_median
 from settlewise.operators.ranking import share_and_rank, top_n_concentration
 from settlewise.operators.windows import moving_average, trailing_window, window_bounds, within
@@ -86,6 +87,7 @@ def sku_quadrant(orders: DataFrame, days: int = 30, as_of=None) -> DataFrame:
         money_sum("user_pay").alias("_pay"),
         money_sum("writeoff_gmv").alias("_writeoff"),
     ).withColumn("writeoff_rate_30d", rate6("_writeoff", "_pay"))
+    per_sku = materialize(per_sku)
     m_orders = exact_median(per_sku, "orders_30d", name="_m_orders")
     m_rate = exact_median(per_sku, "writeoff_rate_30d", name="_m_rate")
     # Both medians are single rows.

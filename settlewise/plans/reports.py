@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from settlewise.functions.numeric import count_decimal, count_true, money_sum, rate4, rate6, ratio
 from settlewise.operators.analytics import band, funnel
+from settlewise.operators.lineage import materialize
 from settlewise.operators.median import exact_median
 from settlewise.operators.ranking import global_dense_rank
 from settlewise.operators.windows import moving_average, trailing_window, window_bounds, within
@@ -160,11 +161,12 @@ def shop_quadrant(posted: DataFrame, shop: DataFrame, days: int = 30, as_of=None
     """Shops segmented by 30-day paid money and redemption rate against the cross-shop medians.
 
     Medians cover every shop with window rows; the output keeps shops of the
-    shop dimension, ranked by quadrant and then GMV.
+    shop dimension, ranked by quadrant and then GMV. The per-shop sums are
+    checkpointed once, since both medians and the rank read them.
     """
     labels = labels or QUADRANT_LABELS
-    per_shop = posted_window_by_shop(posted, days, as_of).withColumn(
-        "_rate6", rate6("writeoff_gmv_30d", "pay_gmv_30d"))
+    per_shop = materialize(posted_window_by_shop(posted, days, as_of).withColumn(
+        "_rate6", rate6("writeoff_gmv_30d", "pay_gmv_30d")))
     gmv_median = exact_median(per_shop, "pay_gmv_30d", name="pay_gmv_30d_median")
     rate_median = exact_median(per_shop, "_rate6", name="_rate_median")
     # Both medians are one-row frames.
@@ -208,6 +210,7 @@ def q2_root_cause(orders: DataFrame, shop: DataFrame, days: int = 30, as_of=None
                              F.datediff(F.to_date("writeoff_time"), F.col("dt")).cast("decimal(12,0)"))), 2)
         .cast("decimal(10,2)").alias("avg_writeoff_days"),
     ).withColumn("_rate6", rate6("_writeoff_30d", "pay_gmv_30d"))
+    per_shop = materialize(per_shop)
     gmv_median = exact_median(per_shop, "pay_gmv_30d", name="_gmv_median")
     rate_median = exact_median(per_shop, "_rate6", name="_rate_median")
     scored = per_shop.crossJoin(F.broadcast(gmv_median)).crossJoin(F.broadcast(rate_median))

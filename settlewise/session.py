@@ -40,7 +40,7 @@ def shared_dir(spark: SparkSession) -> str:
     one; it then gets a fresh private folder, which is set for the rest of the
     session.
     """
-    current = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     master = spark.sparkContext.master
