@@ -17,8 +17,9 @@ from settlewise.plans.reports import QUADRANT_LABELS, posted_window_by_shop
 from settlewise.functions.numeric import rate6
 from settlewise.plans.warehouse import with_pay_date
 
-# Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch. Spark keeps a dense
+# register array per group (about 3 KB at 0.02), so this bounds per-group state.
+DISTINCT_RSD = 0.02
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 # Counters kept per day by the heavy-hitter summaries; the undercount is at most n / (k + 1).

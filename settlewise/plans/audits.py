@@ -81,8 +81,10 @@ def audit_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     for table, rule, col, parent, parent_col in FOREIGN_KEY_RULES:
         parent_keys = tables[parent].select(F.col(parent_col).alias(col)).where(F.col(col).isNotNull())
-        orphans = tables[table].select(col).join(parent_keys, col, "left_anti")
-        frames.append(_rule_rows(table, orphans.agg(F.count("*").alias(rule))))
+        # Count rows per reference first: a hot shop collapses map-side before the join.
+        per_key = tables[table].groupBy(col).agg(F.count("*").alias("_n"))
+        orphans = per_key.join(parent_keys, col, "left_anti")
+        frames.append(_rule_rows(table, orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias(rule))))
     return _union(frames)
 
 
