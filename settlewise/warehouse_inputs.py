@@ -47,3 +47,44 @@ class Inputs:
     @cached_property
     def shop_metric(self) -> DataFrame:
         return wh.build_shop_metric(self.orders, self.shop)
+
+
+class WarehouseInputs(Inputs):
+    """The same inputs read from the tables a nightly rebuild wrote.
+
+    Orders are already one row per order and partitioned by pay date, metrics by
+    stat date, so reports skip the version shuffle, and a literal ``as_of``
+    window prunes partitions at the scan. Raw tables stay available through
+    ``raw`` at ``raw_location``.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: str, raw_location: str | None = None):
+        super().__init__(spark, raw_location or warehouse)
+        self.warehouse = warehouse
+
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.warehouse, name)
+
+    @cached_property
+    def shop(self) -> DataFrame:
+        return self.table("shop")
+
+    @cached_property
+    def sku(self) -> DataFrame:
+        return self.table("sku")
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return self.table("order").drop("pay_date")
+
+    @cached_property
+    def posted(self) -> DataFrame:
+        return self.table("shop_metric_posted")
+
+    @cached_property
+    def traffic(self) -> DataFrame:
+        return self.table("traffic_daily")
+
+    @cached_property
+    def shop_metric(self) -> DataFrame:
+        return self.table("shop_metric")
