@@ -17,7 +17,7 @@ from settlewise.functions.numeric import count_decimal, count_true, money_sum, r
 from settlewise.functions.text import reason_key, text_key
 from settlewise.operators.analytics import band, event_delay, first_threshold_crossing, funnel
 from settlewise.operators.lineage import materialize
-from settlewise.operators.median import exact_median
+from settlewise.operators.median import exact_median, exact_medians
 from settlewise.operators.ranking import share_and_rank, top_n_concentration
 from settlewise.operators.windows import moving_average, trailing_window, window_bounds, within
 from settlewise.plans.reports import segment_comparison
@@ -88,10 +88,10 @@ def sku_quadrant(orders: DataFrame, days: int = 30, as_of=None) -> DataFrame:
         money_sum("writeoff_gmv").alias("_writeoff"),
     ).withColumn("writeoff_rate_30d", rate6("_writeoff", "_pay"))
     per_sku = materialize(per_sku)
-    m_orders = exact_median(per_sku, "orders_30d", name="_m_orders")
-    m_rate = exact_median(per_sku, "writeoff_rate_30d", name="_m_rate")
-    # Both medians are single rows.
-    scored = per_sku.crossJoin(F.broadcast(m_orders)).crossJoin(F.broadcast(m_rate))
+    medians = exact_medians(per_sku, ["orders_30d", "writeoff_rate_30d"]).select(
+        F.col("orders_30d_median").alias("_m_orders"), F.col("writeoff_rate_30d_median").alias("_m_rate"))
+    # The medians are a one-row frame.
+    scored = per_sku.crossJoin(F.broadcast(medians))
     hi_orders = F.col("orders_30d") >= F.col("_m_orders")
     hi_rate = F.coalesce(F.col("writeoff_rate_30d") >= F.col("_m_rate"), F.lit(False))
     quadrant = F.when(hi_orders & hi_rate, "Q1").when(hi_orders, "Q2").when(hi_rate, "Q3").otherwise("Q4")

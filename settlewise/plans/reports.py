@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from settlewise.functions.numeric import count_decimal, count_true, money_sum, rate4, rate6, ratio
 from settlewise.operators.analytics import band, funnel
 from settlewise.operators.lineage import materialize
-from settlewise.operators.median import exact_median
+from settlewise.operators.median import exact_medians
 from settlewise.operators.ranking import global_dense_rank
 from settlewise.operators.windows import moving_average, trailing_window, window_bounds, within
 from settlewise.plans.warehouse import METRIC_MONEY, with_pay_date
@@ -167,10 +167,9 @@ def shop_quadrant(posted: DataFrame, shop: DataFrame, days: int = 30, as_of=None
     labels = labels or QUADRANT_LABELS
     per_shop = materialize(posted_window_by_shop(posted, days, as_of).withColumn(
         "_rate6", rate6("writeoff_gmv_30d", "pay_gmv_30d")))
-    gmv_median = exact_median(per_shop, "pay_gmv_30d", name="pay_gmv_30d_median")
-    rate_median = exact_median(per_shop, "_rate6", name="_rate_median")
-    # Both medians are one-row frames.
-    scored = per_shop.crossJoin(F.broadcast(gmv_median)).crossJoin(F.broadcast(rate_median))
+    medians = exact_medians(per_shop, ["pay_gmv_30d", "_rate6"]).withColumnRenamed("_rate6_median", "_rate_median")
+    # The medians are a one-row frame.
+    scored = per_shop.crossJoin(F.broadcast(medians))
     gmv_high = F.col("pay_gmv_30d") >= F.col("pay_gmv_30d_median")
     rate_high = F.coalesce(F.col("_rate6") >= F.col("_rate_median"), F.lit(False))
     scored = scored.withColumns({
@@ -211,9 +210,10 @@ def q2_root_cause(orders: DataFrame, shop: DataFrame, days: int = 30, as_of=None
         .cast("decimal(10,2)").alias("avg_writeoff_days"),
     ).withColumn("_rate6", rate6("_writeoff_30d", "pay_gmv_30d"))
     per_shop = materialize(per_shop)
-    gmv_median = exact_median(per_shop, "pay_gmv_30d", name="_gmv_median")
-    rate_median = exact_median(per_shop, "_rate6", name="_rate_median")
-    scored = per_shop.crossJoin(F.broadcast(gmv_median)).crossJoin(F.broadcast(rate_median))
+    medians = exact_medians(per_shop, ["pay_gmv_30d", "_rate6"]).select(
+        F.col("pay_gmv_30d_median").alias("_gmv_median"), F.col("_rate6_median").alias("_rate_median"))
+    # The medians are a one-row frame.
+    scored = per_shop.crossJoin(F.broadcast(medians))
     q2 = scored.where((F.col("pay_gmv_30d") >= F.col("_gmv_median"))
                       & (F.col("_rate6").isNull() | (F.col("_rate6") < F.col("_rate_median"))))
     joined = q2.join(shop.select("shop_id", *SHOP_ATTRIBUTES), "shop_id", "inner")

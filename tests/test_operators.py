@@ -241,3 +241,15 @@ def test_first_threshold_crossing_never_resets(spark):
     df = spark.createDataFrame([(1, 1, 5), (1, 2, 6), (1, 3, 100)], "k int, d int, v int")
     flags = [r.is_first_crossing for r in first_threshold_crossing(df, ["k"], "d", "v", F.lit(10)).orderBy("d").collect()]
     assert flags == [False, True, False]
+
+
+def test_stacked_medians_match_single_medians(spark):
+    import random
+    from settlewise.operators.median import exact_medians
+    rng = random.Random(11)
+    rows = [(D(rng.randint(1, 90000)) / 100, None if rng.random() < 0.1 else D(rng.randint(0, 10**6)) / 10**6)
+            for _ in range(3001)]
+    df = spark.createDataFrame(rows, "g decimal(18,2), r decimal(18,6)")
+    both = exact_medians(df, ["g", "r"]).collect()[0]
+    assert both.g_median == exact_median(df, "g").collect()[0][0]
+    assert both.r_median == exact_median(df, "r").collect()[0][0]
