@@ -1,14 +1,15 @@
 """Approximate analytics: sketches that trade a bounded error for less shuffle and state.
 
-Distinct counts use HyperLogLog++, quantiles use Spark's mergeable quantile
-summaries, and heavy hitters use Misra-Gries summaries merged per day, so no
-step ever holds an exact count per shop.
+Distinct counts use k-minimum-values sketches, quantiles use Spark's mergeable
+quantile summaries, and heavy hitters use Misra-Gries summaries merged per day,
+so no step ever holds an exact count per shop.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,22 +18,63 @@ from settlewise.plans.reports import QUADRANT_LABELS, posted_window_by_shop
 from settlewise.functions.numeric import rate6
 from settlewise.plans.warehouse import with_pay_date
 
-# Relative standard deviation of the distinct-count sketch. Spark keeps a dense
-# register array per group (about 3 KB at 0.02), so this bounds per-group state.
-DISTINCT_RSD = 0.02
+# Hashes kept per group by the distinct-buyer sketch: exact below it, about
+# 1 / sqrt(k) relative error above it.
+DISTINCT_SKETCH_K = 4096
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 # Counters kept per day by the heavy-hitter summaries; the undercount is at most n / (k + 1).
 HEAVY_HITTER_COUNTERS = 500
 
 
-def approx_distinct_buyers(orders: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct buyers per day and shop, with the exact order count."""
-    buyers = with_pay_date(orders).where(F.col("user_id").isNotNull())
-    out = buyers.groupBy("dt", "shop_id").agg(
-        F.count("*").alias("orders"),
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("buyers_est"))
-    return out.orderBy("dt", "shop_id")
+def _kmv_partial(keys: list[str], value: str, k: int):
+    """Per partition and group, the ``k`` smallest distinct 63-bit hashes of ``value``."""
+    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        state: dict = {}
+        for pdf in batches:
+            pdf = pdf.dropna(subset=[value])
+            if pdf.empty:
+                continue
+            hashed = pdf[keys].copy()
+            hashed["_h"] = (pd.util.hash_array(pdf[value].to_numpy(dtype="int64")) >> np.uint64(1)).astype("int64")
+            for key, group in hashed.groupby(keys, sort=False):
+                known = state.get(key)
+                values = group["_h"].to_numpy()
+                merged = np.unique(values if known is None else np.concatenate([known, values]))
+                state[key] = merged[:k]
+        rows = [(*(key if isinstance(key, tuple) else (key,)), int(h)) for key, arr in state.items() for h in arr]
+        yield pd.DataFrame(rows, columns=[*keys, "_h"])
+    return per_partition
+
+
+def _kmv_estimate(keys: list[str], k: int):
+    """Merge partial sketches of one group: exact below ``k`` distinct hashes, else (k - 1) / h_k."""
+    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        smallest = np.unique(pdf["_h"].to_numpy())[:k]
+        if len(smallest) < k:
+            estimate = float(len(smallest))
+        else:
+            estimate = (k - 1) / (float(smallest[k - 1]) / float(2 ** 63))
+        return pd.DataFrame({**{c: [pdf[c].iloc[0]] for c in keys}, "buyers_est": [estimate]})
+    return per_group
+
+
+def approx_distinct_buyers(orders: DataFrame, k: int = DISTINCT_SKETCH_K) -> DataFrame:
+    """Approximate distinct buyers per day and shop, with the exact order count.
+
+    A k-minimum-values sketch: each partition keeps, per day and shop, the k
+    smallest distinct hashes of the buyer id; partial sketches are merged per
+    group. A group with fewer than k distinct buyers is counted exactly, a
+    larger one within about 1 / sqrt(k); no step holds more than
+    partitions x k hashes of one group, however many orders it has.
+    """
+    keys = ["dt", "shop_id"]
+    buyers = with_pay_date(orders).where(F.col("user_id").isNotNull()).select(*keys, "user_id")
+    partial = buyers.mapInPandas(_kmv_partial(keys, "user_id", k), "dt date, shop_id bigint, _h long")
+    sketch = partial.groupBy(*keys).applyInPandas(_kmv_estimate(keys, k),
+                                                  "dt date, shop_id bigint, buyers_est double")
+    counts = buyers.groupBy(*keys).agg(F.count("*").alias("orders"))
+    return counts.join(sketch, keys).select(*keys, "orders", "buyers_est").orderBy(*keys)
 
 
 def approx_pay_quantiles(orders: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

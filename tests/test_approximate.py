@@ -84,3 +84,15 @@ def test_heavy_hitters_on_skewed_built_rows(spark):
     out = heavy_hitter_shops(orders, counters=50).toPandas()
     assert set(out.shop_id) == {1} and len(out) == 5
     assert ((out.share_est - 1 / 3).abs() <= 0.01).all()
+
+
+def test_distinct_sketch_estimates_large_groups(spark):
+    from settlewise.plans.approximate import approx_distinct_buyers
+    # Made-up orders: one shop-day with 30,000 buyers (each twice), one with 40 buyers.
+    rows = [(1, u % 30000) for u in range(60000)] + [(2, u) for u in range(40)]
+    df = spark.createDataFrame(rows, "shop_id bigint, user_id bigint").select(
+        "shop_id", "user_id", F.lit("2025-01-01 10:00:00").cast("timestamp_ntz").alias("pay_time")).repartition(8)
+    got = {r.shop_id: r for r in approx_distinct_buyers(df, k=1024).collect()}
+    assert got[2].buyers_est == 40.0 and got[2].orders == 40
+    assert got[1].orders == 60000
+    assert abs(got[1].buyers_est - 30000) / 30000 <= 0.10
