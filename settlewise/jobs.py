@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlewise.functions.numeric import rate6
+from settlewise.operators import analytics, lineage, median, ranking, windows
 from settlewise.plans import approximate, audits, insights, models, pipelines, reports
 from settlewise.plans import warehouse as wh
 from settlewise.session import run_dir
+from settlewise.sources import conform
 from settlewise.sources import tables as io
 from settlewise.streaming import jobs as streaming
 from settlewise.warehouse_inputs import Inputs
@@ -355,3 +358,149 @@ def stream_hourly_funnel(spark: SparkSession, location: str) -> DataFrame:
 def stream_late_order_quarantine(spark: SparkSession, location: str) -> DataFrame:
     return streaming.stream_late_order_quarantine(spark, streaming.table_glob(location, "voucher_order"),
                                                   run_dir(spark, "stream_late_order_quarantine"))
+
+
+# The generic operators and sources, each applied to the given tables.
+
+def read_table(spark: SparkSession, location: str) -> DataFrame:
+    """The order export scanned with its declared schema."""
+    return io.read_table(spark, location, "voucher_order")
+
+
+def conform_table(spark: SparkSession, location: str) -> DataFrame:
+    """The order export cast to its declared schema, defaults filled for absent columns."""
+    return conform.conform_table(spark.read.parquet(io.table_path(location, "voucher_order")), "voucher_order")
+
+
+def register_warehouse(spark: SparkSession, location: str) -> DataFrame:
+    """Register the conformed tables as SQL views and count each view's rows through SQL."""
+    inputs = Inputs(spark, location)
+    views = io.register_warehouse(spark, {"shop": inputs.shop, "sku": inputs.sku, "order": inputs.orders,
+                                          "traffic_daily": inputs.traffic, "shop_metric_posted": inputs.posted})
+    return spark.sql(" UNION ALL ".join(
+        f"SELECT '{v}' AS view_name, CAST(count(*) AS BIGINT) AS row_count FROM {v}" for v in views))
+
+
+def write_table(spark: SparkSession, location: str) -> DataFrame:
+    """Write the order fact partitioned by pay date as a committed version, and read it back."""
+    orders = Inputs(spark, location).orders
+    target = run_dir(spark, "write_table")
+    io.write_table(orders.withColumn("pay_date", F.to_date("pay_time")), target, "order", partition_by=("pay_date",))
+    return io.read_table(spark, target, "order").select(*orders.columns)
+
+
+def export_report(spark: SparkSession, location: str) -> DataFrame:
+    """Export the settlement-quality report as CSV and read the file back with its header."""
+    report = settlement_quality(spark, location)
+    path = run_dir(spark, "export_report")
+    io.export_report(report, path)
+    return spark.read.option("header", True).csv(path).agg(F.count("*").cast("bigint").alias("row_count"))
+
+
+def label_shops(spark: SparkSession, location: str) -> DataFrame:
+    return wh.label_shops(Inputs(spark, location).raw("shop"))
+
+
+def enrich_skus(spark: SparkSession, location: str) -> DataFrame:
+    inputs = Inputs(spark, location)
+    return wh.enrich_skus(inputs.raw("sku"), inputs.raw("shop"))
+
+
+def rollup_shop_daily(spark: SparkSession, location: str) -> DataFrame:
+    """Daily paid, redeemed and refunded sums per shop with unrounded commission and fee."""
+    daily = wh.rollup_shop_daily(Inputs(spark, location).orders)
+    return daily.withColumns({
+        "commission": (F.col("writeoff_gmv") * wh._dec(wh.COMMISSION_RATE)).cast("decimal(22,5)"),
+        "payment_fee": (F.col("writeoff_gmv") * wh._dec(wh.PAYMENT_FEE_RATE)).cast("decimal(22,5)"),
+    })
+
+
+def post_rebates(spark: SparkSession, location: str) -> DataFrame:
+    """Daily running redemptions per shop and the unrounded rebate on the crossing day."""
+    inputs = Inputs(spark, location)
+    posted = wh.post_rebates(wh.rollup_shop_daily(inputs.orders), inputs.shop)
+    return posted.select("stat_date", "shop_id", F.col("cum_writeoff_gmv").cast("decimal(18,2)").alias("cum_writeoff_gmv"),
+                         "rebate_posted", F.col("rebate_amount").cast("decimal(28,9)").alias("rebate_amount"))
+
+
+def settle_daily(spark: SparkSession, location: str) -> DataFrame:
+    inputs = Inputs(spark, location)
+    return wh.settle_daily(wh.post_rebates(wh.rollup_shop_daily(inputs.orders), inputs.shop))
+
+
+def trailing_window(spark: SparkSession, location: str) -> DataFrame:
+    """Current orders paid in the 30 days ending at the latest pay date."""
+    dated = wh.with_pay_date(Inputs(spark, location).orders)
+    return windows.trailing_window(dated, "dt", 30).select("order_id", "dt")
+
+
+def moving_average(spark: SparkSession, location: str) -> DataFrame:
+    """Seven-row moving average of each shop's daily paid money."""
+    daily = wh.rollup_shop_daily(Inputs(spark, location).orders)
+    return windows.moving_average(daily, ["shop_id"], "stat_date", ["pay_gmv"]).select(
+        "shop_id", "stat_date", "pay_gmv", "pay_gmv_ma7")
+
+
+def ratio_of_sums(spark: SparkSession, location: str) -> DataFrame:
+    """Redemption and refund rates of current orders per channel, as ratios of sums."""
+    return analytics.ratio_of_sums(Inputs(spark, location).orders, ["channel"], {
+        "writeoff_rate": ("writeoff_gmv", "user_pay"), "refund_rate": ("refund_amount", "user_pay")}).select(
+        "channel", "sum_user_pay", "writeoff_rate", "refund_rate")
+
+
+def share_and_rank(spark: SparkSession, location: str) -> DataFrame:
+    """Each shop's share and rank of its channel's daily paid money, all shops included."""
+    per_shop = wh.with_pay_date(Inputs(spark, location).orders).groupBy("dt", "channel", "shop_id").agg(
+        F.sum("user_pay").cast("decimal(18,2)").alias("gmv"))
+    return ranking.share_and_rank(per_shop, ["dt", "channel"], "gmv").select(
+        "dt", "channel", "shop_id", "gmv", "group_total", "share", "rank")
+
+
+def top_n_concentration(spark: SparkSession, location: str) -> DataFrame:
+    return insights.top10_shop_concentration(Inputs(spark, location).orders)
+
+
+def exact_median(spark: SparkSession, location: str) -> DataFrame:
+    """Exact median customer payment per channel over all current orders."""
+    return median.exact_median(Inputs(spark, location).orders, "user_pay", ["channel"], name="median_user_pay")
+
+
+def median_quadrant(spark: SparkSession, location: str) -> DataFrame:
+    """Shops split at the medians of their 30-day paid money and redemption rate, from orders."""
+    dated = wh.with_pay_date(Inputs(spark, location).orders)
+    per_shop = windows.trailing_window(dated, "dt", 30).groupBy("shop_id").agg(
+        F.sum("user_pay").cast("decimal(18,2)").alias("pay_gmv_30d"),
+        F.sum("writeoff_gmv").cast("decimal(18,2)").alias("_w"))
+    rated = per_shop.withColumn("writeoff_rate_30d", rate6("_w", "pay_gmv_30d"))
+    out = median.median_quadrant(lineage.materialize(rated), "pay_gmv_30d", "writeoff_rate_30d")
+    return out.select("shop_id", "pay_gmv_30d", "writeoff_rate_30d", "quadrant")
+
+
+def funnel(spark: SparkSession, location: str) -> DataFrame:
+    inputs = Inputs(spark, location)
+    return reports.channel_funnel(inputs.traffic, inputs.orders)
+
+
+def band(spark: SparkSession, location: str) -> DataFrame:
+    """Current orders per deal-price band of the order's own price."""
+    banded = Inputs(spark, location).orders.withColumn(
+        "deal_price_band", analytics.band("deal_price", reports.PRICE_BAND_EDGES, reports.PRICE_BAND_LABELS))
+    return banded.groupBy("deal_price_band").agg(F.count("*").alias("orders"))
+
+
+def segment_comparison(spark: SparkSession, location: str) -> DataFrame:
+    """Thirty-day settlement KPIs by cuisine."""
+    inputs = Inputs(spark, location)
+    seg = reports.segment_comparison(inputs.posted, inputs.shop, "biz_type")
+    return seg.select("biz_type", "shop_cnt", "pay_gmv_30d", "writeoff_rate_30d", "settlement_rate_by_gmv",
+                      "platform_take_rate")
+
+
+def event_delay(spark: SparkSession, location: str) -> DataFrame:
+    """Per shop: orders not yet redeemed and mean days from payment to redemption."""
+    dated = wh.with_pay_date(Inputs(spark, location).orders)
+    return analytics.event_delay(dated, ["shop_id"], "dt", "writeoff_time", "unredeemed_orders", "avg_writeoff_days")
+
+
+def first_threshold_crossing(spark: SparkSession, location: str) -> DataFrame:
+    return insights.gmv_milestone_crossing(Inputs(spark, location).shop_metric)
