@@ -11,11 +11,10 @@ import datetime as _dt
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlewise.functions.calendar import pay_date
-from settlewise.operators.windows import latest_version
 from settlewise.plans import reports
 from settlewise.plans import warehouse as wh
 from settlewise.sources import tables as io
@@ -119,22 +118,22 @@ def incremental_metric_refresh(spark: SparkSession, source: str, target: str,
                                stop_after: int | None = None) -> DataFrame:
     """Fold each day's order loads into the shop metric table, in load-date order.
 
-    A batch is every ``voucher_order`` row loaded on one UTC date. For each
-    batch the job compares the batch's newest version of each order with the
-    version applied so far (the newest one loaded on an earlier date), turns
-    newer versions into signed changes of the daily shop totals (the new
-    version added, the replaced one taken away) and upserts the touched
-    shop-days into the daily totals. Rebates and settlement are then recomputed
-    from the daily totals, so a restated old day moves a rebate correctly.
-
-    Each batch's daily totals are written under the batch's name and a marker
-    file then commits the batch, so a restart resumes after the last committed
-    batch and a half-written batch is never read. The metric table is written
-    with the last batch of a run. ``stop_after`` ends the run after that many
-    batches, as a scheduler's stop would.
-
-    Returns the metric table after the last committed batch; it equals
-    ``build_shop_metric`` over all loaded rows.
+    A batch is every ``voucher_order`` row loaded on one UTC date. The signed
+    changes of all pending batches are computed in one pass over the loads
+    (see ``_write_batch_changes``) and written as a change log partitioned by
+    batch date; each batch's partition holds exactly the shop-days it touches.
+    Batches are then committed in date order, each by its own marker file, and
+    the daily totals are the sum of the committed changes. Rebates and
+    settlement are recomputed from those totals, so a restated old day moves a
+    rebate correctly.
+
+    A restart resumes after the last committed batch; change files that no
+    marker names are never read. ``stop_after`` ends the run after that many
+    batches, as a scheduler's stop would. The metric table of the last
+    committed batch is written under its name.
+
+    Returns that metric table; it equals ``build_shop_metric`` over all loaded
+    rows.
     """
     state = f"{target.rstrip('/')}/incremental_state"
     raw = io.read_table(spark, source, "voucher_order")
@@ -151,47 +150,63 @@ def incremental_metric_refresh(spark: SparkSession, source: str, target: str,
     todo = [d for d in load_dates if d not in done]
     if stop_after is not None:
         todo = todo[:stop_after]
-    for day in todo:
-        committed.append(_apply_batch(spark, state, committed[-1] if committed else None, versions, day))
+    if todo:
+        run = uuid.uuid4().hex[:12]
+        _write_batch_changes(versions, todo, f"{state}/changes/run={run}")
+        for day in todo:
+            name = f"{day.isoformat()}_{run}"
+            io._commit(spark, state, name)
+            committed.append(name)
     if not committed:
         return wh.metric_from_daily(spark.createDataFrame([], _DAILY_SCHEMA), shop)
-    return _metric_of(spark, state, committed[-1], shop)
-
-
-def _daily_of(spark: SparkSession, state: str, batch: str) -> DataFrame:
-    return spark.read.schema(_DAILY_SCHEMA).parquet(f"{state}/daily/batch={batch}")
+    return _metric_of(spark, state, committed, shop)
+
+
+def _daily_totals(spark: SparkSession, state: str, committed: list[str]) -> DataFrame:
+    """Daily totals per shop: the sum of the committed batches' changes."""
+    runs = sorted({n.split("_", 1)[1] for n in committed})
+    # An explicit schema keeps a run whose batches changed nothing readable.
+    log = (spark.read.schema(_DAILY_SCHEMA + ", batch_day date, run string")
+           .option("basePath", f"{state}/changes").parquet(*[f"{state}/changes/run={r}" for r in runs]))
+    names = [f"{_batch_day(n).isoformat()}_{n.split('_', 1)[1]}" for n in committed]
+    key = F.concat(F.col("batch_day").cast("string"), F.lit("_"), F.col("run").cast("string"))
+    applied = log.where(key.isin(*names))
+    return applied.groupBy("stat_date", "shop_id").agg(
+        F.sum("orders").cast("bigint").alias("orders"),
+        *[F.sum(c).cast("decimal(18,2)").alias(c) for c in ("pay_gmv", "writeoff_gmv", "refund_amount")],
+    ).where(F.col("orders") > 0)
 
 
-def _metric_of(spark: SparkSession, state: str, batch: str, shop: DataFrame) -> DataFrame:
-    """The metric table of a committed batch, written on first use."""
-    path = f"{state}/shop_metric/batch={batch}"
+def _metric_of(spark: SparkSession, state: str, committed: list[str], shop: DataFrame) -> DataFrame:
+    """The metric table after the last committed batch, written under that batch's name on first use."""
+    path = f"{state}/shop_metric/batch={committed[-1]}"
     if not io.exists(spark, f"{path}/_SUCCESS"):
-        wh.metric_from_daily(_daily_of(spark, state, batch), shop).write.mode("overwrite").parquet(path)
+        wh.metric_from_daily(_daily_totals(spark, state, committed), shop).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def _apply_batch(spark: SparkSession, state: str, previous: str | None, versions: DataFrame,
-                 day: _dt.date) -> str:
-    loaded = F.col("load_date") == F.lit(day)
-    newest = latest_version(versions.where(loaded).drop("load_date"), ["order_id"], "created_at")
-    earlier = versions.where(F.col("load_date") < F.lit(day)).drop("load_date")
-    applied = latest_version(earlier.join(newest.select("order_id"), "order_id", "left_semi"),
-                             ["order_id"], "created_at")
-    old = applied.select(*[F.col(c).alias(f"old_{c}") for c in _VERSION_COLUMNS])
-    joined = newest.join(old, newest["order_id"] == old["old_order_id"], "left")
-    changed = joined.where(F.col("old_created_at").isNull() | (F.col("created_at") > F.col("old_created_at")))
-    plus = changed.select("stat_date", "shop_id", F.lit(1).alias("orders"),
-                          F.col("user_pay").alias("pay_gmv"), "writeoff_gmv", "refund_amount")
-    minus = changed.where(F.col("old_order_id").isNotNull()).select(
-        F.col("old_stat_date").alias("stat_date"), F.col("old_shop_id").alias("shop_id"), F.lit(-1).alias("orders"),
-        (-F.col("old_user_pay")).alias("pay_gmv"), (-F.col("old_writeoff_gmv")).alias("writeoff_gmv"),
-        (-F.col("old_refund_amount")).alias("refund_amount"))
-    daily = _daily_of(spark, state, previous) if previous else spark.createDataFrame([], _DAILY_SCHEMA)
-    merged = daily.unionByName(plus).unionByName(minus).groupBy("stat_date", "shop_id").agg(
+def _write_batch_changes(versions: DataFrame, days: list[_dt.date], path: str) -> None:
+    """Signed daily changes of every pending batch, computed in one pass over the loads.
+
+    Per order, the applied version after a batch is the newest version loaded
+    on or before the batch's date: a running maximum over the order's load
+    dates. A batch changes an order when its own newest version is newer than
+    the one applied before it; the change adds the new version and takes the
+    replaced one away. The window per order spans that order's load dates only.
+    """
+    per_load = versions.groupBy("order_id", "load_date").agg(
+        F.max_by(F.struct(*_VERSION_COLUMNS[1:]), "created_at").alias("v"))
+    before = Window.partitionBy("order_id").orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = per_load.withColumn("old", F.max_by("v", "v.created_at").over(before))
+    changed = ranked.where(F.col("old").isNull() | (F.col("v.created_at") > F.col("old.created_at")))
+    plus = changed.select(F.col("load_date").alias("batch_day"), "v.stat_date", "v.shop_id", F.lit(1).alias("orders"),
+                          F.col("v.user_pay").alias("pay_gmv"), "v.writeoff_gmv", "v.refund_amount")
+    minus = changed.where(F.col("old").isNotNull()).select(
+        F.col("load_date").alias("batch_day"), "old.stat_date", "old.shop_id", F.lit(-1).alias("orders"),
+        (-F.col("old.user_pay")).alias("pay_gmv"), (-F.col("old.writeoff_gmv")).alias("writeoff_gmv"),
+        (-F.col("old.refund_amount")).alias("refund_amount"))
+    pending = plus.unionByName(minus).where(F.col("batch_day").isin(*days))
+    deltas = pending.groupBy("batch_day", "stat_date", "shop_id").agg(
         F.sum("orders").cast("bigint").alias("orders"),
-        *[F.sum(c).cast("decimal(18,2)").alias(c) for c in ("pay_gmv", "writeoff_gmv", "refund_amount")],
-    ).where(F.col("orders") > 0)
-    name = f"{day.isoformat()}_{uuid.uuid4().hex[:8]}"
-    merged.write.mode("overwrite").parquet(f"{state}/daily/batch={name}")
-    io._commit(spark, state, name)
-    return name
+        *[F.sum(c).cast("decimal(18,2)").alias(c) for c in ("pay_gmv", "writeoff_gmv", "refund_amount")])
+    deltas.write.mode("overwrite").partitionBy("batch_day").parquet(path)

@@ -53,9 +53,13 @@ def test_incremental_refresh_resumes_and_equals_full_build(spark, workdir):
     early = {(r.shop_id, r.stat_date.isoformat()): r.rebate_amount
              for r in partial.where(F.col("rebate_amount") != 0).collect()}
     assert early == {(1, "2025-01-02"): D("1.50")}
-    # A batch killed before its commit leaves files that a restart must ignore.
-    half = os.path.join(target, "incremental_state", "daily", "batch=2025-01-03_00000000")
+    # A run killed before its commits leaves change files that a restart must ignore.
+    half = os.path.join(target, "incremental_state", "changes", "run=000000000000", "batch_day=2025-01-03")
     os.makedirs(half)
+    spark.createDataFrame([(dt.date(2025, 1, 1), 1, 5, D("999.00"), D("999.00"), D("0.00"))],
+                          "stat_date date, shop_id bigint, orders bigint, pay_gmv decimal(18,2), "
+                          "writeoff_gmv decimal(18,2), refund_amount decimal(18,2)").write.mode("overwrite").parquet(
+        os.path.join(half, "junk"))
     final = pipelines.incremental_metric_refresh(spark, raw, target)
     inputs_orders = wh.conform_orders(read_table(spark, raw, "voucher_order"))
     expected = wh.build_shop_metric(inputs_orders, wh.conform_shop(read_table(spark, raw, "shop")))
@@ -119,3 +123,21 @@ def test_data_quality_report_is_the_union_of_audits(spark):
     parts = jobs.all_audits(spark, source)
     assert report.count() == sum(df.count() for df in parts.values())
     assert set(r.audit for r in report.select("audit").distinct().collect()) == set(parts)
+
+
+def test_incremental_refresh_with_a_batch_that_changes_nothing(spark, workdir):
+    raw = os.path.join(workdir, "raw")
+    shops = [(1, "a", "d", "b", D("1"), 0, 0, None, None, dt.datetime(2025, 1, 1))]
+    # Made-up loads: the second day only repeats the first day's export exactly.
+    orders = [_order(1, "2025-01-01 20:00:00", "2025-01-01 10:00:00"),
+              _order(1, "2025-01-01 20:00:00", "2025-01-01 10:00:00")]
+    _raw_folder(spark, raw, orders, shops)
+    target = os.path.join(workdir, "target")
+    pipelines.incremental_metric_refresh(spark, raw, target)
+    stale = [_order(1, "2025-01-01 20:00:00", "2025-01-01 10:00:00"),
+             _order(1, "2025-01-02 01:00:00", "2025-01-01 10:00:00"),
+             _order(1, "2025-01-01 19:00:00", "2025-01-01 10:00:00", pay_amt="5.00")]
+    raw2 = os.path.join(workdir, "raw2")
+    _raw_folder(spark, raw2, stale, shops)
+    out = pipelines.incremental_metric_refresh(spark, raw2, os.path.join(workdir, "target2")).collect()
+    assert [(r.stat_date.isoformat(), r.pay_gmv) for r in out] == [("2025-01-01", D("100.00"))]
