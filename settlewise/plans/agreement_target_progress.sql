@@ -51,8 +51,8 @@ metric AS (
            CAST(round(fee, 2) AS DECIMAL(18,2)) AS payment_fee,
            CAST(round(rebate, 2) AS DECIMAL(18,2)) AS rebate_amount,
            CAST(round(writeoff_gmv - comm - fee - refund_amount + rebate, 2) AS DECIMAL(18,2)) AS settlement_amount,
-           CASE WHEN CAST(round(pay_gmv * 100) AS HUGEINT) = 0 THEN 0 ELSE CAST(CAST((sign(CAST(round(writeoff_gmv * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv * 100) AS HUGEINT)) * ((2 * abs(CAST(round(writeoff_gmv * 100) AS HUGEINT) * 10000) + abs(CAST(round(pay_gmv * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS writeoff_rate,
-           CASE WHEN CAST(round(pay_gmv * 100) AS HUGEINT) = 0 THEN 0 ELSE CAST(CAST((sign(CAST(round(refund_amount * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv * 100) AS HUGEINT)) * ((2 * abs(CAST(round(refund_amount * 100) AS HUGEINT) * 10000) + abs(CAST(round(pay_gmv * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS refund_rate,
+           CAST(CASE WHEN CAST(round(pay_gmv * 100) AS HUGEINT) = 0 THEN 0 ELSE CAST(CAST((sign(CAST(round(writeoff_gmv * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv * 100) AS HUGEINT)) * ((2 * abs(CAST(round(writeoff_gmv * 100) AS HUGEINT) * 10000) + abs(CAST(round(pay_gmv * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS writeoff_rate,
+           CAST(CASE WHEN CAST(round(pay_gmv * 100) AS HUGEINT) = 0 THEN 0 ELSE CAST(CAST((sign(CAST(round(refund_amount * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv * 100) AS HUGEINT)) * ((2 * abs(CAST(round(refund_amount * 100) AS HUGEINT) * 10000) + abs(CAST(round(pay_gmv * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS refund_rate,
            cum_writeoff, first_day
     FROM parts
 ),
@@ -60,7 +60,7 @@ red AS (SELECT shop_id, sum(writeoff_gmv) AS cum FROM current_orders GROUP BY 1)
 cross_rows AS (SELECT shop_id, stat_date, rebate_amount FROM metric WHERE stat_date = first_day)
 SELECT s.shop_id, s.agreement_target, s.agreement_rebate_rate,
        CAST(coalesce(r.cum, 0) AS DECIMAL(18,2)) AS cum_writeoff_gmv,
-       CASE WHEN CAST(round(s.agreement_target * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(coalesce(r.cum, 0) * 100) AS HUGEINT)) * sign(CAST(round(s.agreement_target * 100) AS HUGEINT)) * ((2 * abs(CAST(round(coalesce(r.cum, 0) * 100) AS HUGEINT) * 10000) + abs(CAST(round(s.agreement_target * 100) AS HUGEINT))) // (2 * abs(CAST(round(s.agreement_target * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS attainment,
+       CAST(CASE WHEN CAST(round(s.agreement_target * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(coalesce(r.cum, 0) * 100) AS HUGEINT)) * sign(CAST(round(s.agreement_target * 100) AS HUGEINT)) * ((2 * abs(CAST(round(coalesce(r.cum, 0) * 100) AS HUGEINT) * 10000) + abs(CAST(round(s.agreement_target * 100) AS HUGEINT))) // (2 * abs(CAST(round(s.agreement_target * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS attainment,
        c.stat_date AS crossing_date, c.rebate_amount
 FROM shops s LEFT JOIN red r ON s.shop_id = r.shop_id LEFT JOIN cross_rows c ON s.shop_id = c.shop_id
 WHERE s.has_agreement = 1 ORDER BY s.shop_id

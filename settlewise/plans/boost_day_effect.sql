@@ -21,5 +21,5 @@ g AS (SELECT channel, is_boost_day, count(DISTINCT dt) AS days, count(*) AS orde
              CAST(sum(user_pay) AS DECIMAL(18,2)) AS pay_gmv, sum(writeoff_gmv) AS wo
       FROM tagged GROUP BY 1, 2)
 SELECT channel, is_boost_day, CAST(days AS BIGINT) AS days, CAST(orders AS BIGINT) AS orders,
-       CASE WHEN CAST(round(days * 1) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(orders * 1) AS HUGEINT)) * sign(CAST(round(days * 1) AS HUGEINT)) * ((2 * abs(CAST(round(orders * 1) AS HUGEINT) * 10000) + abs(CAST(round(days * 1) AS HUGEINT))) // (2 * abs(CAST(round(days * 1) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS orders_per_day, pay_gmv, CASE WHEN CAST(round(pay_gmv * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(wo * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv * 100) AS HUGEINT)) * ((2 * abs(CAST(round(wo * 100) AS HUGEINT) * 10000) + abs(CAST(round(pay_gmv * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS writeoff_rate
+       CAST(CASE WHEN CAST(round(days * 1) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(orders * 1) AS HUGEINT)) * sign(CAST(round(days * 1) AS HUGEINT)) * ((2 * abs(CAST(round(orders * 1) AS HUGEINT) * 10000) + abs(CAST(round(days * 1) AS HUGEINT))) // (2 * abs(CAST(round(days * 1) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS orders_per_day, pay_gmv, CAST(CASE WHEN CAST(round(pay_gmv * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(wo * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv * 100) AS HUGEINT)) * ((2 * abs(CAST(round(wo * 100) AS HUGEINT) * 10000) + abs(CAST(round(pay_gmv * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS writeoff_rate
 FROM g ORDER BY channel, is_boost_day

@@ -20,7 +20,7 @@ daily AS (
     FROM current_orders GROUP BY 1, 2
 ),
 rated AS (
-    SELECT *, CASE WHEN CAST(round(pay_orders * 1) AS HUGEINT) = 0 THEN 0 ELSE CAST(CAST((sign(CAST(round(pay_gmv * 100) AS HUGEINT)) * sign(CAST(round(pay_orders * 1) AS HUGEINT)) * ((2 * abs(CAST(round(pay_gmv * 100) AS HUGEINT) * 10000) + abs(CAST(round(pay_orders * 1) AS HUGEINT))) // (2 * abs(CAST(round(pay_orders * 1) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(18,6)) END AS pay_aov, CASE WHEN CAST(round(writeoff_orders * 1) AS HUGEINT) = 0 THEN 0 ELSE CAST(CAST((sign(CAST(round(writeoff_gmv * 100) AS HUGEINT)) * sign(CAST(round(writeoff_orders * 1) AS HUGEINT)) * ((2 * abs(CAST(round(writeoff_gmv * 100) AS HUGEINT) * 10000) + abs(CAST(round(writeoff_orders * 1) AS HUGEINT))) // (2 * abs(CAST(round(writeoff_orders * 1) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(18,6)) END AS writeoff_aov
+    SELECT *, CAST(CASE WHEN CAST(round(pay_orders * 1) AS HUGEINT) = 0 THEN 0 ELSE CAST(CAST((sign(CAST(round(pay_gmv * 100) AS HUGEINT)) * sign(CAST(round(pay_orders * 1) AS HUGEINT)) * ((2 * abs(CAST(round(pay_gmv * 100) AS HUGEINT) * 10000) + abs(CAST(round(pay_orders * 1) AS HUGEINT))) // (2 * abs(CAST(round(pay_orders * 1) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(18,6)) END AS DECIMAL(18,6)) AS pay_aov, CAST(CASE WHEN CAST(round(writeoff_orders * 1) AS HUGEINT) = 0 THEN 0 ELSE CAST(CAST((sign(CAST(round(writeoff_gmv * 100) AS HUGEINT)) * sign(CAST(round(writeoff_orders * 1) AS HUGEINT)) * ((2 * abs(CAST(round(writeoff_gmv * 100) AS HUGEINT) * 10000) + abs(CAST(round(writeoff_orders * 1) AS HUGEINT))) // (2 * abs(CAST(round(writeoff_orders * 1) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(18,6)) END AS DECIMAL(18,6)) AS writeoff_aov
     FROM daily
 )
 SELECT dt, channel, pay_gmv, pay_orders, pay_aov, writeoff_gmv, writeoff_orders, writeoff_aov,

@@ -37,9 +37,9 @@ g AS (SELECT channel, account_type, CAST(sum(exposure) AS BIGINT) AS exposure_30
              CAST(sum(orders) AS BIGINT) AS orders_30d, CAST(sum(pay_gmv) AS DECIMAL(18,2)) AS pay_gmv_30d
       FROM j GROUP BY 1, 2)
 SELECT channel, account_type, exposure_30d, clicks_30d, detail_views_30d, orders_30d, pay_gmv_30d,
-       CASE WHEN CAST(round(exposure_30d * 1) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(clicks_30d * 1) AS HUGEINT)) * sign(CAST(round(exposure_30d * 1) AS HUGEINT)) * ((2 * abs(CAST(round(clicks_30d * 1) AS HUGEINT) * 10000) + abs(CAST(round(exposure_30d * 1) AS HUGEINT))) // (2 * abs(CAST(round(exposure_30d * 1) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS ctr,
-       CASE WHEN CAST(round(clicks_30d * 1) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(detail_views_30d * 1) AS HUGEINT)) * sign(CAST(round(clicks_30d * 1) AS HUGEINT)) * ((2 * abs(CAST(round(detail_views_30d * 1) AS HUGEINT) * 10000) + abs(CAST(round(clicks_30d * 1) AS HUGEINT))) // (2 * abs(CAST(round(clicks_30d * 1) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS detail_per_click,
-       CASE WHEN CAST(round(detail_views_30d * 1) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(orders_30d * 1) AS HUGEINT)) * sign(CAST(round(detail_views_30d * 1) AS HUGEINT)) * ((2 * abs(CAST(round(orders_30d * 1) AS HUGEINT) * 10000) + abs(CAST(round(detail_views_30d * 1) AS HUGEINT))) // (2 * abs(CAST(round(detail_views_30d * 1) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS order_per_detail,
-       CASE WHEN CAST(round(detail_views_30d * 1) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * sign(CAST(round(detail_views_30d * 1) AS HUGEINT)) * ((2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT) * 10000) + abs(CAST(round(detail_views_30d * 1) AS HUGEINT))) // (2 * abs(CAST(round(detail_views_30d * 1) AS HUGEINT)))))) * ((abs((sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * sign(CAST(round(detail_views_30d * 1) AS HUGEINT)) * ((2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT) * 10000) + abs(CAST(round(detail_views_30d * 1) AS HUGEINT))) // (2 * abs(CAST(round(detail_views_30d * 1) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS pay_gmv_per_detail,
-       CASE WHEN CAST(round(orders_30d * 1) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * sign(CAST(round(orders_30d * 1) AS HUGEINT)) * ((2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT) * 10000) + abs(CAST(round(orders_30d * 1) AS HUGEINT))) // (2 * abs(CAST(round(orders_30d * 1) AS HUGEINT)))))) * ((abs((sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * sign(CAST(round(orders_30d * 1) AS HUGEINT)) * ((2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT) * 10000) + abs(CAST(round(orders_30d * 1) AS HUGEINT))) // (2 * abs(CAST(round(orders_30d * 1) AS HUGEINT)))))) + 5000) // 10000)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) END AS aov
+       CAST(CASE WHEN CAST(round(exposure_30d * 1) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(clicks_30d * 1) AS HUGEINT)) * sign(CAST(round(exposure_30d * 1) AS HUGEINT)) * ((2 * abs(CAST(round(clicks_30d * 1) AS HUGEINT) * 10000) + abs(CAST(round(exposure_30d * 1) AS HUGEINT))) // (2 * abs(CAST(round(exposure_30d * 1) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS ctr,
+       CAST(CASE WHEN CAST(round(clicks_30d * 1) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(detail_views_30d * 1) AS HUGEINT)) * sign(CAST(round(clicks_30d * 1) AS HUGEINT)) * ((2 * abs(CAST(round(detail_views_30d * 1) AS HUGEINT) * 10000) + abs(CAST(round(clicks_30d * 1) AS HUGEINT))) // (2 * abs(CAST(round(clicks_30d * 1) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS detail_per_click,
+       CAST(CASE WHEN CAST(round(detail_views_30d * 1) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(orders_30d * 1) AS HUGEINT)) * sign(CAST(round(detail_views_30d * 1) AS HUGEINT)) * ((2 * abs(CAST(round(orders_30d * 1) AS HUGEINT) * 10000) + abs(CAST(round(detail_views_30d * 1) AS HUGEINT))) // (2 * abs(CAST(round(detail_views_30d * 1) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS order_per_detail,
+       CAST(CASE WHEN CAST(round(detail_views_30d * 1) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * sign(CAST(round(detail_views_30d * 1) AS HUGEINT)) * ((2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT) * 10000) + abs(CAST(round(detail_views_30d * 1) AS HUGEINT))) // (2 * abs(CAST(round(detail_views_30d * 1) AS HUGEINT)))))) * ((abs((sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * sign(CAST(round(detail_views_30d * 1) AS HUGEINT)) * ((2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT) * 10000) + abs(CAST(round(detail_views_30d * 1) AS HUGEINT))) // (2 * abs(CAST(round(detail_views_30d * 1) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS pay_gmv_per_detail,
+       CAST(CASE WHEN CAST(round(orders_30d * 1) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * sign(CAST(round(orders_30d * 1) AS HUGEINT)) * ((2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT) * 10000) + abs(CAST(round(orders_30d * 1) AS HUGEINT))) // (2 * abs(CAST(round(orders_30d * 1) AS HUGEINT)))))) * ((abs((sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * sign(CAST(round(orders_30d * 1) AS HUGEINT)) * ((2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT) * 10000) + abs(CAST(round(orders_30d * 1) AS HUGEINT))) // (2 * abs(CAST(round(orders_30d * 1) AS HUGEINT)))))) + 5000) // 10000)) AS DECIMAL(18,0)) * 0.01 AS DECIMAL(18,2)) END AS DECIMAL(18,2)) AS aov
 FROM g ORDER BY pay_gmv_30d DESC, channel, account_type

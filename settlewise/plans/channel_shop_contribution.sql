@@ -30,7 +30,7 @@ shares AS (
     FROM per_shop
 ),
 rated AS (
-    SELECT *, CASE WHEN CAST(round(channel_pay_gmv * 100) AS HUGEINT) = 0 THEN 0 ELSE CAST(CAST((sign(CAST(round(shop_pay_gmv * 100) AS HUGEINT)) * sign(CAST(round(channel_pay_gmv * 100) AS HUGEINT)) * ((2 * abs(CAST(round(shop_pay_gmv * 100) AS HUGEINT) * 1000000) + abs(CAST(round(channel_pay_gmv * 100) AS HUGEINT))) // (2 * abs(CAST(round(channel_pay_gmv * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(18,6)) END AS channel_gmv_share,
+    SELECT *, CAST(CASE WHEN CAST(round(channel_pay_gmv * 100) AS HUGEINT) = 0 THEN 0 ELSE CAST(CAST((sign(CAST(round(shop_pay_gmv * 100) AS HUGEINT)) * sign(CAST(round(channel_pay_gmv * 100) AS HUGEINT)) * ((2 * abs(CAST(round(shop_pay_gmv * 100) AS HUGEINT) * 1000000) + abs(CAST(round(channel_pay_gmv * 100) AS HUGEINT))) // (2 * abs(CAST(round(channel_pay_gmv * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(18,6)) END AS DECIMAL(18,6)) AS channel_gmv_share,
            rank() OVER (PARTITION BY dt, channel ORDER BY shop_pay_gmv DESC) AS channel_rank
     FROM shares
 )

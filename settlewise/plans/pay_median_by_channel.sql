@@ -17,5 +17,5 @@ g AS (SELECT dt, channel, count(*) AS orders, median(CAST(round(user_pay * 100)
       FROM current_orders GROUP BY 1, 2)
 SELECT dt, channel, CAST(orders AS BIGINT) AS orders,
        CAST(CAST(round(m2 * 10) AS DECIMAL(18,0)) * 0.001 AS DECIMAL(18,3)) AS median_user_pay,
-       CASE WHEN CAST(round(orders * 1) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(total * 100) AS HUGEINT)) * sign(CAST(round(orders * 1) AS HUGEINT)) * ((2 * abs(CAST(round(total * 100) AS HUGEINT) * 10000) + abs(CAST(round(orders * 1) AS HUGEINT))) // (2 * abs(CAST(round(orders * 1) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(18,6)) END AS mean_user_pay
+       CAST(CASE WHEN CAST(round(orders * 1) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(total * 100) AS HUGEINT)) * sign(CAST(round(orders * 1) AS HUGEINT)) * ((2 * abs(CAST(round(total * 100) AS HUGEINT) * 10000) + abs(CAST(round(orders * 1) AS HUGEINT))) // (2 * abs(CAST(round(orders * 1) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(18,6)) END AS DECIMAL(18,6)) AS mean_user_pay
 FROM g ORDER BY dt, channel

@@ -15,4 +15,4 @@ WITH current_orders AS (
 ),
 g AS (SELECT channel, CAST(sum(user_pay) AS DECIMAL(18,2)) AS sum_user_pay, sum(writeoff_gmv) AS w, sum(refund_amount) AS r
       FROM current_orders GROUP BY 1)
-SELECT channel, sum_user_pay, CASE WHEN CAST(round(sum_user_pay * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(w * 100) AS HUGEINT)) * sign(CAST(round(sum_user_pay * 100) AS HUGEINT)) * ((2 * abs(CAST(round(w * 100) AS HUGEINT) * 1000000) + abs(CAST(round(sum_user_pay * 100) AS HUGEINT))) // (2 * abs(CAST(round(sum_user_pay * 100) AS HUGEINT)))))) * ((abs((sign(CAST(round(w * 100) AS HUGEINT)) * sign(CAST(round(sum_user_pay * 100) AS HUGEINT)) * ((2 * abs(CAST(round(w * 100) AS HUGEINT) * 1000000) + abs(CAST(round(sum_user_pay * 100) AS HUGEINT))) // (2 * abs(CAST(round(sum_user_pay * 100) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS writeoff_rate, CASE WHEN CAST(round(sum_user_pay * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(r * 100) AS HUGEINT)) * sign(CAST(round(sum_user_pay * 100) AS HUGEINT)) * ((2 * abs(CAST(round(r * 100) AS HUGEINT) * 1000000) + abs(CAST(round(sum_user_pay * 100) AS HUGEINT))) // (2 * abs(CAST(round(sum_user_pay * 100) AS HUGEINT)))))) * ((abs((sign(CAST(round(r * 100) AS HUGEINT)) * sign(CAST(round(sum_user_pay * 100) AS HUGEINT)) * ((2 * abs(CAST(round(r * 100) AS HUGEINT) * 1000000) + abs(CAST(round(sum_user_pay * 100) AS HUGEINT))) // (2 * abs(CAST(round(sum_user_pay * 100) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS refund_rate FROM g
+SELECT channel, sum_user_pay, CAST(CASE WHEN CAST(round(sum_user_pay * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(w * 100) AS HUGEINT)) * sign(CAST(round(sum_user_pay * 100) AS HUGEINT)) * ((2 * abs(CAST(round(w * 100) AS HUGEINT) * 1000000) + abs(CAST(round(sum_user_pay * 100) AS HUGEINT))) // (2 * abs(CAST(round(sum_user_pay * 100) AS HUGEINT)))))) * ((abs((sign(CAST(round(w * 100) AS HUGEINT)) * sign(CAST(round(sum_user_pay * 100) AS HUGEINT)) * ((2 * abs(CAST(round(w * 100) AS HUGEINT) * 1000000) + abs(CAST(round(sum_user_pay * 100) AS HUGEINT))) // (2 * abs(CAST(round(sum_user_pay * 100) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS writeoff_rate, CAST(CASE WHEN CAST(round(sum_user_pay * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(r * 100) AS HUGEINT)) * sign(CAST(round(sum_user_pay * 100) AS HUGEINT)) * ((2 * abs(CAST(round(r * 100) AS HUGEINT) * 1000000) + abs(CAST(round(sum_user_pay * 100) AS HUGEINT))) // (2 * abs(CAST(round(sum_user_pay * 100) AS HUGEINT)))))) * ((abs((sign(CAST(round(r * 100) AS HUGEINT)) * sign(CAST(round(sum_user_pay * 100) AS HUGEINT)) * ((2 * abs(CAST(round(r * 100) AS HUGEINT) * 1000000) + abs(CAST(round(sum_user_pay * 100) AS HUGEINT))) // (2 * abs(CAST(round(sum_user_pay * 100) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS refund_rate FROM g

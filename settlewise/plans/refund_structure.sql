@@ -21,7 +21,7 @@ daily AS (
            count(*) AS pay_orders, count(*) FILTER (WHERE refund_status = 1) AS refund_orders
     FROM current_orders GROUP BY 1, 2, 3
 ),
-rated AS (SELECT *, CASE WHEN CAST(round(pay_gmv * 100) AS HUGEINT) = 0 THEN 0 ELSE CAST(CAST((sign(CAST(round(refund_amount * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv * 100) AS HUGEINT)) * ((2 * abs(CAST(round(refund_amount * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(18,6)) END AS refund_rate FROM daily)
+rated AS (SELECT *, CAST(CASE WHEN CAST(round(pay_gmv * 100) AS HUGEINT) = 0 THEN 0 ELSE CAST(CAST((sign(CAST(round(refund_amount * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv * 100) AS HUGEINT)) * ((2 * abs(CAST(round(refund_amount * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(18,6)) END AS DECIMAL(18,6)) AS refund_rate FROM daily)
 SELECT dt, channel, refund_stage, pay_gmv, refund_amount, refund_rate, pay_orders, refund_orders,
        avg(refund_rate) OVER (PARTITION BY channel, writeoff_status ORDER BY dt
                               ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS refund_rate_ma7

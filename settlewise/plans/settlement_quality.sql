@@ -30,14 +30,14 @@ per_shop AS (
     FROM posted, bounds WHERE stat_date BETWEEN lo AND hi GROUP BY shop_id
 )
 SELECT p.shop_id, s.shop_name, s.district, s.biz_type, s.is_chain, s.has_agreement, pay_gmv_30d, writeoff_gmv_30d,
-       CASE WHEN CAST(round(pay_gmv_30d * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(writeoff_gmv_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(writeoff_gmv_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) * ((abs((sign(CAST(round(writeoff_gmv_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(writeoff_gmv_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS writeoff_rate_30d,
+       CAST(CASE WHEN CAST(round(pay_gmv_30d * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(writeoff_gmv_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(writeoff_gmv_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) * ((abs((sign(CAST(round(writeoff_gmv_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(writeoff_gmv_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS writeoff_rate_30d,
        refund_amount_30d,
-       CASE WHEN CAST(round(pay_gmv_30d * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(refund_amount_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(refund_amount_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) * ((abs((sign(CAST(round(refund_amount_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(refund_amount_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS refund_rate_amount_30d,
+       CAST(CASE WHEN CAST(round(pay_gmv_30d * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(refund_amount_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(refund_amount_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) * ((abs((sign(CAST(round(refund_amount_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(refund_amount_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS refund_rate_amount_30d,
        commission_30d, payment_fee_30d, rebate_amount_30d, settlement_amount_30d,
-       CASE WHEN CAST(round(pay_gmv_30d * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(commission_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(commission_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) * ((abs((sign(CAST(round(commission_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(commission_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS commission_rate,
-       CASE WHEN CAST(round(pay_gmv_30d * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(payment_fee_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(payment_fee_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) * ((abs((sign(CAST(round(payment_fee_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(payment_fee_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS fee_rate,
-       CASE WHEN CAST(round(pay_gmv_30d * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(rebate_amount_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(rebate_amount_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) * ((abs((sign(CAST(round(rebate_amount_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(rebate_amount_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS rebate_rate,
-       CASE WHEN CAST(round(pay_gmv_30d * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(settlement_amount_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(settlement_amount_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) * ((abs((sign(CAST(round(settlement_amount_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(settlement_amount_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS settlement_rate,
-       CASE WHEN CAST(round(pay_gmv_30d * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round((commission_30d + payment_fee_30d - rebate_amount_30d) * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round((commission_30d + payment_fee_30d - rebate_amount_30d) * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) * ((abs((sign(CAST(round((commission_30d + payment_fee_30d - rebate_amount_30d) * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round((commission_30d + payment_fee_30d - rebate_amount_30d) * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS platform_take_rate
+       CAST(CASE WHEN CAST(round(pay_gmv_30d * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(commission_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(commission_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) * ((abs((sign(CAST(round(commission_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(commission_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS commission_rate,
+       CAST(CASE WHEN CAST(round(pay_gmv_30d * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(payment_fee_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(payment_fee_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) * ((abs((sign(CAST(round(payment_fee_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(payment_fee_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS fee_rate,
+       CAST(CASE WHEN CAST(round(pay_gmv_30d * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(rebate_amount_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(rebate_amount_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) * ((abs((sign(CAST(round(rebate_amount_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(rebate_amount_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS rebate_rate,
+       CAST(CASE WHEN CAST(round(pay_gmv_30d * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round(settlement_amount_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(settlement_amount_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) * ((abs((sign(CAST(round(settlement_amount_30d * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round(settlement_amount_30d * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS settlement_rate,
+       CAST(CASE WHEN CAST(round(pay_gmv_30d * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign((sign(CAST(round((commission_30d + payment_fee_30d - rebate_amount_30d) * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round((commission_30d + payment_fee_30d - rebate_amount_30d) * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) * ((abs((sign(CAST(round((commission_30d + payment_fee_30d - rebate_amount_30d) * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv_30d * 100) AS HUGEINT)) * ((2 * abs(CAST(round((commission_30d + payment_fee_30d - rebate_amount_30d) * 100) AS HUGEINT) * 1000000) + abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv_30d * 100) AS HUGEINT)))))) + 50) // 100)) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS platform_take_rate
 FROM per_shop p JOIN shops s ON p.shop_id = s.shop_id
 ORDER BY settlement_amount_30d DESC, p.shop_id

@@ -15,6 +15,6 @@ WITH current_orders AS (
 ),
 g AS (SELECT dt, channel, shop_id, CAST(sum(user_pay) AS DECIMAL(18,2)) AS gmv FROM current_orders GROUP BY 1, 2, 3),
 t AS (SELECT *, CAST(sum(gmv) OVER (PARTITION BY dt, channel) AS DECIMAL(18,2)) AS group_total FROM g)
-SELECT dt, channel, shop_id, gmv, group_total, CASE WHEN CAST(round(group_total * 100) AS HUGEINT) = 0 THEN 0 ELSE CAST(CAST((sign(CAST(round(gmv * 100) AS HUGEINT)) * sign(CAST(round(group_total * 100) AS HUGEINT)) * ((2 * abs(CAST(round(gmv * 100) AS HUGEINT) * 1000000) + abs(CAST(round(group_total * 100) AS HUGEINT))) // (2 * abs(CAST(round(group_total * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(18,6)) END AS share,
-       CAST(rank() OVER (PARTITION BY dt, channel ORDER BY gmv DESC) AS INTEGER) AS rank
+SELECT dt, channel, shop_id, gmv, group_total, CAST(CASE WHEN CAST(round(group_total * 100) AS HUGEINT) = 0 THEN 0 ELSE CAST(CAST((sign(CAST(round(gmv * 100) AS HUGEINT)) * sign(CAST(round(group_total * 100) AS HUGEINT)) * ((2 * abs(CAST(round(gmv * 100) AS HUGEINT) * 1000000) + abs(CAST(round(group_total * 100) AS HUGEINT))) // (2 * abs(CAST(round(group_total * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(18,6)) END AS DECIMAL(18,6)) AS share,
+       CAST(rank() OVER (PARTITION BY dt, channel ORDER BY gmv DESC) AS BIGINT) AS rank
 FROM t

@@ -15,6 +15,6 @@ WITH current_orders AS (
 ),
 per_sku AS (SELECT shop_id, sku_id, CAST(sum(user_pay) AS DECIMAL(18,2)) AS sku_pay_gmv FROM current_orders GROUP BY 1, 2),
 t AS (SELECT *, CAST(sum(sku_pay_gmv) OVER (PARTITION BY shop_id) AS DECIMAL(18,2)) AS shop_pay_gmv FROM per_sku)
-SELECT shop_id, sku_id, sku_pay_gmv, shop_pay_gmv, CASE WHEN CAST(round(shop_pay_gmv * 100) AS HUGEINT) = 0 THEN 0 ELSE CAST(CAST((sign(CAST(round(sku_pay_gmv * 100) AS HUGEINT)) * sign(CAST(round(shop_pay_gmv * 100) AS HUGEINT)) * ((2 * abs(CAST(round(sku_pay_gmv * 100) AS HUGEINT) * 1000000) + abs(CAST(round(shop_pay_gmv * 100) AS HUGEINT))) // (2 * abs(CAST(round(shop_pay_gmv * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(18,6)) END AS share,
+SELECT shop_id, sku_id, sku_pay_gmv, shop_pay_gmv, CAST(CASE WHEN CAST(round(shop_pay_gmv * 100) AS HUGEINT) = 0 THEN 0 ELSE CAST(CAST((sign(CAST(round(sku_pay_gmv * 100) AS HUGEINT)) * sign(CAST(round(shop_pay_gmv * 100) AS HUGEINT)) * ((2 * abs(CAST(round(sku_pay_gmv * 100) AS HUGEINT) * 1000000) + abs(CAST(round(shop_pay_gmv * 100) AS HUGEINT))) // (2 * abs(CAST(round(shop_pay_gmv * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(18,6)) END AS DECIMAL(18,6)) AS share,
        CAST(rank() OVER (PARTITION BY shop_id ORDER BY sku_pay_gmv DESC) AS BIGINT) AS sku_rank
 FROM t ORDER BY shop_id, sku_rank, sku_id

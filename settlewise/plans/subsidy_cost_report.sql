@@ -20,5 +20,5 @@ g AS (SELECT shop_id, dt - CAST(isodow(dt) - 1 AS INTEGER) AS week_start, CAST(c
              CAST(sum(user_pay) AS DECIMAL(18,2)) AS user_pay
       FROM current_orders GROUP BY 1, 2)
 SELECT shop_id, week_start, orders, gross_value, merchant_discount, platform_subsidy, user_pay,
-       CASE WHEN CAST(round(gross_value * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(platform_subsidy * 100) AS HUGEINT)) * sign(CAST(round(gross_value * 100) AS HUGEINT)) * ((2 * abs(CAST(round(platform_subsidy * 100) AS HUGEINT) * 10000) + abs(CAST(round(gross_value * 100) AS HUGEINT))) // (2 * abs(CAST(round(gross_value * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS subsidy_rate, CASE WHEN CAST(round(gross_value * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(merchant_discount * 100) AS HUGEINT)) * sign(CAST(round(gross_value * 100) AS HUGEINT)) * ((2 * abs(CAST(round(merchant_discount * 100) AS HUGEINT) * 10000) + abs(CAST(round(gross_value * 100) AS HUGEINT))) // (2 * abs(CAST(round(gross_value * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS discount_rate
+       CAST(CASE WHEN CAST(round(gross_value * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(platform_subsidy * 100) AS HUGEINT)) * sign(CAST(round(gross_value * 100) AS HUGEINT)) * ((2 * abs(CAST(round(platform_subsidy * 100) AS HUGEINT) * 10000) + abs(CAST(round(gross_value * 100) AS HUGEINT))) // (2 * abs(CAST(round(gross_value * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS subsidy_rate, CAST(CASE WHEN CAST(round(gross_value * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(merchant_discount * 100) AS HUGEINT)) * sign(CAST(round(gross_value * 100) AS HUGEINT)) * ((2 * abs(CAST(round(merchant_discount * 100) AS HUGEINT) * 10000) + abs(CAST(round(gross_value * 100) AS HUGEINT))) // (2 * abs(CAST(round(gross_value * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS discount_rate
 FROM g ORDER BY shop_id, week_start

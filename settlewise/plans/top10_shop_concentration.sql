@@ -18,5 +18,5 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY dt, channel ORDER BY gmv DE
 g AS (SELECT dt, channel, CAST(count(*) AS BIGINT) AS shop_cnt, CAST(sum(gmv) AS DECIMAL(18,2)) AS channel_pay_gmv,
              CAST(coalesce(sum(gmv) FILTER (WHERE pos <= 10), 0) AS DECIMAL(18,2)) AS top10_pay_gmv
       FROM ranked GROUP BY 1, 2)
-SELECT dt, channel, shop_cnt, channel_pay_gmv, top10_pay_gmv, CASE WHEN CAST(round(channel_pay_gmv * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(top10_pay_gmv * 100) AS HUGEINT)) * sign(CAST(round(channel_pay_gmv * 100) AS HUGEINT)) * ((2 * abs(CAST(round(top10_pay_gmv * 100) AS HUGEINT) * 1000000) + abs(CAST(round(channel_pay_gmv * 100) AS HUGEINT))) // (2 * abs(CAST(round(channel_pay_gmv * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(18,6)) END AS top10_share
+SELECT dt, channel, shop_cnt, channel_pay_gmv, top10_pay_gmv, CAST(CASE WHEN CAST(round(channel_pay_gmv * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(top10_pay_gmv * 100) AS HUGEINT)) * sign(CAST(round(channel_pay_gmv * 100) AS HUGEINT)) * ((2 * abs(CAST(round(top10_pay_gmv * 100) AS HUGEINT) * 1000000) + abs(CAST(round(channel_pay_gmv * 100) AS HUGEINT))) // (2 * abs(CAST(round(channel_pay_gmv * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.000001 AS DECIMAL(18,6)) END AS DECIMAL(18,6)) AS top10_share
 FROM g ORDER BY dt, channel

@@ -17,4 +17,4 @@ g AS (SELECT CASE WHEN user_pay < 50 THEN '<50' WHEN user_pay < 100 THEN '50-99'
                   ELSE '>=200' END AS band, channel, CAST(count(*) AS BIGINT) AS orders,
              CAST(sum(user_pay) AS DECIMAL(18,2)) AS pay_gmv, sum(writeoff_gmv) AS wo
       FROM current_orders GROUP BY 1, 2)
-SELECT band, channel, orders, pay_gmv, CASE WHEN CAST(round(pay_gmv * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(wo * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv * 100) AS HUGEINT)) * ((2 * abs(CAST(round(wo * 100) AS HUGEINT) * 10000) + abs(CAST(round(pay_gmv * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS writeoff_rate FROM g ORDER BY band, channel
+SELECT band, channel, orders, pay_gmv, CAST(CASE WHEN CAST(round(pay_gmv * 100) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(wo * 100) AS HUGEINT)) * sign(CAST(round(pay_gmv * 100) AS HUGEINT)) * ((2 * abs(CAST(round(wo * 100) AS HUGEINT) * 10000) + abs(CAST(round(pay_gmv * 100) AS HUGEINT))) // (2 * abs(CAST(round(pay_gmv * 100) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS writeoff_rate FROM g ORDER BY band, channel

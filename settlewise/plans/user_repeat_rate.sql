@@ -16,5 +16,5 @@ WITH current_orders AS (
 u AS (SELECT shop_id, user_id, count(*) AS n FROM current_orders WHERE user_id IS NOT NULL GROUP BY 1, 2),
 g AS (SELECT shop_id, count(*) AS buyers, count(*) FILTER (WHERE n >= 2) AS repeat_buyers FROM u GROUP BY 1)
 SELECT shop_id, CAST(buyers AS BIGINT) AS buyers, CAST(repeat_buyers AS BIGINT) AS repeat_buyers,
-       CASE WHEN CAST(round(buyers * 1) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(repeat_buyers * 1) AS HUGEINT)) * sign(CAST(round(buyers * 1) AS HUGEINT)) * ((2 * abs(CAST(round(repeat_buyers * 1) AS HUGEINT) * 10000) + abs(CAST(round(buyers * 1) AS HUGEINT))) // (2 * abs(CAST(round(buyers * 1) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS repeat_rate
+       CAST(CASE WHEN CAST(round(buyers * 1) AS HUGEINT) = 0 THEN NULL ELSE CAST(CAST((sign(CAST(round(repeat_buyers * 1) AS HUGEINT)) * sign(CAST(round(buyers * 1) AS HUGEINT)) * ((2 * abs(CAST(round(repeat_buyers * 1) AS HUGEINT) * 10000) + abs(CAST(round(buyers * 1) AS HUGEINT))) // (2 * abs(CAST(round(buyers * 1) AS HUGEINT))))) AS DECIMAL(18,0)) * 0.0001 AS DECIMAL(10,4)) END AS DECIMAL(10,4)) AS repeat_rate
 FROM g ORDER BY shop_id
