@@ -64,3 +64,19 @@ def compare(spark_df, con, sql: str):
     if list(spark_df.columns) != names:
         return False, f"columns {spark_df.columns} != {names}"
     return rows_equal([tuple(r) for r in got], want)
+
+
+_SPARK_TO_DUCK = {"bigint": "BIGINT", "int": "INTEGER", "tinyint": "TINYINT", "smallint": "SMALLINT",
+                  "string": "VARCHAR", "double": "DOUBLE", "date": "DATE", "timestamp_ntz": "TIMESTAMP",
+                  "timestamp": "TIMESTAMP WITH TIME ZONE", "boolean": "BOOLEAN"}
+
+
+def types_equal(spark_df, con, sql: str):
+    """Compare each column's Spark type with the DuckDB result type of the statement."""
+    duck_types = [str(t) for t in con.sql(sql).types]
+    for field, want in zip(spark_df.schema.fields, duck_types):
+        got = field.dataType.simpleString()
+        got = _SPARK_TO_DUCK.get(got, got.upper())
+        if got != want:
+            return False, f"{field.name}: {got} != {want}"
+    return True, ""

@@ -8,7 +8,7 @@ import pytest
 
 from settlewise import jobs
 from settlewise.reference_sql import reference_statements
-from tests.compare import compare, duck
+from tests.compare import compare, duck, types_equal
 from tests.conftest import data_root, scale
 
 STATEMENTS = reference_statements()
@@ -28,7 +28,10 @@ def con(sf001):
 
 @pytest.mark.parametrize("name", sorted(set(STATEMENTS) - SLOW))
 def test_query_matches_sql(spark, sf001, con, name):
-    ok, message = compare(getattr(jobs, name)(spark, sf001), con, STATEMENTS[name])
+    result = getattr(jobs, name)(spark, sf001)
+    ok, message = compare(result, con, STATEMENTS[name])
+    assert ok, message
+    ok, message = types_equal(result, con, STATEMENTS[name])
     assert ok, message
 
 
