@@ -9,71 +9,50 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlewise.plans.reports import QUADRANT_LABELS, posted_window_by_shop
 from settlewise.functions.numeric import rate6
 from settlewise.plans.warehouse import with_pay_date
 
-# Hashes kept per group by the distinct-buyer sketch: exact below it, about
-# 1 / sqrt(k) relative error above it.
-DISTINCT_SKETCH_K = 4096
+# Distinct-buyer sketch: hash buckets per group and hashes kept per bucket
+# (4,096 in all, about 1.6% relative error); within Spark's map-side limit of 1,000.
+DISTINCT_SKETCH_BUCKETS = 8
+DISTINCT_SKETCH_K = 512
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 # Counters kept per day by the heavy-hitter summaries; the undercount is at most n / (k + 1).
 HEAVY_HITTER_COUNTERS = 500
 
 
-def _kmv_partial(keys: list[str], value: str, k: int):
-    """Per partition and group, the ``k`` smallest distinct 63-bit hashes of ``value``."""
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: dict = {}
-        for pdf in batches:
-            pdf = pdf.dropna(subset=[value])
-            if pdf.empty:
-                continue
-            hashed = pdf[keys].copy()
-            hashed["_h"] = (pd.util.hash_array(pdf[value].to_numpy(dtype="int64")) >> np.uint64(1)).astype("int64")
-            for key, group in hashed.groupby(keys, sort=False):
-                known = state.get(key)
-                values = group["_h"].to_numpy()
-                merged = np.unique(values if known is None else np.concatenate([known, values]))
-                state[key] = merged[:k]
-        rows = [(*(key if isinstance(key, tuple) else (key,)), int(h)) for key, arr in state.items() for h in arr]
-        yield pd.DataFrame(rows, columns=[*keys, "_h"])
-    return per_partition
-
-
-def _kmv_estimate(keys: list[str], k: int):
-    """Merge partial sketches of one group: exact below ``k`` distinct hashes, else (k - 1) / h_k."""
-    def per_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        smallest = np.unique(pdf["_h"].to_numpy())[:k]
-        if len(smallest) < k:
-            estimate = float(len(smallest))
-        else:
-            estimate = (k - 1) / (float(smallest[k - 1]) / float(2 ** 63))
-        return pd.DataFrame({**{c: [pdf[c].iloc[0]] for c in keys}, "buyers_est": [estimate]})
-    return per_group
-
-
-def approx_distinct_buyers(orders: DataFrame, k: int = DISTINCT_SKETCH_K) -> DataFrame:
+def approx_distinct_buyers(orders: DataFrame, k: int = DISTINCT_SKETCH_K,
+                           buckets: int = DISTINCT_SKETCH_BUCKETS) -> DataFrame:
     """Approximate distinct buyers per day and shop, with the exact order count.
 
-    A k-minimum-values sketch: each partition keeps, per day and shop, the k
-    smallest distinct hashes of the buyer id; partial sketches are merged per
-    group. A group with fewer than k distinct buyers is counted exactly, a
-    larger one within about 1 / sqrt(k); no step holds more than
-    partitions x k hashes of one group, however many orders it has.
+    A k-minimum-values sketch with stochastic averaging, on built-in
+    expressions. Buyers are hashed to 63 bits; the top bits pick one of
+    ``buckets`` buckets, and per day, shop and bucket only the rows holding the
+    ``k`` smallest distinct hashes are kept (``dense_rank() <= k``, which Spark
+    cuts map-side before the shuffle, so each task ships at most about
+    buckets x k hashes per group). A bucket with fewer than k distinct hashes
+    is counted exactly; a fuller one is estimated as (k - 1) / u_k, u_k being
+    its k-th smallest hash as a fraction of the bucket's range. The group's
+    estimate is the sum over buckets, within about 1 / sqrt(buckets x k).
     """
     keys = ["dt", "shop_id"]
-    buyers = with_pay_date(orders).where(F.col("user_id").isNotNull()).select(*keys, "user_id")
-    partial = buyers.mapInPandas(_kmv_partial(keys, "user_id", k), "dt date, shop_id bigint, _h long")
-    sketch = partial.groupBy(*keys).applyInPandas(_kmv_estimate(keys, k),
-                                                  "dt date, shop_id bigint, buyers_est double")
+    bits = 63 - (buckets - 1).bit_length()
+    buyers = with_pay_date(orders).where(F.col("user_id").isNotNull())
     counts = buyers.groupBy(*keys).agg(F.count("*").alias("orders"))
+    h = F.xxhash64("user_id").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
+    hashed = buyers.select(*keys, F.shiftright(h, bits).alias("_b"), h.bitwiseAND(F.lit((1 << bits) - 1)).alias("_h"))
+    ranked = hashed.withColumn("_r", F.dense_rank().over(Window.partitionBy(*keys, "_b").orderBy("_h")))
+    per_bucket = ranked.where(F.col("_r") <= k).groupBy(*keys, "_b").agg(
+        F.max("_r").alias("_distinct"), F.max("_h").alias("_hk"))
+    bucket_estimate = F.when(F.col("_distinct") < k, F.col("_distinct").cast("double")).otherwise(
+        F.lit(float(k - 1)) / (F.col("_hk").cast("double") / F.lit(float(1 << bits))))
+    sketch = per_bucket.groupBy(*keys).agg(F.sum(bucket_estimate).alias("buyers_est"))
     return counts.join(sketch, keys).select(*keys, "orders", "buyers_est").orderBy(*keys)
 
 
