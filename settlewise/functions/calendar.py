@@ -35,3 +35,17 @@ def is_boost_day(date_col, channel_col, weekdays: dict = BOOST_WEEKDAYS) -> Colu
     for channel, days in weekdays.items():
         cond = cond | ((ch == channel) & F.weekday(d).isin(*days))
     return F.coalesce(cond, F.lit(False))
+
+
+def utc_date(ts) -> Column:
+    """The UTC calendar date of a ``timestamp``, whatever the session time zone."""
+    t = F.col(ts) if isinstance(ts, str) else ts
+    return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))
+
+
+def wallclock_micros(ntz) -> Column:
+    """Microseconds since the epoch of a wall-clock ``timestamp_ntz`` read as UTC, session-independent."""
+    t = F.col(ntz) if isinstance(ntz, str) else ntz
+    seconds = F.hour(t).cast("long") * 3600 + F.minute(t).cast("long") * 60
+    micros = (F.date_part(F.lit("SECOND"), t) * F.lit(1_000_000)).cast("long")
+    return F.unix_date(F.to_date(t)).cast("long") * F.lit(86_400_000_000) + seconds * F.lit(1_000_000) + micros

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from settlewise.functions.calendar import pay_date
+from settlewise.functions.calendar import pay_date, utc_date
 from settlewise.plans import reports
 from settlewise.plans import warehouse as wh
 from settlewise.sources import tables as io
@@ -142,7 +142,7 @@ def incremental_metric_refresh(spark: SparkSession, source: str, target: str,
         *_VERSION_COLUMNS[:2], pay_date("pay_time").alias("stat_date"), "shop_id", "user_pay",
         F.coalesce("writeoff_gmv", F.lit(0).cast("decimal(10,2)")).alias("writeoff_gmv"),
         F.coalesce("refund_amount", F.lit(0).cast("decimal(10,2)")).alias("refund_amount"),
-        F.to_date("created_at").alias("load_date"))
+        utc_date("created_at").alias("load_date"))
     # The load calendar: one small row per distinct load date.
     load_dates = [r[0] for r in versions.select("load_date").distinct().orderBy("load_date").collect()]
     committed = _committed_batches(spark, state)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from settlewise.functions.calendar import wallclock_micros
 from settlewise.functions.numeric import count_decimal, ratio
 from settlewise.functions.text import text_key
 from settlewise.plans import warehouse as wh
@@ -294,12 +295,16 @@ def stream_hourly_funnel(spark: SparkSession, source: str, target: str, max_file
     each window's state for the lateness horizon; each batch upserts the
     windows it changed.
     """
-    stream = _read(spark, source, TRAFFIC_LOG, max_files).withColumn("event_time", F.col("stat_hour").cast("timestamp"))
+    # Event time is the wall-clock hour read as UTC, so windows fall on wall-clock hours in any session zone.
+    stream = _read(spark, source, TRAFFIC_LOG, max_files).withColumn(
+        "event_time", F.timestamp_micros(wallclock_micros("stat_hour")))
     once = _traffic_once(stream, "event_time")
     hourly = once.groupBy(F.window("event_time", "1 hour").alias("w"), text_key("channel").alias("channel")).agg(
+        F.min("stat_hour").alias("_first"),
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("exposure", "clicks", "detail_views")])
-    flat = hourly.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "channel",
-                         "exposure", "clicks", "detail_views")
+    start = F.make_timestamp_ntz(F.year("_first"), F.month("_first"), F.dayofmonth("_first"), F.hour("_first"),
+                                 F.lit(0), F.lit(0))
+    flat = hourly.select(start.alias("window_start"), "channel", "exposure", "clicks", "detail_views")
     _run(flat, _batch_log(f"{target}/hourly_log"), f"{target}/checkpoint", "update")
     return hourly_funnel_table(spark, target)
 
@@ -330,7 +335,7 @@ def stream_late_order_quarantine(spark: SparkSession, source: str, target: str,
     flat = first.select("order_id", "v.*")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        delay = (F.unix_micros("created_at") - F.unix_micros(F.col("pay_time").cast("timestamp"))) / F.lit(3.6e9)
+        delay = (F.unix_micros("created_at") - wallclock_micros("pay_time")) / F.lit(3.6e9)
         tagged = batch.withColumn("delay_hours", delay.cast("double"))
         late = F.col("delay_hours") > late_hours
         tagged.where(late).write.mode("overwrite").parquet(f"{target}/late_arrivals/batch_id={batch_id}")

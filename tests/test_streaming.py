@@ -102,3 +102,18 @@ def test_restated_order_retracts_and_restores_an_alert(spark, workdir):
     assert seen[2] == [("2025-01-03", D("6.00"))]
     actions = spark.read.parquet(os.path.join(target, "alert_changes")).select("action").collect()
     assert sorted(r.action for r in actions) == ["alert", "alert", "retract"]
+
+
+@pytest.mark.parametrize("name,table,run", [
+    ("stream_hourly_funnel", "traffic_log", streaming.stream_hourly_funnel),
+    ("stream_late_order_quarantine", "voucher_order", streaming.stream_late_order_quarantine),
+])
+def test_stream_results_do_not_depend_on_the_session_zone(spark, small, workdir, name, table, run):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        result = run(spark, streaming.table_glob(small, table), os.path.join(workdir, "target"))
+        ok, message = compare(result, duck(small), STATEMENTS[name])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert ok, message
