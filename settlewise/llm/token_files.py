@@ -51,22 +51,28 @@ def unpack_bits(data: bytes, bits: int, count: int) -> np.ndarray:
 
 
 class TokenFileWriter:
-    """Writes documents one after the other; memory holds one block and the document index."""
+    """Writes documents one after the other; memory holds one block, one document and the index."""
 
     def __init__(self, stream, bits: int):
         self._out, self._bits = stream, bits
         self._out.write(MAGIC)
-        self._at, self._left, self._count = len(MAGIC), np.zeros(0, np.uint32), 0
+        self._at, self._held, self._waiting, self._count = len(MAGIC), [], 0, 0
         self._docs, self._starts, self._blocks = [], [], []
 
     def add(self, doc_id: int | None, ids: np.ndarray) -> None:
         self._docs.append(NO_ID if doc_id is None else doc_id)
         self._starts.append(self._count)
         self._count += len(ids)
-        self._left = np.concatenate([self._left, ids])
-        while len(self._left) >= BLOCK_IDS:
-            self._block(self._left[:BLOCK_IDS])
-            self._left = self._left[BLOCK_IDS:]
+        self._held.append(ids)
+        self._waiting += len(ids)
+        if self._waiting >= BLOCK_IDS:
+            self._flush(self._waiting // BLOCK_IDS * BLOCK_IDS)
+
+    def _flush(self, count: int) -> None:
+        ids = np.concatenate(self._held)
+        for at in range(0, count, BLOCK_IDS):
+            self._block(ids[at : min(at + BLOCK_IDS, count)])
+        self._held, self._waiting = [ids[count:]], len(ids) - count
 
     def _block(self, ids: np.ndarray) -> None:
         packed = pack_bits(ids, self._bits)
@@ -76,8 +82,8 @@ class TokenFileWriter:
 
     def close(self) -> tuple[int, int]:
         """End the file; returns its numbers of documents and ids."""
-        if len(self._left):
-            self._block(self._left)
+        if self._waiting:
+            self._flush(self._waiting)
         self._out.write(np.array(self._docs, "<i8").tobytes())
         self._out.write(np.array(self._starts, "<u8").tobytes())
         self._out.write(np.array(self._blocks, "<u8").tobytes())

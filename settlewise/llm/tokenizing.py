@@ -23,6 +23,11 @@ _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\
 _WITH_SPACE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 _WITHOUT_SPACE = re.compile(f"[^{_SPACE}]+")
 
+# Marks that tokenizers keep apart from a letter or digit before them.
+_ENDINGS = ".,;:!?"
+# Latin letters and digits; others, and the dotted I, may end in a mark once normalised.
+_LATIN_END = re.compile("[0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]$").search
+
 _LOADED: dict[int, TextEncoder] = {}
 
 
@@ -51,6 +56,7 @@ class TextEncoder:
         self._mark = self._plain([self._between])[0] if self._words else []
         if len(self._mark) != 1:
             self._words = None
+        self._fold = "Lowercase" in normal
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -58,8 +64,20 @@ class TextEncoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=self.dtype) for x in found]
 
-    def _learn(self, words: list[str]) -> None:
-        """Encode new words, many to a call, told apart by a mark that none of them holds."""
+    def _learn(self, words: set[str]) -> None:
+        """Encode new words; one that ends a sentence is put together from the word and its marks."""
+        parts = {}
+        for word in words:
+            core = word.rstrip(_ENDINGS)
+            if len(core) == len(word) or not _LATIN_END(core):
+                core = word
+            parts[word] = (core.lower() if self._fold and core.isascii() else core, word[len(core) :])
+        self._encode_words(list({x for pair in parts.values() for x in pair} - self._known.keys()))
+        known = self._known
+        known.update([(word, known[core] + known[end] if end else known[core]) for word, (core, end) in parts.items()])
+
+    def _encode_words(self, words: list[str]) -> None:
+        """Encode words, many to a call, told apart by a mark that none of them holds."""
         mark = self._between.strip(" ")
         alone = [w for w in words if mark in w or not w.strip()]
         self._known.update(zip(alone, (x.tobytes() for x in self._plain(alone))))
@@ -82,7 +100,7 @@ class TextEncoder:
         words = set().union(*split) - self._known.keys()
         again = words & self._older.keys()
         self._known.update((x, self._older[x]) for x in again)
-        self._learn(list(words - again))
+        self._learn(words - again)
         ids = self._known.__getitem__
         return [b"".join(map(ids, x)) for x in split]
 
