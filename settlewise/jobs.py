@@ -14,7 +14,7 @@ from settlewise.functions.numeric import rate6
 from settlewise.operators import analytics, lineage, median, ranking, windows
 from settlewise.plans import approximate, audits, insights, models, pipelines, reports
 from settlewise.plans import warehouse as wh
-from settlewise.session import run_dir
+from settlewise.session import job_dir, run_dir
 from settlewise.sources import conform
 from settlewise.sources import tables as io
 from settlewise.streaming import jobs as streaming
@@ -321,7 +321,7 @@ def nightly_warehouse_refresh(spark: SparkSession, location: str) -> DataFrame:
 
 
 def incremental_metric_refresh(spark: SparkSession, location: str) -> DataFrame:
-    return pipelines.incremental_metric_refresh(spark, location, run_dir(spark, "incremental_metric_refresh"))
+    return pipelines.incremental_metric_refresh(spark, location, job_dir(spark, "incremental_metric_refresh", location))
 
 
 def report_export_run(spark: SparkSession, location: str) -> DataFrame:
@@ -332,32 +332,32 @@ def report_export_run(spark: SparkSession, location: str) -> DataFrame:
 
 def stream_order_state_upsert(spark: SparkSession, location: str) -> DataFrame:
     return streaming.stream_order_state_upsert(spark, streaming.table_glob(location, "voucher_order"),
-                                               run_dir(spark, "stream_order_state_upsert"))
+                                               job_dir(spark, "stream_order_state_upsert", location))
 
 
 def stream_shop_daily_gmv(spark: SparkSession, location: str) -> DataFrame:
     return streaming.stream_shop_daily_gmv(spark, streaming.table_glob(location, "voucher_order"),
-                                           run_dir(spark, "stream_shop_daily_gmv"))
+                                           job_dir(spark, "stream_shop_daily_gmv", location))
 
 
 def stream_rebate_alerts(spark: SparkSession, location: str) -> DataFrame:
     return streaming.stream_rebate_alerts(spark, streaming.table_glob(location, "voucher_order"), location,
-                                          run_dir(spark, "stream_rebate_alerts"))
+                                          job_dir(spark, "stream_rebate_alerts", location))
 
 
 def stream_traffic_rollup(spark: SparkSession, location: str) -> DataFrame:
     return streaming.stream_traffic_rollup(spark, streaming.table_glob(location, "traffic_log"),
-                                           run_dir(spark, "stream_traffic_rollup"))
+                                           job_dir(spark, "stream_traffic_rollup", location))
 
 
 def stream_hourly_funnel(spark: SparkSession, location: str) -> DataFrame:
     return streaming.stream_hourly_funnel(spark, streaming.table_glob(location, "traffic_log"),
-                                          run_dir(spark, "stream_hourly_funnel"))
+                                          job_dir(spark, "stream_hourly_funnel", location))
 
 
 def stream_late_order_quarantine(spark: SparkSession, location: str) -> DataFrame:
     return streaming.stream_late_order_quarantine(spark, streaming.table_glob(location, "voucher_order"),
-                                                  run_dir(spark, "stream_late_order_quarantine"))
+                                                  job_dir(spark, "stream_late_order_quarantine", location))
 
 
 # The generic operators and sources, each applied to the given tables.

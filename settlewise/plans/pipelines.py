@@ -114,8 +114,27 @@ def _batch_day(name: str) -> _dt.date:
     return _dt.date.fromisoformat(name.split("_")[0])
 
 
-def incremental_metric_refresh(spark: SparkSession, source: str, target: str,
-                               stop_after: int | None = None) -> DataFrame:
+def _run_of(name: str) -> str:
+    return name.split("_")[1]
+
+
+def _applied(committed: list[str], loads: dict[_dt.date, str]) -> list[str]:
+    """The committed batches that still hold, in date order: those before the first changed one.
+
+    A batch holds while its date has the rows it was computed from and no earlier date
+    was applied again after it. Run names ascend, so the latest batch of a date wins.
+    """
+    latest = {_batch_day(name): name for name in sorted(committed)}
+    held: list[str] = []
+    for day, digest in sorted(loads.items()):
+        name = latest.get(day, "")
+        if not name.endswith(f"_{digest}") or (held and _run_of(name) < _run_of(held[-1])):
+            break
+        held.append(name)
+    return held
+
+
+def incremental_metric_refresh(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Fold each day's order loads into the shop metric table, in load-date order.
 
     A batch is every ``voucher_order`` row loaded on one UTC date. The signed
@@ -127,12 +146,12 @@ def incremental_metric_refresh(spark: SparkSession, source: str, target: str,
     settlement are recomputed from those totals, so a restated old day moves a
     rebate correctly.
 
-    A restart resumes after the last committed batch; change files that no
-    marker names are never read. ``stop_after`` ends the run after that many
-    batches, as a scheduler's stop would. The metric table of the last
-    committed batch is written under its name.
+    A marker names the digest of the rows it covers. If more rows arrive for a
+    date that was committed before, that date and the later ones are applied
+    again. A restart resumes after the last batch that still holds; change files
+    that no marker names are never read.
 
-    Returns that metric table; it equals ``build_shop_metric`` over all loaded
+    Returns the metric table; it equals ``build_shop_metric`` over all loaded
     rows.
     """
     state = f"{target.rstrip('/')}/incremental_state"
@@ -143,48 +162,42 @@ def incremental_metric_refresh(spark: SparkSession, source: str, target: str,
         F.coalesce("writeoff_gmv", F.lit(0).cast("decimal(10,2)")).alias("writeoff_gmv"),
         F.coalesce("refund_amount", F.lit(0).cast("decimal(10,2)")).alias("refund_amount"),
         utc_date("created_at").alias("load_date"))
-    # The load calendar: one small row per distinct load date.
-    load_dates = [r[0] for r in versions.select("load_date").distinct().orderBy("load_date").collect()]
+    # The load calendar: one small row per load date.
+    row = F.xxhash64(*_VERSION_COLUMNS).cast("decimal(38,0)")
+    calendar = versions.groupBy("load_date").agg(F.count("*").alias("n"), F.sum(row).alias("digest")).collect()
+    loads = {r.load_date: f"{r.n:x}-{int(r.digest) % (1 << 64):016x}" for r in calendar}
     committed = _committed_batches(spark, state)
-    done = {_batch_day(n) for n in committed}
-    todo = [d for d in load_dates if d not in done]
-    if stop_after is not None:
-        todo = todo[:stop_after]
+    held = _applied(committed, loads)
+    todo = sorted(loads)[len(held):]
     if todo:
-        run = uuid.uuid4().hex[:12]
+        number = max((int(_run_of(name).split("-")[0]) for name in committed), default=0) + 1
+        run = f"{number:08d}-{uuid.uuid4().hex[:12]}"
         _write_batch_changes(versions, todo, f"{state}/changes/run={run}")
         for day in todo:
-            name = f"{day.isoformat()}_{run}"
+            name = f"{day.isoformat()}_{run}_{loads[day]}"
             io._commit(spark, state, name)
-            committed.append(name)
-    if not committed:
+            held.append(name)
+    if not held:
         return wh.metric_from_daily(spark.createDataFrame([], _DAILY_SCHEMA), shop)
-    return _metric_of(spark, state, committed, shop)
+    path = f"{state}/shop_metric/{uuid.uuid4().hex}"
+    wh.metric_from_daily(_daily_totals(spark, state, held), shop).write.parquet(path)
+    return spark.read.parquet(path)
 
 
-def _daily_totals(spark: SparkSession, state: str, committed: list[str]) -> DataFrame:
-    """Daily totals per shop: the sum of the committed batches' changes."""
-    runs = sorted({n.split("_", 1)[1] for n in committed})
+def _daily_totals(spark: SparkSession, state: str, batches: list[str]) -> DataFrame:
+    """Daily totals per shop: the sum of the changes of these batches."""
+    runs = sorted({_run_of(n) for n in batches})
     # An explicit schema keeps a run whose batches changed nothing readable.
     log = (spark.read.schema(_DAILY_SCHEMA + ", batch_day date, run string")
            .option("basePath", f"{state}/changes").parquet(*[f"{state}/changes/run={r}" for r in runs]))
-    names = [f"{_batch_day(n).isoformat()}_{n.split('_', 1)[1]}" for n in committed]
     key = F.concat(F.col("batch_day").cast("string"), F.lit("_"), F.col("run").cast("string"))
-    applied = log.where(key.isin(*names))
+    applied = log.where(key.isin(*[f"{_batch_day(n).isoformat()}_{_run_of(n)}" for n in batches]))
     return applied.groupBy("stat_date", "shop_id").agg(
         F.sum("orders").cast("bigint").alias("orders"),
         *[F.sum(c).cast("decimal(18,2)").alias(c) for c in ("pay_gmv", "writeoff_gmv", "refund_amount")],
     ).where(F.col("orders") > 0)
 
 
-def _metric_of(spark: SparkSession, state: str, committed: list[str], shop: DataFrame) -> DataFrame:
-    """The metric table after the last committed batch, written under that batch's name on first use."""
-    path = f"{state}/shop_metric/batch={committed[-1]}"
-    if not io.exists(spark, f"{path}/_SUCCESS"):
-        wh.metric_from_daily(_daily_totals(spark, state, committed), shop).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
 def _write_batch_changes(versions: DataFrame, days: list[_dt.date], path: str) -> None:
     """Signed daily changes of every pending batch, computed in one pass over the loads.
 

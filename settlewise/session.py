@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -17,6 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
@@ -55,3 +57,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
+
+
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder where a job keeps its tables and progress for one source from run to run.
+
+    It lies in the folder that ``spark.settlewise.tables.dir`` names, or else in the shared
+    folder.
+    """
+    base = spark.conf.get("spark.settlewise.tables.dir", None) or f"{shared_dir(spark)}/tables"
+    return f"{base.rstrip('/')}/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"

@@ -8,7 +8,6 @@ mix of old and new rows.
 
 from __future__ import annotations
 
-import os
 import time
 import uuid
 
@@ -118,18 +117,11 @@ def export_report(df: DataFrame, path: str, order_by: list | None = None) -> str
     ordered = df.orderBy(*order_by) if order_by else df
     (ordered.write.mode("overwrite")
         .option("header", True).option("encoding", "UTF-8")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path))
     return path
 
 
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
-
-
-def ensure_dir(path: str) -> None:
-    os.makedirs(local_path(path), exist_ok=True)

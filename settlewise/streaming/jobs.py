@@ -270,9 +270,12 @@ def _traffic_once(stream: DataFrame, event_col: str) -> DataFrame:
 
 
 def stream_traffic_rollup(spark: SparkSession, source: str, target: str, max_files: int | None = None) -> DataFrame:
-    """Daily traffic rollup from the raw log, exactly once despite re-delivery and late ingestion."""
-    stream = _read(spark, source, TRAFFIC_LOG, max_files)
-    once = _traffic_once(stream, "ingest_time")
+    """Daily traffic rollup from the raw log, exactly once despite re-delivery and late ingestion.
+
+    Every applied ``log_id`` is remembered, so no row is dropped for coming late or out of
+    order. That state grows with the log; RocksDB keeps it on disk.
+    """
+    once = _read(spark, source, TRAFFIC_LOG, max_files).dropDuplicates(["log_id"])
 
     def prepare(batch: DataFrame, _batch_id: int) -> DataFrame:
         return wh.rollup_traffic(batch)

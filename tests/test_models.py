@@ -63,7 +63,7 @@ def test_forecast_beats_flat_baseline_on_held_out_week(spark, loc):
     actual = metric.where(F.col("stat_date") > F.lit(cut)).select(
         "shop_id", F.col("stat_date").alias("forecast_date"), F.col("pay_gmv").cast("double").alias("actual")).toPandas()
     joined = forecast.merge(actual, on=["shop_id", "forecast_date"], how="left").fillna({"actual": 0.0})
-    assert len(forecast) == 7 * history.select("shop_id").distinct().count() or len(forecast) > 0
+    assert len(forecast) == 7 * history.select("shop_id").distinct().count()
     err = (joined["forecast_pay_gmv"] - joined["actual"]).abs().sum()
     assert err < joined["actual"].abs().sum()
     total_err = abs(joined["forecast_pay_gmv"].sum() - joined["actual"].sum()) / joined["actual"].sum()

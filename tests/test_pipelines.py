@@ -12,7 +12,7 @@ from settlewise import jobs
 from settlewise.plans import audits, pipelines
 from settlewise.plans import warehouse as wh
 from settlewise.sources.schemas import SHOP, VOUCHER_ORDER
-from settlewise.sources.tables import read_table
+from settlewise.sources.tables import export_report, read_table
 from tests.compare import rows_equal
 from tests.conftest import scale
 
@@ -49,7 +49,9 @@ def test_incremental_refresh_resumes_and_equals_full_build(spark, workdir):
     ]
     _raw_folder(spark, raw, orders, shops)
     target = os.path.join(workdir, "target")
-    partial = pipelines.incremental_metric_refresh(spark, raw, target, stop_after=2)
+    early_raw = os.path.join(workdir, "early")
+    _raw_folder(spark, early_raw, [o for o in orders if o[-1] < dt.datetime(2025, 1, 3)], shops)
+    partial = pipelines.incremental_metric_refresh(spark, early_raw, target)
     early = {(r.shop_id, r.stat_date.isoformat()): r.rebate_amount
              for r in partial.where(F.col("rebate_amount") != 0).collect()}
     assert early == {(1, "2025-01-02"): D("1.50")}
@@ -75,6 +77,28 @@ def test_incremental_refresh_resumes_and_equals_full_build(spark, workdir):
     assert ok, message
 
 
+def test_registered_refresh_applies_rows_that_arrive_for_a_finished_date(spark, workdir):
+    shops = [(1, "a", "d", "b", D("1"), 0, 0, None, None, dt.datetime(2025, 1, 1))]
+    _raw_folder(spark, workdir, [_order(1, "2025-01-01 20:00:00", "2025-01-01 10:00:00"),
+                                 _order(2, "2025-01-02 20:00:00", "2025-01-02 10:00:00")], shops)
+    first = jobs.incremental_metric_refresh(spark, workdir).collect()
+    assert [(r.stat_date.day, r.pay_gmv) for r in sorted(first)] == [(1, D("100.00")), (2, D("100.00"))]
+    late = [_order(3, "2025-01-01 23:00:00", "2025-01-01 12:00:00", pay_amt="50.00"),
+            _order(2, "2025-01-01 22:00:00", "2025-01-02 10:00:00", pay_amt="70.00")]
+    spark.createDataFrame(late, VOUCHER_ORDER).write.mode("append").parquet(os.path.join(workdir, "voucher_order.parquet"))
+    second = jobs.incremental_metric_refresh(spark, workdir)
+    ok, message = rows_equal([tuple(r) for r in second.collect()], [tuple(r) for r in jobs.build_shop_metric(spark, workdir).collect()])
+    assert ok, message
+    assert [(r.stat_date.day, r.pay_gmv) for r in sorted(second.collect())] == [(1, D("150.00")), (2, D("100.00"))]
+
+
+def test_exported_values_keep_their_blanks(spark, workdir):
+    path = os.path.join(workdir, "report")
+    export_report(spark.createDataFrame([(" a ", 1), ("b\t", 2)], "name string, n int"), path)
+    read = spark.read.csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    assert sorted(r.name for r in read.collect()) == [" a ", "b\t"]
+
+
 def test_nightly_refresh_is_repeatable(spark, workdir):
     source = scale("sf0.001")
     first = {r.table_name: r.row_count for r in pipelines.nightly_warehouse_refresh(spark, source, workdir).collect()}

@@ -10,8 +10,9 @@ from decimal import Decimal as D
 import pyarrow.parquet as pq
 import pytest
 
+from settlewise import jobs
 from settlewise.reference_sql import reference_statements
-from settlewise.sources.schemas import SHOP, VOUCHER_ORDER
+from settlewise.sources.schemas import SHOP, TRAFFIC_LOG, VOUCHER_ORDER
 from settlewise.streaming import jobs as streaming
 from tests.compare import compare, duck
 from tests.conftest import scale
@@ -57,6 +58,20 @@ def test_stream_with_restart_equals_batch(spark, small, workdir, name, table, ru
     assert ok, message
 
 
+def test_registered_traffic_rollup_keeps_rows_that_land_out_of_order(spark, workdir):
+    def row(log_id, hour, ingested, clicks):
+        at = dt.datetime.fromisoformat
+        return (log_id, at(hour), 1, "live", "koc_creator", None, 10, clicks, 1, at(ingested))
+
+    folder = os.path.join(workdir, "traffic_log.parquet")
+    landed = [[row(1, "2026-02-20 10:00:00", "2026-02-20 12:00:00", 3)],
+              [row(2, "2026-01-01 10:00:00", "2026-01-01 12:00:00", 5), row(1, "2026-02-20 10:00:00", "2026-02-20 12:00:00", 3)]]
+    for rows in landed:
+        spark.createDataFrame(rows, TRAFFIC_LOG).write.mode("append").parquet(folder)
+        found = jobs.stream_traffic_rollup(spark, workdir).collect()
+    assert sorted((r.stat_date.isoformat(), r.clicks) for r in found) == [("2026-01-01", 5), ("2026-02-20", 3)]
+
+
 def test_rebate_alerts_stream_with_restart(spark, small, workdir):
     landing = os.path.join(workdir, "landing")
     target = os.path.join(workdir, "target")
