@@ -15,7 +15,9 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words that one worker remembers before it begins to forget those out of use.
-MOST_WORDS = 400_000
+MOST_WORDS = 150_000
+#: Characters that are split into words at once.
+_CHARS_AT_ONCE = 1_000_000
 _WORDS_A_CALL = 5_000
 
 # The characters that Unicode calls white space, as the tokenizers' own patterns take them.
@@ -91,9 +93,18 @@ class TextEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text has none."""
-        texts = [x or "" for x in texts]
+        texts, out, group, size = [x or "" for x in texts], [], [], 0
         if self._words is None:
             return [x.tobytes() for x in self._plain(texts)]
+        for text in texts:
+            group.append(text)
+            size += len(text)
+            if size >= _CHARS_AT_ONCE:
+                out += self._joined(group)
+                group, size = [], 0
+        return out + self._joined(group)
+
+    def _joined(self, texts: list[str]) -> list[bytes]:
         split = [self._words.findall(x) for x in texts]
         if len(self._known) > MOST_WORDS:
             self._known, self._older = {}, self._known

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text handled at once, and the longest word hashed by prefix sums.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 CHUNK_BYTES = 1 << 19
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
