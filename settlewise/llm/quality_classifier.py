@@ -26,7 +26,8 @@ from settlewise.llm.text_statistics import MEASURES, measures, text_statistics
 
 #: Texts that the model is fitted on; more are sampled by a hash of their id.
 MOST_GOOD, MOST_UNLABELLED = 20_000, 40_000
-_RANGES = 24
+#: Ranges of a measure's values, and texts that each one needs on average.
+_RANGES, _TEXTS_A_RANGE = 24, 60
 
 
 @dataclass
@@ -38,7 +39,7 @@ class Scorer:
 
     def ranges(self, values: np.ndarray) -> np.ndarray:
         found = [np.searchsorted(self.edges[i], values[:, i], side="left") for i in range(len(MEASURES))]
-        return np.stack(found, axis=1) + np.arange(len(MEASURES)) * (_RANGES + 1)
+        return np.stack(found, axis=1) + np.arange(len(MEASURES)) * (self.edges.shape[1] + 1)
 
     def raw(self, ranges: np.ndarray) -> np.ndarray:
         return self.weights[ranges].sum(axis=1) + self.weights[-1]
@@ -95,8 +96,9 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
 
 def fit(good: np.ndarray, mixed: np.ndarray, steps: int = 400) -> Scorer:
     """A scorer from the measures of good and of unlabelled texts."""
-    edges = np.stack([np.quantile(mixed[:, i], np.linspace(0, 1, _RANGES + 2)[1:-1]) for i in range(len(MEASURES))])
-    apart = Scorer(edges, np.zeros(len(MEASURES) * (_RANGES + 1) + 1))
+    count = int(np.clip(min(len(good), len(mixed)) // _TEXTS_A_RANGE, 4, _RANGES))
+    edges = np.stack([np.quantile(mixed[:, i], np.linspace(0, 1, count + 2)[1:-1]) for i in range(len(MEASURES))])
+    apart = Scorer(edges, np.zeros(len(MEASURES) * (count + 1) + 1))
     g, m = apart.ranges(good), apart.ranges(mixed)
     _descend(apart, g[::2], m[::2], 0.5, steps // 4)
     prior = estimate_prior(apart.raw(g[1::2]), apart.raw(m[1::2])) if min(len(g), len(m)) > 1 else 0.5

@@ -15,9 +15,9 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words that one worker remembers before it begins to forget those out of use.
-MOST_WORDS = 150_000
+MOST_WORDS = 100_000
 #: Characters that are split into words at once.
-_CHARS_AT_ONCE = 1_000_000
+_CHARS_AT_ONCE = 500_000
 _WORDS_A_CALL = 5_000
 
 # The characters that Unicode calls white space, as the tokenizers' own patterns take them.

@@ -17,8 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Text handled at once, and the longest word hashed by prefix sums.
-SLICE_BYTES = 2 << 20
-CHUNK_BYTES = 1 << 19
+SLICE_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 17
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -171,3 +171,4 @@ def sliced(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
             upto = max(int(np.searchsorted(total, before + SLICE_BYTES, side="right")), at + 1)
             yield batch.slice(at, upto - at)
             at = upto
+        pa.default_memory_pool().release_unused()
