@@ -14,7 +14,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words that one worker remembers before it begins to forget those out of use.
+#: Words that one worker remembers, unless told otherwise, before it begins to forget those out of use.
 MOST_WORDS = 100_000
 #: Characters that are split into words at once.
 _CHARS_AT_ONCE = 500_000
@@ -30,7 +30,7 @@ _ENDINGS = ".,;:!?"
 # Latin letters and digits; others, and the dotted I, may end in a mark once normalised.
 _LATIN_END = re.compile("[0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]$").search
 
-_LOADED: dict[int, TextEncoder] = {}
+_LOADED: dict[tuple[int, int], TextEncoder] = {}
 
 
 class TextEncoder:
@@ -40,7 +40,7 @@ class TextEncoder:
     not end at white space encode whole texts instead.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, most_words: int = MOST_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
@@ -59,6 +59,7 @@ class TextEncoder:
         if len(self._mark) != 1:
             self._words = None
         self._fold = "Lowercase" in normal
+        self._most_words = most_words
         self._known: dict[str, bytes] = {}
         self._older: dict[str, bytes] = {}
 
@@ -68,15 +69,19 @@ class TextEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Encode new words; one that ends a sentence is put together from the word and its marks."""
-        parts = {}
+        known, cores, ended = self._known, {}, {}
         for word in words:
             core = word.rstrip(_ENDINGS)
-            if len(core) == len(word) or not _LATIN_END(core):
+            if len(core) < len(word) and _LATIN_END(core):
+                ended[word] = core
+            else:
                 core = word
-            parts[word] = (core.lower() if self._fold and core.isascii() else core, word[len(core) :])
-        self._encode_words(list({x for pair in parts.values() for x in pair} - self._known.keys()))
-        known = self._known
-        known.update([(word, known[core] + known[end] if end else known[core]) for word, (core, end) in parts.items()])
+            cores[word] = core.lower() if self._fold and core.isascii() else core
+        ends = {word[len(core) :] for word, core in ended.items()}
+        self._encode_words(list(ends.union(cores.values()) - known.keys()))
+        known.update(zip(cores, map(known.__getitem__, cores.values())))
+        for word, core in ended.items():
+            known[word] += known[word[len(core) :]]
 
     def _encode_words(self, words: list[str]) -> None:
         """Encode words, many to a call, told apart by a mark that none of them holds."""
@@ -106,7 +111,7 @@ class TextEncoder:
 
     def _joined(self, texts: list[str]) -> list[bytes]:
         split = [self._words.findall(x) for x in texts]
-        if len(self._known) > MOST_WORDS:
+        if len(self._known) > self._most_words:
             self._known, self._older = {}, self._known
         words = set().union(*split) - self._known.keys()
         again = words & self._older.keys()
@@ -116,11 +121,11 @@ class TextEncoder:
         return [b"".join(map(ids, x)) for x in split]
 
 
-def encoder(definition: str) -> TextEncoder:
+def encoder(definition: str, most_words: int = MOST_WORDS) -> TextEncoder:
     """This worker's encoder for a tokenizer definition, loaded once."""
-    key = zlib.crc32(definition.encode())
+    key = zlib.crc32(definition.encode()), most_words
     if key not in _LOADED:
-        _LOADED[key] = TextEncoder(definition)
+        _LOADED[key] = TextEncoder(definition, most_words)
     return _LOADED[key]
 
 
