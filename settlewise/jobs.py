@@ -23,6 +23,12 @@ from settlewise.warehouse_inputs import Inputs
 
 # Conformed tables and derived facts.
 
+def _kept_by_date(spark: SparkSession, location: str, name: str, rows: DataFrame) -> DataFrame:
+    """Replace the table ``name``, partitioned by ``stat_date``, and return its stored rows."""
+    folder = io.write_table(rows, job_dir(spark, name, location), name, ("stat_date",))
+    return spark.read.schema(rows.schema).parquet(folder).select(*rows.columns)
+
+
 def conform_shop(spark: SparkSession, location: str) -> DataFrame:
     return Inputs(spark, location).shop
 
@@ -40,11 +46,13 @@ def conform_shop_metric(spark: SparkSession, location: str) -> DataFrame:
 
 
 def rollup_traffic(spark: SparkSession, location: str) -> DataFrame:
-    return Inputs(spark, location).traffic
+    """Daily traffic, written as the table ``traffic_daily``."""
+    return _kept_by_date(spark, location, "traffic_daily", Inputs(spark, location).traffic)
 
 
 def build_shop_metric(spark: SparkSession, location: str) -> DataFrame:
-    return Inputs(spark, location).shop_metric
+    """Daily settlement of each shop, written as the table ``shop_metric``."""
+    return _kept_by_date(spark, location, "shop_metric", Inputs(spark, location).shop_metric)
 
 
 def derive_order_outcomes(spark: SparkSession, location: str) -> DataFrame:

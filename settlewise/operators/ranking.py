@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlewise.functions.numeric import ratio
+from settlewise.operators.lineage import materialize
 
 
 def share_and_rank(df: DataFrame, keys: Sequence[str], value: str, total: str = "group_total",
@@ -46,12 +47,14 @@ def global_dense_rank(df: DataFrame, order: Sequence[tuple[str, bool]], name: st
     ``order`` lists ``(column, ascending)`` pairs. The distinct sort keys are
     range-partitioned, ranked inside each range, and offset by the number of
     keys in earlier ranges; only one count per range reaches a single task.
+    Range limits are sampled, so the ranges are stored once for both of their
+    uses. Null keys are ranked like any other value.
     """
     cols = [c for c, _ in order]
     sort = [F.col(c).asc() if asc else F.col(c).desc() for c, asc in order]
     n_parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = df.select(*cols).distinct()
-    ranged = keys.repartitionByRange(n_parts, *sort).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(keys.repartitionByRange(n_parts, *sort).withColumn("_range", F.spark_partition_id()))
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_range").orderBy(*sort)))
     sizes = local.groupBy("_range").agg(F.max("_local").alias("_size"))
     # At most one row per range partition: bounded by the partition count.
@@ -60,5 +63,6 @@ def global_dense_rank(df: DataFrame, order: Sequence[tuple[str, bool]], name: st
         F.coalesce(F.sum("_size").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)))
     ranks = local.join(F.broadcast(offsets.select("_range", "_offset")), "_range").select(
-        *cols, (F.col("_offset") + F.col("_local")).cast("bigint").alias(name))
-    return df.join(ranks, cols, "inner")
+        *(F.col(c).alias(f"_key_{c}") for c in cols), (F.col("_offset") + F.col("_local")).cast("bigint").alias(name))
+    same = [F.col(c).eqNullSafe(F.col(f"_key_{c}")) for c in cols]
+    return df.join(ranks, same, "inner").drop(*(f"_key_{c}" for c in cols))

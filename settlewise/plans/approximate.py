@@ -1,6 +1,6 @@
 """Approximate analytics: sketches that trade a bounded error for less shuffle and state.
 
-Distinct counts use k-minimum-values sketches, quantiles use Spark's mergeable
+Distinct counts use Spark's HyperLogLog sketches, quantiles use Spark's mergeable
 quantile summaries, and heavy hitters use Misra-Gries summaries merged per day,
 so no step ever holds an exact count per shop.
 """
@@ -10,50 +10,33 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlewise.plans.reports import QUADRANT_LABELS, posted_window_by_shop
 from settlewise.functions.numeric import rate6
 from settlewise.plans.warehouse import with_pay_date
 
-# Distinct-buyer sketch: hash buckets per group and hashes kept per bucket
-# (4,096 in all, about 1.6% relative error); within Spark's map-side limit of 1,000.
-DISTINCT_SKETCH_BUCKETS = 8
-DISTINCT_SKETCH_K = 512
+# Base-2 logarithm of the distinct sketch's registers: 4,096, about 1.6% relative error.
+DISTINCT_SKETCH_LOG_SIZE = 12
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 # Counters kept per day by the heavy-hitter summaries; the undercount is at most n / (k + 1).
 HEAVY_HITTER_COUNTERS = 500
 
 
-def approx_distinct_buyers(orders: DataFrame, k: int = DISTINCT_SKETCH_K,
-                           buckets: int = DISTINCT_SKETCH_BUCKETS) -> DataFrame:
+def approx_distinct_buyers(orders: DataFrame, log_size: int = DISTINCT_SKETCH_LOG_SIZE) -> DataFrame:
     """Approximate distinct buyers per day and shop, with the exact order count.
 
-    A k-minimum-values sketch with stochastic averaging, on built-in
-    expressions. Buyers are hashed to 63 bits; the top bits pick one of
-    ``buckets`` buckets, and per day, shop and bucket only the rows holding the
-    ``k`` smallest distinct hashes are kept (``dense_rank() <= k``, which Spark
-    cuts map-side before the shuffle, so each task ships at most about
-    buckets x k hashes per group). A bucket with fewer than k distinct hashes
-    is counted exactly; a fuller one is estimated as (k - 1) / u_k, u_k being
-    its k-th smallest hash as a fraction of the bucket's range. The group's
-    estimate is the sum over buckets, within about 1 / sqrt(buckets x k).
+    Each task keeps one HyperLogLog sketch of at most ``2 ** log_size`` registers per day
+    and shop, and only sketches are shuffled, so one very large shop costs no more than
+    any other. Small groups are counted almost exactly. Orders without a buyer are ignored.
     """
-    keys = ["dt", "shop_id"]
-    bits = 63 - (buckets - 1).bit_length()
     buyers = with_pay_date(orders).where(F.col("user_id").isNotNull())
-    counts = buyers.groupBy(*keys).agg(F.count("*").alias("orders"))
-    h = F.xxhash64("user_id").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
-    hashed = buyers.select(*keys, F.shiftright(h, bits).alias("_b"), h.bitwiseAND(F.lit((1 << bits) - 1)).alias("_h"))
-    ranked = hashed.withColumn("_r", F.dense_rank().over(Window.partitionBy(*keys, "_b").orderBy("_h")))
-    per_bucket = ranked.where(F.col("_r") <= k).groupBy(*keys, "_b").agg(
-        F.max("_r").alias("_distinct"), F.max("_h").alias("_hk"))
-    bucket_estimate = F.when(F.col("_distinct") < k, F.col("_distinct").cast("double")).otherwise(
-        F.lit(float(k - 1)) / (F.col("_hk").cast("double") / F.lit(float(1 << bits))))
-    sketch = per_bucket.groupBy(*keys).agg(F.sum(bucket_estimate).alias("buyers_est"))
-    return counts.join(sketch, keys).select(*keys, "orders", "buyers_est").orderBy(*keys)
+    return buyers.groupBy("dt", "shop_id").agg(
+        F.count("*").alias("orders"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_size)).cast("double").alias("buyers_est"),
+    ).orderBy("dt", "shop_id")
 
 
 def approx_pay_quantiles(orders: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

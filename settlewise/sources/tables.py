@@ -79,12 +79,15 @@ def write_table(df: DataFrame, location: str, name: str, partition_by: tuple[str
     Readers see either the previous version or the new one, never a mix, and a
     run stopped before its commit leaves the table as it was. Facts are
     partitioned by date so later scans prune by the literal date filters of
-    their windows. Returns the folder the rows were written to.
+    their windows; rows are first gathered by date, and large dates split, so
+    files follow the dates and not the tasks. Returns the folder the rows were
+    written to.
     """
     spark = df.sparkSession
     path = table_path(location, name)
     version = new_version()
-    writer_df = df.sortWithinPartitions(*sort_within) if sort_within else df
+    gathered = df.hint("rebalance", *partition_by) if partition_by else df
+    writer_df = gathered.sortWithinPartitions(*sort_within) if sort_within else gathered
     writer = writer_df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

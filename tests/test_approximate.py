@@ -92,7 +92,7 @@ def test_distinct_sketch_estimates_large_groups(spark):
     rows = [(1, u % 30000) for u in range(60000)] + [(2, u) for u in range(40)]
     df = spark.createDataFrame(rows, "shop_id bigint, user_id bigint").select(
         "shop_id", "user_id", F.lit("2025-01-01 10:00:00").cast("timestamp_ntz").alias("pay_time")).repartition(8)
-    got = {r.shop_id: r for r in approx_distinct_buyers(df, k=128).collect()}
+    got = {r.shop_id: r for r in approx_distinct_buyers(df, log_size=10).collect()}
     assert got[2].buyers_est == 40.0 and got[2].orders == 40
     assert got[1].orders == 60000
     assert abs(got[1].buyers_est - 30000) / 30000 <= 0.10

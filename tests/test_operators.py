@@ -200,6 +200,17 @@ def test_rank_ties_and_lagged_share(spark):
     assert top_n_concentration(per_shop, ["g"], "v", "shop").collect()[0].top_share == D("0.738095")
 
 
+def test_global_dense_rank_keeps_null_keys_without_exchange_reuse(spark):
+    df = spark.range(20000).select("id", F.expr("if(id % 100 = 0, null, id % 5000)").alias("k")).repartition(8)
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        got = global_dense_rank(df, [("k", True)], "r", partitions=7).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert len(got) == 20000 and got.r.nunique() == got.r.max() == 4951
+    assert set(got.r[got.k.isna()]) == {1}
+
+
 def test_global_dense_rank_matches_window(spark):
     import random
     rng = random.Random(3)

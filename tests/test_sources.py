@@ -53,3 +53,10 @@ def test_operator_aliases_match_their_reports(spark, alias, original):
 def test_export_report_round_trip(spark):
     loc = scale("sf0.001")
     assert jobs.export_report(spark, loc).collect()[0].row_count == jobs.settlement_quality(spark, loc).count()
+
+
+def test_daily_tables_are_partitioned_by_date(spark):
+    stored = jobs.rollup_traffic(spark, scale("sf0.001"))
+    dates = stored.select("stat_date").distinct().count()
+    assert len(stored.inputFiles()) == dates
+    assert all("/stat_date=" in path for path in stored.inputFiles())
