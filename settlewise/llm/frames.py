@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +14,22 @@ from settlewise.llm.word_arrays import sliced
 from settlewise.session import run_dir
 
 
+#: Rows that Spark hands to Python at once while a table is stored; texts may be long.
+BATCH_ROWS = 1_000
+_BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_BATCH_SETTING)
+    if not 0 < int(before) <= BATCH_ROWS:
+        spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+
+
 def other_columns(df: DataFrame, names: Sequence[str]) -> list[str]:
     """The columns of ``df`` whose names differ from ``names``, whatever their case."""
     taken = {name.lower() for name in names}
@@ -44,9 +61,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as a table in the cluster's shared folder and read back.
 
     Later steps that read it several times then repeat none of its work, also when an
-    executor is lost.
+    executor is lost. Python steps get ``BATCH_ROWS`` rows at a time, which bounds the
+    memory that pairs of texts take.
     """
     spark = df.sparkSession
     folder = run_dir(spark, name)
-    df.write.parquet(folder)
+    with _small_batches(spark):
+        df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)

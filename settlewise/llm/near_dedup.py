@@ -104,6 +104,7 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
 
 def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose shingle sets have at least ``percent`` % of their union in common."""
+    pairs = stored(pairs, "near-pairs")
     ends = pairs.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct()
     texts = stored(docs.join(ends.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
     centres = texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("other"))

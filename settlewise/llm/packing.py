@@ -18,9 +18,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from settlewise.llm.frames import stored
 from settlewise.llm.tokenizing import encoder, read_definition
 from settlewise.llm.word_arrays import sliced
-from settlewise.session import run_dir
 
 PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
           "sequence_id bigint, offset bigint, ids binary")
@@ -69,10 +69,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, length: int = 1024, end
     gaps. A null or empty text is its end id alone; a null ``doc_id`` and repeated rows
     are packed like any other row. No document gives no row.
     """
-    spark = docs.sparkSession
-    folder = run_dir(spark, "packing")
-    tokenized_parts(docs, tokenizer_path, end_id).write.parquet(folder)
-    written = spark.read.parquet(folder)
+    written = stored(tokenized_parts(docs, tokenizer_path, end_id), "packing")
     width = encoder(read_definition(tokenizer_path)).width
     names = [x.split()[0] for x in PIECES.split(", ")]
     if not with_ids:
