@@ -7,6 +7,8 @@ jobs that maintain tables also write them under the session's shared folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,15 @@ def conform_sku(spark: SparkSession, location: str) -> DataFrame:
 
 
 def conform_orders(spark: SparkSession, location: str) -> DataFrame:
-    return Inputs(spark, location).orders
+    """Current orders, merged into the table ``order`` by order id; the latest export wins."""
+    rows, folder = Inputs(spark, location).orders, job_dir(spark, "order", location)
+    if io.is_written(spark, folder, "order"):
+        before = io.read_table(spark, folder, "order").select(*rows.columns)
+        merged = windows.latest_version(before.unionByName(rows), ["order_id"], "created_at")
+    else:
+        merged = rows
+    io.write_table(merged.withColumn("pay_date", F.to_date("pay_time")), folder, "order", ("pay_date",))
+    return io.read_table(spark, folder, "order").select(*rows.columns)
 
 
 def conform_shop_metric(spark: SparkSession, location: str) -> DataFrame:
@@ -98,7 +108,7 @@ def channel_shop_contribution(spark: SparkSession, location: str) -> DataFrame:
 
 def shop_quadrant(spark: SparkSession, location: str) -> DataFrame:
     inputs = Inputs(spark, location)
-    return reports.shop_quadrant(inputs.posted, inputs.shop)
+    return reports.shop_quadrant(inputs.posted, inputs.shop, as_of=inputs.last_posted_day)
 
 
 def q2_root_cause(spark: SparkSession, location: str) -> DataFrame:
@@ -108,7 +118,7 @@ def q2_root_cause(spark: SparkSession, location: str) -> DataFrame:
 
 def channel_funnel(spark: SparkSession, location: str) -> DataFrame:
     inputs = Inputs(spark, location)
-    return reports.channel_funnel(inputs.traffic, inputs.orders)
+    return reports.channel_funnel(inputs.traffic, inputs.orders, as_of=inputs.last_traffic_day)
 
 
 def sku_price_band_effect(spark: SparkSession, location: str) -> DataFrame:
@@ -118,17 +128,17 @@ def sku_price_band_effect(spark: SparkSession, location: str) -> DataFrame:
 
 def agreement_settlement(spark: SparkSession, location: str) -> DataFrame:
     inputs = Inputs(spark, location)
-    return reports.agreement_settlement(inputs.posted, inputs.shop)
+    return reports.agreement_settlement(inputs.posted, inputs.shop, as_of=inputs.last_posted_day)
 
 
 def chain_performance(spark: SparkSession, location: str) -> DataFrame:
     inputs = Inputs(spark, location)
-    return reports.chain_performance(inputs.posted, inputs.shop)
+    return reports.chain_performance(inputs.posted, inputs.shop, as_of=inputs.last_posted_day)
 
 
 def settlement_quality(spark: SparkSession, location: str) -> DataFrame:
     inputs = Inputs(spark, location)
-    return reports.settlement_quality(inputs.posted, inputs.shop)
+    return reports.settlement_quality(inputs.posted, inputs.shop, as_of=inputs.last_posted_day)
 
 
 # Further analyses.
@@ -155,7 +165,7 @@ def sku_quadrant(spark: SparkSession, location: str) -> DataFrame:
 
 def shop_funnel(spark: SparkSession, location: str) -> DataFrame:
     inputs = Inputs(spark, location)
-    return insights.shop_funnel(inputs.traffic, inputs.orders)
+    return insights.shop_funnel(inputs.traffic, inputs.orders, as_of=inputs.last_traffic_day)
 
 
 def user_pay_bands(spark: SparkSession, location: str) -> DataFrame:
@@ -164,7 +174,7 @@ def user_pay_bands(spark: SparkSession, location: str) -> DataFrame:
 
 def district_segment_comparison(spark: SparkSession, location: str) -> DataFrame:
     inputs = Inputs(spark, location)
-    return insights.district_segment_comparison(inputs.posted, inputs.shop)
+    return insights.district_segment_comparison(inputs.posted, inputs.shop, as_of=inputs.last_posted_day)
 
 
 def outcome_delay_by_channel(spark: SparkSession, location: str) -> DataFrame:
@@ -241,7 +251,7 @@ def approx_pay_quantiles(spark: SparkSession, location: str) -> DataFrame:
 
 def approx_shop_quadrant(spark: SparkSession, location: str) -> DataFrame:
     inputs = Inputs(spark, location)
-    return approximate.approx_shop_quadrant(inputs.posted, inputs.shop)
+    return approximate.approx_shop_quadrant(inputs.posted, inputs.shop, as_of=inputs.last_posted_day)
 
 
 def heavy_hitter_shops(spark: SparkSession, location: str) -> DataFrame:
@@ -258,7 +268,7 @@ def refund_risk_model(spark: SparkSession, location: str) -> DataFrame:
 
 def shop_kmeans_segments(spark: SparkSession, location: str) -> DataFrame:
     inputs = Inputs(spark, location)
-    return models.shop_kmeans_segments(inputs.posted, inputs.shop)
+    return models.shop_kmeans_segments(inputs.posted, inputs.shop, as_of=inputs.last_posted_day)
 
 
 def gmv_forecast(spark: SparkSession, location: str) -> DataFrame:
@@ -304,12 +314,16 @@ def all_audits(spark: SparkSession, location: str) -> dict[str, DataFrame]:
 
 
 def data_quality_report(spark: SparkSession, location: str) -> DataFrame:
-    """All audits in one report, also written as today's partition of a dated table."""
+    """All audits in one report, also added to a table partitioned by report date.
+
+    Each run keeps its rows under a ``run_id`` of its own, so earlier days, and earlier
+    runs of the same day, stay as they were.
+    """
     report = audits.data_quality_report(all_audits(spark, location))
-    target = run_dir(spark, "data_quality_report")
-    dated = report.withColumn("report_date", F.current_date())
-    io.write_table(dated, target, "data_quality_report", partition_by=("report_date",))
-    return io.read_table(spark, target, "data_quality_report").select(*report.columns)
+    folder, run_id = job_dir(spark, "data_quality_report", location), uuid.uuid4().hex
+    dated = report.withColumns({"run_id": F.lit(run_id), "report_date": F.current_date()})
+    dated.coalesce(1).write.mode("append").partitionBy("report_date").parquet(folder)
+    return spark.read.parquet(folder).where(F.col("run_id") == run_id).select(*report.columns)
 
 
 def quarantine_bad_orders(spark: SparkSession, location: str) -> DataFrame:
@@ -486,7 +500,7 @@ def median_quadrant(spark: SparkSession, location: str) -> DataFrame:
 
 def funnel(spark: SparkSession, location: str) -> DataFrame:
     inputs = Inputs(spark, location)
-    return reports.channel_funnel(inputs.traffic, inputs.orders)
+    return reports.channel_funnel(inputs.traffic, inputs.orders, as_of=inputs.last_traffic_day)
 
 
 def band(spark: SparkSession, location: str) -> DataFrame:
@@ -499,7 +513,7 @@ def band(spark: SparkSession, location: str) -> DataFrame:
 def segment_comparison(spark: SparkSession, location: str) -> DataFrame:
     """Thirty-day settlement KPIs by cuisine."""
     inputs = Inputs(spark, location)
-    seg = reports.segment_comparison(inputs.posted, inputs.shop, "biz_type")
+    seg = reports.segment_comparison(inputs.posted, inputs.shop, "biz_type", as_of=inputs.last_posted_day)
     return seg.select("biz_type", "shop_cnt", "pay_gmv_30d", "writeoff_rate_30d", "settlement_rate_by_gmv",
                       "platform_take_rate")
 

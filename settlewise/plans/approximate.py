@@ -1,15 +1,12 @@
 """Approximate analytics: sketches that trade a bounded error for less shuffle and state.
 
 Distinct counts use Spark's HyperLogLog sketches, quantiles use Spark's mergeable
-quantile summaries, and heavy hitters use Misra-Gries summaries merged per day,
-so no step ever holds an exact count per shop.
+quantile summaries, and heavy hitters use Spark's frequent-item sketches, so no step
+ever holds an exact count per shop.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +18,7 @@ from settlewise.plans.warehouse import with_pay_date
 DISTINCT_SKETCH_LOG_SIZE = 12
 # Quantile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
-# Counters kept per day by the heavy-hitter summaries; the undercount is at most n / (k + 1).
+# Precision of the heavy-hitter sketches: an estimate exceeds the count by less than a day's orders / k.
 HEAVY_HITTER_COUNTERS = 500
 
 
@@ -69,52 +66,17 @@ def approx_shop_quadrant(posted: DataFrame, shop: DataFrame, days: int = 30, as_
                          quadrant.alias("quadrant")).orderBy("shop_id")
 
 
-def _misra_gries(counts: dict, k: int) -> dict:
-    """Reduce exact or merged counters to at most ``k`` Misra-Gries counters."""
-    if len(counts) <= k:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[k]
-    return {key: c - cut for key, c in counts.items() if c > cut}
-
-
-def _summaries(k: int):
-    def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        state: dict = {}
-        for pdf in batches:
-            for (dt, shop), n in pdf.groupby(["dt", "shop_id"], dropna=False).size().items():
-                day = state.setdefault(dt, {})
-                day[shop] = day.get(shop, 0) + int(n)
-            for dt in list(state):
-                state[dt] = _misra_gries(state[dt], k)
-        rows = [(dt, shop, n) for dt, day in state.items() for shop, n in day.items()]
-        yield pd.DataFrame(rows, columns=["dt", "shop_id", "weight"])
-    return per_partition
-
-
-def _merge(k: int):
-    def per_day(pdf: pd.DataFrame) -> pd.DataFrame:
-        merged = pdf.groupby("shop_id", dropna=False)["weight"].sum().to_dict()
-        reduced = _misra_gries(merged, k)
-        return pd.DataFrame({"dt": pdf["dt"].iloc[0], "shop_id": list(reduced), "weight": list(reduced.values())})
-    return per_day
-
-
 def heavy_hitter_shops(orders: DataFrame, min_share: float = 0.05, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Shops taking at least ``min_share`` of a day's orders, from merged Misra-Gries summaries.
+    """Shops taking at least ``min_share`` of a day's orders, from Spark's frequent-item sketch.
 
-    Each partition summarises its orders per day in at most ``counters``
-    counters; summaries are merged per day, so a day's merge sees at most
-    partitions x counters rows whatever the day's volume. A counter undercounts
-    by at most n / (counters + 1), so shops are kept from ``min_share`` minus
-    that bound, and the reported share, centred in the bound, is within half
-    of it.
+    Each task keeps one sketch of bounded size a day, and only sketches are shuffled. An
+    estimate never falls short of the true count and exceeds it by less than
+    ``1 / counters`` of the day's orders, so no shop at ``min_share`` is missed.
     """
-    dated = with_pay_date(orders).select("dt", "shop_id")
-    schema = "dt date, shop_id bigint, weight long"
-    partial = dated.mapInPandas(_summaries(counters), schema)
-    merged = partial.groupBy("dt").applyInPandas(_merge(counters), schema)
-    totals = dated.groupBy("dt").agg(F.count("*").alias("_day_orders"))
-    share = merged.join(totals, "dt").withColumn("share_est", (F.col("weight") / F.col("_day_orders")).cast("double"))
-    slack = 1.0 / (counters + 1)
-    keep = share.where(F.col("share_est") >= F.lit(min_share - slack))
-    return keep.select("dt", "shop_id", (F.col("share_est") + F.lit(slack / 2)).alias("share_est")).orderBy("dt", "shop_id")
+    tracked, most = 4 * counters, min(int(2 / min_share), 4 * counters)
+    days = with_pay_date(orders).groupBy("dt").agg(
+        F.count("*").alias("_day_orders"), F.expr(f"approx_top_k(shop_id, {most}, {tracked})").alias("_top"))
+    shops = days.select("dt", "_day_orders", F.inline("_top"))
+    share = (F.col("count") / F.col("_day_orders")).cast("double")
+    return shops.select("dt", F.col("item").alias("shop_id"), share.alias("share_est")).where(
+        F.col("share_est") >= min_share).orderBy("dt", "shop_id")

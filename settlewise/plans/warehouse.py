@@ -124,7 +124,9 @@ def conform_shop_metric(shop_metric: DataFrame) -> DataFrame:
 
 
 def with_pay_date(orders: DataFrame, name: str = "dt") -> DataFrame:
-    return orders.withColumn(name, pay_date("pay_time"))
+    """Orders with their pay date; a stored one is taken, so date filters prune its partitions."""
+    stored = "pay_date" in orders.columns
+    return orders.withColumn(name, F.col("pay_date") if stored else pay_date("pay_time"))
 
 
 def tag_promo_calendar(orders: DataFrame, origin=None) -> DataFrame:
@@ -193,9 +195,10 @@ def rollup_traffic(traffic_log: DataFrame) -> DataFrame:
     """Daily traffic grain: counters summed per date, shop, channel and account type.
 
     A re-delivered ``log_id`` counts once; null counters count 0; the creator
-    level is the largest one seen.
+    level is the largest one seen. Re-delivered rows are identical, so naming the hour
+    as well changes no row, and lets date filters reach the scan.
     """
-    once = traffic_log.dropDuplicates(["log_id"])
+    once = traffic_log.dropDuplicates(["log_id", "stat_hour"])
     keyed = once.select(
         F.to_date("stat_hour").alias("stat_date"), "shop_id",
         text_key("channel").alias("channel"), text_key("account_type").alias("account_type"),

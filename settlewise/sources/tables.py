@@ -61,6 +61,11 @@ def _committed_version(spark: SparkSession, path: str) -> str | None:
     return f"{path}/{max(markers)[len(_MARKER):]}"
 
 
+def is_written(spark: SparkSession, location: str, name: str) -> bool:
+    """Whether :func:`write_table` has committed a version of the table."""
+    return _committed_version(spark, table_path(location, name)) is not None
+
+
 def _commit(spark: SparkSession, path: str, version: str) -> None:
     """Publish a finished version by creating its marker, a single atomic file create."""
     fs, marker = _hadoop_fs(spark, f"{path}/{_MARKER}{version}")

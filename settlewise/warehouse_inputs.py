@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from settlewise.plans import warehouse as wh
 from settlewise.sources.tables import read_table
@@ -13,8 +15,8 @@ from settlewise.sources.tables import read_table
 class Inputs:
     """Raw tables read with declared schemas, and the conformed tables built from them.
 
-    Every property is a lazy DataFrame; nothing is cached or collected, so each
-    job's plan covers its whole lineage and Spark prunes what it does not use.
+    Every table is a lazy DataFrame, so each job's plan covers its whole lineage and
+    Spark prunes what it does not use. Only the latest days are looked up at once.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -24,6 +26,24 @@ class Inputs:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.location, name)
 
+    @cached_property
+    def last_posted_day(self) -> date | None:
+        """The latest day with a posted statement; None if there is none.
+
+        Reports that end their window there filter by plain dates, which Spark applies at
+        the scan. Finding the day reads one column.
+        """
+        return self.posted_rows.agg(F.max("stat_date")).first()[0]
+
+    @cached_property
+    def last_traffic_day(self) -> date | None:
+        """The latest day with traffic; None if there is none."""
+        return self.raw("traffic_log").agg(F.to_date(F.max("stat_hour"))).first()[0]
+
+    @property
+    def posted_rows(self) -> DataFrame:
+        return self.raw("shop_metric")
+
     @cached_property
     def shop(self) -> DataFrame:
         return wh.conform_shop(self.raw("shop"))
@@ -65,6 +85,14 @@ class WarehouseInputs(Inputs):
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.warehouse, name)
 
+    @property
+    def posted_rows(self) -> DataFrame:
+        return self.posted
+
+    @cached_property
+    def last_traffic_day(self) -> date | None:
+        return self.traffic.agg(F.max("stat_date")).first()[0]
+
     @cached_property
     def shop(self) -> DataFrame:
         return self.table("shop")
@@ -75,7 +103,7 @@ class WarehouseInputs(Inputs):
 
     @cached_property
     def orders(self) -> DataFrame:
-        return self.table("order").drop("pay_date")
+        return self.table("order")
 
     @cached_property
     def posted(self) -> DataFrame:

@@ -61,3 +61,12 @@ def test_warehouse_reads_prune_partitions_and_match_raw(spark, workdir):
                              [tuple(r) for r in jobs.shop_daily_quality(spark, source).collect()])
     assert ok, message
     assert "Window [row_number()" not in plan_of(daily)
+
+
+@pytest.mark.parametrize("name, table, column", [("settlement_quality", "shop_metric", "stat_date"),
+                                                 ("channel_funnel", "traffic_log", "stat_hour")])
+def test_thirty_day_reports_filter_dates_at_the_scan(spark, name, table, column):
+    plan = plan_of(getattr(jobs, name)(spark, scale("sf0.001")))
+    scan = [line for line in plan.split("\n") if "FileScan parquet" in line and f"{table}.parquet" in line][0]
+    pushed = scan.split("PushedFilters: ")[1]
+    assert f"GreaterThanOrEqual({column}," in pushed, pushed
