@@ -165,3 +165,17 @@ def test_incremental_refresh_with_a_batch_that_changes_nothing(spark, workdir):
     _raw_folder(spark, raw2, stale, shops)
     out = pipelines.incremental_metric_refresh(spark, raw2, os.path.join(workdir, "target2")).collect()
     assert [(r.stat_date.isoformat(), r.pay_gmv) for r in out] == [("2025-01-01", D("100.00"))]
+
+
+def test_order_table_takes_later_exports_and_keeps_the_rest(spark, workdir):
+    """The second export holds only newer rows; orders absent from it stay in the table."""
+    export = spark.read.parquet(f"{scale('sf0.001')}/voucher_order.parquet")
+    half = export.selectExpr("percentile_approx(created_at, 0.5)").first()[0]
+    path = f"{workdir}/voucher_order.parquet"
+    export.where(export.created_at <= half).write.parquet(path)
+    first = jobs.conform_orders(spark, workdir).count()
+    export.where(export.created_at > half).write.mode("overwrite").parquet(path)
+    found = jobs.conform_orders(spark, workdir)
+    want = jobs.conform_orders(spark, scale("sf0.001"))
+    assert 0 < first < found.count() == want.count()
+    assert found.exceptAll(want).count() == 0
