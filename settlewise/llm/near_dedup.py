@@ -5,10 +5,12 @@ which keeps its smallest hash. Empty bins borrow from an occupied one that a fix
 probe finds (optimal densification). ``ROWS`` neighbouring bins form a band, and texts
 that agree in a band are candidates.
 
-Candidates form stars, not all pairs of a bucket. The centres are the members that share
-most buckets overall: among edited copies of one text, these differ least from the others.
-So a bucket of n texts gives a few times n pairs. Texts with equal shingle sets count as
-one text from the start.
+Candidates are compared in rounds. In each, a few members of every bucket are centres and
+meet all other members. The first centres are those that share most buckets overall: among
+edited copies of one text, these differ least from the others, so most copies are in one
+group after a few times n pairs. Later rounds name more centres, but only compare members
+whose groups still differ. They end when no candidates are left that could join two groups.
+Texts with equal shingle sets count as one text from the start.
 """
 
 from __future__ import annotations
@@ -26,8 +28,9 @@ from settlewise.llm.word_arrays import Words, mixed, sliced, window_hashes, word
 
 BINS, ROWS = 128, 4
 BANDS = BINS // ROWS
-#: Centres of one bucket; its members are dealt to so many lots, and each lot names one.
-CENTRES = 4
+#: Centres of one bucket in the first round, and how many times more each later round has.
+#: A bucket's members are dealt to so many lots, and each lot names one.
+CENTRES, MORE_CENTRES = 4, 8
 _PROBES = 32
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _PROBE = (mixed(np.arange(BINS * _PROBES, dtype=np.uint64) + np.uint64(1)) % np.uint64(BINS)).astype(np.int64).reshape(_PROBES, BINS)
@@ -89,24 +92,40 @@ def describe(docs: DataFrame, size: int) -> DataFrame:
     return add_text_columns(docs, compute, "n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>", keep=["doc_id"])
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs ``doc_id``, ``centre`` of the rows of ``texts`` that share a bucket with a centre of it."""
-    members = texts.select("doc_id", F.explode("bands").alias("bucket"))
+def bucket_members(texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` by each bucket that they share; ``weight`` counts whom they meet in all of them."""
+    members = texts.select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
     sizes = members.groupBy("bucket").count().where("count > 1")
     shared = stored(members.join(sizes, "bucket"), "near-buckets")
     weight = shared.groupBy("doc_id").agg(F.sum("count").alias("weight"))
-    best = F.max(F.struct("weight", (-F.col("doc_id")).alias("id")))
-    lots = shared.join(weight, "doc_id").groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(CENTRES))).agg(best.alias("best"))
-    centres = lots.select("bucket", (-F.col("best.id")).alias("centre"))
-    pairs = shared.join(centres, "bucket").where("doc_id <> centre")
+    return shared.join(weight, "doc_id").select("bucket", "doc_id", "n_shingles", "weight", F.col("doc_id").alias("component"))
+
+
+def bucket_centres(members: DataFrame, lots: int) -> DataFrame:
+    """Up to ``lots`` members of each bucket, those of most weight in their lots."""
+    best = F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "n_shingles", "component")).alias("best")
+    named = members.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(lots))).agg(best)
+    return named.select("bucket", (-F.col("best.id")).alias("centre"), F.col("best.n_shingles").alias("centre_shingles"),
+                        F.col("best.component").alias("centre_component"))
+
+
+def candidate_pairs(members: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``doc_id``, ``centre`` from one bucket and two components, without those whose sizes rule out a link."""
+    sizes = F.array("n_shingles", "centre_shingles")
+    pairs = members.join(centres, "bucket").where("component <> centre_component").where(100 * F.array_min(sizes) >= percent * F.array_max(sizes))
     return pairs.select(F.greatest("doc_id", "centre").alias("doc_id"), F.least("doc_id", "centre").alias("centre")).distinct()
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def still_apart(members: DataFrame, centres: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with their components in ``groups``, without past centres and without buckets of one component."""
+    left = members.join(centres.select("bucket", F.col("centre").alias("doc_id")), ["bucket", "doc_id"], "left_anti").drop("component")
+    found = left.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    apart = found.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return found.join(apart.select("bucket"), "bucket", "left_semi").select(*members.columns)
+
+
+def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose shingle sets have at least ``percent`` % of their union in common."""
-    pairs = stored(pairs, "near-pairs")
-    ends = pairs.select(F.explode(F.array("doc_id", "centre")).alias("doc_id")).distinct()
-    texts = stored(docs.join(ends.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
     centres = texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("other"))
     both = pairs.join(texts, "doc_id").join(centres, "centre").select("doc_id", "centre", "text", "other")
 
@@ -123,6 +142,29 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     return both.mapInArrow(check, "doc_id bigint, centre bigint")
 
 
+def joined_groups(sets: DataFrame, docs: DataFrame, copies: DataFrame, size: int, percent: int) -> DataFrame:
+    """Components (``node``, ``component``) of the links in ``copies`` and all links among candidates.
+
+    ``sets`` has the described texts to compare, one for each ``doc_id``, and ``docs`` their texts.
+    """
+    members = stored(bucket_members(sets), "near-buckets")
+    ends = members.select("doc_id").distinct()
+    texts = stored(docs.join(ends.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
+    groups, tested, lots = copies, None, CENTRES
+    while True:
+        centres = stored(bucket_centres(members, lots), "near-centres")
+        pairs = candidate_pairs(members, centres, percent)
+        if tested is not None:
+            pairs = pairs.join(tested, ["doc_id", "centre"], "left_anti")
+        pairs = stored(pairs, "near-pairs")
+        groups = connected_components(groups.union(confirmed(pairs, texts, size, percent)))
+        members = stored(still_apart(members, centres, groups), "near-buckets")
+        if members.isEmpty():
+            return groups
+        tested = pairs if tested is None else tested.union(pairs)
+        lots *= MORE_CENTRES
+
+
 def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFrame:
     """The group of near copies that each document belongs to.
 
@@ -140,9 +182,8 @@ def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFra
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     equal = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
     texts = filled.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    links = confirmed(candidate_pairs(texts), rows.where("doc_id is not null"), shingle, percent)
     copies = filled.join(equal, ["set_a", "set_b"]).where("doc_id <> first").select("doc_id", "first")
-    groups = connected_components(links.union(copies))
+    groups = joined_groups(texts, rows.where("doc_id is not null"), copies, shingle, percent)
     found = sets.join(groups, sets.doc_id == groups.node, "left")
     component = F.coalesce("component", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))

@@ -97,6 +97,23 @@ def test_near_copies(docs):
     assert near_dedup.near_copies(df.limit(0)).count() == 0
 
 
+def test_near_copies_without_an_original(spark):
+    """Copies with one other word each: only those with changes close together are linked."""
+    words = prose(6, 100).split()
+    places = [at for at in range(5, 95) if at % 30 < 24 and at % 2]
+    random.Random(6).shuffle(places)
+    rows = [(i, " ".join([*words[:at], f"new{i}", *words[at + 1 :]])) for i, at in enumerate(places)]
+    sets = [{tuple(text.split()[j : j + 5]) for j in range(96)} for _, text in rows]
+    group = list(range(len(rows)))
+    for _ in rows:
+        for a, b in combinations(range(len(rows)), 2):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                group[a] = group[b] = min(group[a], group[b])
+    found = near_dedup.near_copies(spark.createDataFrame(rows, "doc_id bigint, text string"), percent=85).collect()
+    assert 1 < len(set(group)) < len(rows)
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (7, 7), (None, 3)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}
