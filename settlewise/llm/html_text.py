@@ -21,10 +21,12 @@ from settlewise.llm.frames import add_text_columns
 # Elements that are never part of the main text.
 _LEFT_OUT = frozenset("""aside button dialog footer form head header iframe menu nav noscript object
     script select style svg template textarea title""".split())
-# Words in class, id or role that say the same of any element.
+# Words that say the same of any element if a class, id or role consists of them, alone or with _PLAIN words.
 _LEFT_OUT_NAMES = frozenset("""ad ads advert advertisement banner breadcrumb breadcrumbs comment comments
     complementary consent contentinfo cookie cookies disqus footer header menu nav navbar navigation newsletter
     notice popup promo related replies share sharing sidebar social sponsored subscribe""".split())
+_PLAIN = frozenset("""area block body bottom box container content div global inner left link links list main outer page
+    primary right secondary section site top widget wrap wrapper""".split())
 # Elements that begin and end a block of text.
 _BLOCKS = frozenset("""address article blockquote body caption dd details div dl dt fieldset figcaption figure
     h1 h2 h3 h4 h5 h6 hr html li main ol p pre section summary table tbody td tfoot th thead tr ul""".split())
@@ -36,22 +38,46 @@ _SPACE = re.compile(r"\s+")
 _GAUSSIAN = np.exp(-0.5 * np.arange(-2, 3) ** 2)
 
 
+def _named_out(attrs: list[tuple[str, str | None]]) -> bool:
+    """Whether a whole class, id or role names something beside the main text; ``has-sidebar`` does not."""
+    for key, value in attrs:
+        if key in ("class", "id", "role") and value:
+            for name in value.lower().split():
+                words = set(_NAME.findall(name))
+                if words & _LEFT_OUT_NAMES and words <= _LEFT_OUT_NAMES | _PLAIN:
+                    return True
+    return False
+
+
 class _Lines(HTMLParser):
-    """Collects text, number of tags and enclosing elements of each line outside the left-out elements."""
+    """Collects text, number of tags, enclosing elements and linked characters of each line outside the left-out elements.
+
+    Elements whose number is in ``kept`` are not left out for their names.
+    """
 
-    def __init__(self):
+    def __init__(self, kept: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.lines: list[tuple[str, int, tuple[int, ...], int]] = []
         self._text: list[str] = []
-        self._tags = self._made = self._outside = 0
+        self._tags = self._made = self._outside = self._never = self._linked = self._running = 0
+        self._link = self._article = False
         self._open: list[tuple[str, int, bool]] = []
+        self._kept = kept
+        self._named: dict[int, int] = {}
+        self._holding: set[int] = set()
         self.whole: set[int] = set()
 
+    def misnamed(self) -> frozenset[int]:
+        """Elements left out by name that hold the article or main element, or most running text of a page without one."""
+        if self._article:
+            return frozenset(self._holding)
+        return frozenset(number for number, size in self._named.items() if 2 * size > self._running)
+
     def _end_line(self) -> None:
         text = _SPACE.sub(" ", "".join(self._text)).strip()
         if text:
-            self.lines.append((text, self._tags, tuple(number for _, number, _ in self._open)))
-        self._text, self._tags = [], 0
+            self.lines.append((text, self._tags, tuple(number for _, number, _ in self._open), self._linked))
+        self._text, self._tags, self._linked = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag == "br":
@@ -61,46 +87,82 @@ class _Lines(HTMLParser):
         self._tags += 1
         if tag in _VOID:
             return
-        names = {x for key, value in attrs if key in ("class", "id", "role") and value for x in _NAME.findall(value.lower())}
-        out = tag in _LEFT_OUT or (bool(names & _LEFT_OUT_NAMES) and tag not in ("html", "body", "article", "main"))
-        if tag in _HOLDERS or out:
+        self._link |= tag == "a"
+        named = _named_out(attrs)
+        if tag in _HOLDERS or named:
             self._made += 1
-            self._open.append((tag, self._made, out))
-            self._outside += out
+            out = tag in _LEFT_OUT
             if tag in ("article", "main"):
                 self.whole.add(self._made)
+                if not named and not self._never:
+                    self._article = True
+                    self._holding.update(number for _, number, _ in self._open if number in self._named)
+            elif named and not out and tag not in ("html", "body") and self._made not in self._kept:
+                self._named[self._made] = 0
+                out = True
+            self._open.append((tag, self._made, out))
+            self._outside += out
+            self._never += tag in _LEFT_OUT
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS or tag in _HOLDERS:
             self._end_line()
         self._tags += 1
+        if tag == "a" or tag in _BLOCKS:
+            self._link = False
         if any(name == tag for name, _, _ in self._open):
             while True:
                 name, _, out = self._open.pop()
                 self._outside -= out
+                self._never -= name in _LEFT_OUT
                 if name == tag:
                     break
 
     def handle_data(self, data: str) -> None:
+        if self._never:
+            return
+        size = len(data.strip())
+        if not self._link:
+            self._running += size
         if not self._outside:
             self._text.append(data)
+            self._linked += size * self._link
+        elif not self._link:
+            for _, number, out in self._open:
+                if out:
+                    self._named[number] += size
 
     def close(self) -> None:
         super().close()
         self._end_line()
 
 
+def _parsed(html: str, kept: frozenset[int] = frozenset()) -> _Lines:
+    parser = _Lines(kept)
+    parser.feed(html)
+    parser.close()
+    return parser
+
+
+def _shared(a: tuple[int, ...], b: tuple[int, ...]) -> int:
+    """How many elements, from the outermost, are around both."""
+    same = 0
+    while same < min(len(a), len(b)) and a[same] == b[same]:
+        same += 1
+    return same
+
+
 def main_text(html: str | None) -> str:
     """The blocks of a page's main text, one to a line; empty if there is none."""
-    parser = _Lines()
-    parser.feed(html or "")
-    parser.close()
+    parser = _parsed(html or "")
+    if misnamed := parser.misnamed():
+        parser = _parsed(html or "", misnamed)
     lines = parser.lines
     if not lines:
         return ""
-    ratios = np.array([len(text) / max(tags, 1) for text, tags, _ in lines])
+    ratios = np.array([len(text) / max(tags, 1) for text, tags, _, _ in lines])
     smooth = np.convolve(ratios, _GAUSSIAN, mode="full")[2:-2] / np.convolve(np.ones(len(lines)), _GAUSSIAN, mode="full")[2:-2]
-    dense = [around for (_, _, around), value in zip(lines, smooth, strict=True) if value >= smooth.std()]
+    dense = [around for (_, _, around, _), value in zip(lines, smooth, strict=True) if value >= smooth.std()]
     region = dense[0]
     for around in dense:
         same = 0
@@ -111,7 +173,7 @@ def main_text(html: str | None) -> str:
         if number in parser.whole:
             region = region[:depth]
             break
-    return "\n".join(text for text, _, around in lines if around[: len(region)] == region)
+    return "\n".join(text for text, _, around, _ in lines if around[: len(region)] == region)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -187,6 +187,14 @@ def test_main_text_of_a_page():
     assert html_text.main_text(None) == html_text.main_text("<nav>Menu</nav>") == ""
 
 
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "with-header", "social-science", "sidebar"])
+def test_main_text_inside_an_element_named_like_a_part(name):
+    text = "The text of the page. " * 9
+    for inner in (f"<article><p>{text}</article>", f"<p>{text}"):
+        page = f'<body><div class="site-footer">Imprint</div><div class="{name}">{inner}</div><div id="comments"><article class="comment">So true</article></div>'
+        assert html_text.main_text(page) == text.strip()
+
+
 def test_quality_on_held_out_labels(spark):
     """Good texts are prose; poor ones shout or repeat themselves."""
     rng = random.Random(4)
