@@ -3,8 +3,9 @@
 The standard library's parser streams a page as events, which give one line for each
 block of text. A line's text-to-tag ratio is its characters over its tags. Smoothed with
 a Gaussian over neighbouring lines and cut at one standard deviation, the ratios mark
-the lines of running text. The innermost element around all of them is the content
-region, and every line in it is kept, however short.
+the lines of running text. The article or main element around them is the content region,
+and every line in it is kept, however short. On a page without one, the innermost element
+around these lines is kept with all that surrounds it, except for elements of nothing but links.
 """
 
 from __future__ import annotations
@@ -162,18 +163,19 @@ def main_text(html: str | None) -> str:
         return ""
     ratios = np.array([len(text) / max(tags, 1) for text, tags, _, _ in lines])
     smooth = np.convolve(ratios, _GAUSSIAN, mode="full")[2:-2] / np.convolve(np.ones(len(lines)), _GAUSSIAN, mode="full")[2:-2]
-    dense = [around for (_, _, around, _), value in zip(lines, smooth, strict=True) if value >= smooth.std()]
+    above = [line for line, value in zip(lines, smooth, strict=True) if value >= smooth.std()]
+    # Smoothing also lifts a menu that lies next to a long paragraph.
+    dense = [around for text, _, around, linked in above if 2 * linked <= len(text)] or [around for _, _, around, _ in above]
     region = dense[0]
     for around in dense:
-        same = 0
-        while same < min(len(region), len(around)) and region[same] == around[same]:
-            same += 1
-        region = region[:same]
+        region = region[: _shared(region, around)]
     for depth, number in enumerate(region, 1):
         if number in parser.whole:
-            region = region[:depth]
-            break
-    return "\n".join(text for text, _, around, _ in lines if around[: len(region)] == region)
+            return "\n".join(text for text, _, around, _ in lines if around[:depth] == region[:depth])
+    # Each line belongs to the region or to the outermost element beside it; one of links alone is a menu.
+    parts = [around[: _shared(region, around) + 1] if around[: len(region)] != region else region for _, _, around, _ in lines]
+    kept = {part for part, (text, _, _, linked) in zip(parts, lines, strict=True) if part == region or 2 * linked <= len(text)}
+    return "\n".join(text for part, (text, _, _, _) in zip(parts, lines, strict=True) if part in kept)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:

@@ -195,6 +195,14 @@ def test_main_text_inside_an_element_named_like_a_part(name):
         assert html_text.main_text(page) == text.strip()
 
 
+def test_main_text_of_several_sections():
+    """Long paragraphs do not push out a section of short lines; a menu without a name stays out."""
+    long, short = ["word " * 199 + "last"] * 3, [f"List item number {i}..." for i in range(10)]
+    page = ('<body><div><a href="/">Home</a> <a href="/b">About</a></div><div><section>' + "".join(f"<p>{x}</p>" for x in long)
+            + "</section><section><ul>" + "".join(f"<li>{x}</li>" for x in short) + "</ul></section></div>")
+    assert html_text.main_text(page).split("\n") == long + short
+
+
 def test_quality_on_held_out_labels(spark):
     """Good texts are prose; poor ones shout or repeat themselves."""
     rng = random.Random(4)
