@@ -190,7 +190,15 @@ def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFra
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFrame:
-    """``docs`` with the document of smallest ``doc_id`` of each group of near copies."""
+    """``docs`` with the document of smallest ``doc_id`` of each group of near copies.
+
+    Of rows that repeat a ``doc_id``, the first in the order of their columns stays.
+    """
     dropped = near_copies(docs, percent, shingle).where("not kept").select("doc_id")
-    names = other_columns(docs, [])
-    return docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(*(f"`{x}`" for x in names))
+    names = [f"`{x}`" for x in other_columns(docs, [])]
+    left = docs.join(dropped.hint("shuffle_hash"), "doc_id", "left_anti").select(*names)
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "near-repeated")
+    if repeated.isEmpty():
+        return left
+    first = left.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*names)).alias("row"))
+    return left.join(repeated, "doc_id", "left_anti").unionByName(first.select("row.*"))

@@ -114,6 +114,12 @@ def test_near_copies_without_an_original(spark):
     assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
 
 
+def test_one_row_stays_of_a_repeated_document(spark):
+    rows = [(1, prose(1, 40), "b"), (1, prose(1, 40), "a"), (2, prose(1, 40), "a"), (3, prose(3, 40), "a"), (None, prose(1, 40), "a"), (None, prose(1, 40), "a")]
+    found = near_dedup.drop_near_copies(spark.createDataFrame(rows, DOCS)).select("doc_id", "n_words").collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, [(1, "a"), (3, "a"), (None, "a"), (None, "a")]))
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (7, 7), (None, 3)], "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}
