@@ -20,10 +20,10 @@ _BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @contextmanager
-def _small_batches(spark: SparkSession) -> Iterator[None]:
+def _small_batches(spark: SparkSession, rows: int) -> Iterator[None]:
     before = spark.conf.get(_BATCH_SETTING)
-    if not 0 < int(before) <= BATCH_ROWS:
-        spark.conf.set(_BATCH_SETTING, str(BATCH_ROWS))
+    if not 0 < int(before) <= rows:
+        spark.conf.set(_BATCH_SETTING, str(rows))
     try:
         yield
     finally:
@@ -57,15 +57,15 @@ def add_text_columns(df: DataFrame, compute: Callable[[pa.Array], Sequence[pa.Ar
     return source.mapInArrow(run, schema)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """``df`` written as a table in the cluster's shared folder and read back.
 
     Later steps that read it several times then repeat none of its work, also when an
-    executor is lost. Python steps get ``BATCH_ROWS`` rows at a time, which bounds the
+    executor is lost. Python steps get ``batch_rows`` rows at a time, which bounds the
     memory that pairs of texts take.
     """
     spark = df.sparkSession
     folder = run_dir(spark, name)
-    with _small_batches(spark):
+    with _small_batches(spark, batch_rows):
         df.write.parquet(folder)
     return spark.read.schema(df.schema).parquet(folder)

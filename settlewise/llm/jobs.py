@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlewise.llm import (
+    collocations,
     decontamination,
     html_text,
     near_dedup,
@@ -21,6 +22,7 @@ from settlewise.llm import (
     substring_dedup,
     token_files,
     token_rollup,
+    vector_search,
 )
 from settlewise.llm.personal_data import find_personal_data
 from settlewise.session import run_dir
@@ -97,3 +99,21 @@ def personal_data(spark: SparkSession, location: str) -> DataFrame:
     """Personal data in each document: counts and digest of the base spans, and all spans."""
     found = find_personal_data(_table(spark, location, "documents").select("doc_id", "text"))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The five vectors of highest inner product with every fiftieth one, components in steps of 1/256.
+
+    Vectors with a component that is null or not finite take no part.
+    """
+    vectors = _table(spark, location, "embeddings").where(
+        "not exists(embedding, x -> x is null or isnan(x) or abs(cast(x as double)) = double('infinity'))")
+    rows = vectors.select(F.col("vec_id").alias("id"), F.expr("transform(embedding, (x, i) -> i)").alias("terms"),
+                          F.expr("transform(embedding, x -> floor(256 * cast(x as double)))").alias("weights"))
+    found = vector_search.top_items(rows.where("id % 50 = 0"), rows, k=5)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def phrase_collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, location, "documents").select("lang", "text"))

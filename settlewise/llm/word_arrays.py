@@ -29,6 +29,11 @@ def _table(word: np.ndarray) -> np.ndarray:
     return table
 
 
+def byte_table(values: bytes) -> np.ndarray:
+    """Which of the 256 byte values occur in ``values``."""
+    return _table(np.frombuffer(values, np.uint8))
+
+
 #: Words are runs of anything but space, tab, newline, vertical tab, form feed and return.
 SPACED = _table(np.setdiff1d(np.arange(256), [0x20, *range(0x09, 0x0E)]))
 #: Words are runs of ASCII letters, digits and characters beyond ASCII.
