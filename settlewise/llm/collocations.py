@@ -9,13 +9,13 @@ else, with the chunk's frequency.
 
 Only phrases of a least frequency matter, and their parts are at least as frequent. Words,
 then pairs, that are too rare therefore rule out the phrases around them. Filters of fixed size
-carry this from pass to pass; what they let through by mistake only costs time, for the last pass
+carry this from pass to pass. What they let through by mistake only costs time, as the last pass
 counts the phrases themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +27,8 @@ from settlewise.llm.word_arrays import Words, byte_table, mixed, runs_of, sliced
 
 #: Mean number of words between two cuts.
 PERIOD = 64
-#: Bits of a filter, as a power of two: 4 MB.
-FILTER_BITS = 25
+#: Places in a filter, as a power of two (4 MB), and bits of a hash that phrases are counted by.
+FILTER_BITS, HASH_BITS = 25, 40
 
 #: Bytes that end a piece, which no phrase crosses, and those of words.
 BREAKS = byte_table(b".,;:!?\n\x0b\x0c\r")
@@ -119,65 +119,63 @@ class _Phrases:
         runs = runs_of(self.words.hash, size)
         return mixed(runs ^ self.salt[: len(runs)])
 
-    def whole(self, size: int) -> np.ndarray:
-        """Whether the ``size`` words from each one on are in one piece."""
+    def places(self, size: int, known: dict[int, np.ndarray]) -> np.ndarray:
+        """First words of the phrases of ``size`` words that count here and that the filters allow.
+
+        A filter for this size decides alone. Otherwise all parts of the largest size that has one must pass it.
+        """
         count = max(len(self.piece) - size + 1, 0)
-        return self.piece[:count] == self.piece[len(self.piece) - count :]
+        kept = self.counts[:count] & (self.piece[:count] == self.piece[len(self.piece) - count :])
+        part = size if size in known else max(known, default=0)
+        if part:
+            passed = _passed(known[part], self.hashes(part))
+            for i in range(size - part + 1):
+                kept &= passed[i : i + count]
+        return np.flatnonzero(kept)
 
 
-def _known(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+def _passed(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     bits = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
     return (known[bits >> 3] >> (bits & 7)) & 1 == 1
 
 
-def _frequent(counted: DataFrame, least: int) -> np.ndarray:
-    """A filter of all ``hash`` values whose ``times`` add up to ``least``; its size doesn't depend on their number."""
-    frequent = counted.groupBy("hash").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
-    bit = frequent.select((F.shiftrightunsigned("hash", 64 - FILTER_BITS) + 1).alias("bit"))
-    parts = bit.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    known = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for row in parts.collect():
-        at = (row.part - 1) * len(row.bits)
-        known[at : at + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
-    return known
-
+def _frequent(chunks: DataFrame, sizes: Sequence[int], least: int, known: dict[int, np.ndarray]) -> np.ndarray:
+    """A filter that holds all phrases of these sizes that occur ``least`` times; its own size is fixed.
 
-def _rare_left_out(chunks: DataFrame, size: int, least: int, parts: np.ndarray | None) -> np.ndarray:
-    """The filter of frequent runs of ``size`` words, looked for where ``parts`` has all their words."""
+    Phrases are counted by the first ``HASH_BITS`` bits of their hashes. Those that share them only pass too often.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "chunk"):
             phrases = _Phrases(batch)
-            kept = phrases.whole(size)
-            kept &= phrases.counts[: len(kept)]
-            if parts is not None:
-                known = _known(parts, phrases.hashes(1))
-                for i in range(size):
-                    kept &= known[i : i + len(kept)]
-            at = np.flatnonzero(kept)
-            hashes, _, times = _sums(phrases.hashes(size)[at], phrases.times[at])
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), pa.array(times)], names=["hash", "times"])
+            for size in sizes:
+                at = phrases.places(size, known)
+                hashes, _, times = _sums(phrases.hashes(size)[at] >> np.uint64(64 - HASH_BITS), phrases.times[at])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), pa.array(times)], names=["hash", "times"])
 
-    return _frequent(chunks.select("chunk", "own", "times", "salt").mapInArrow(run, "hash bigint, times bigint"), least)
+    counted = chunks.select("chunk", "own", "times", "salt").mapInArrow(run, "hash bigint, times bigint")
+    frequent = counted.groupBy("hash").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
+    bit = frequent.select((F.shiftright("hash", HASH_BITS - FILTER_BITS) + 1).alias("bit"))
+    parts = bit.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
+    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for row in parts.collect():
+        at = (row.part - 1) * len(row.bits)
+        bits[at : at + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    return bits
 
 
 def frequent_phrases(chunks: DataFrame, most_words: int, least: int) -> DataFrame:
     """Phrases of up to ``most_words`` words that occur ``least`` times: ``lang``, ``phrase``, ``size`` and ``times``."""
     chunks = chunks.withColumn("salt", F.xxhash64("lang"))
-    words = _rare_left_out(chunks, 1, least, None)
-    pairs = _rare_left_out(chunks, 2, least, words)
+    known: dict[int, np.ndarray] = {}
+    for sizes in ([1], [2], range(3, most_words + 1)):
+        known |= dict.fromkeys(sizes, _frequent(chunks, sizes, least, known)) if sizes else {}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, "chunk"):
             phrases = _Phrases(batch)
-            known = {1: _known(words, phrases.hashes(1)), 2: _known(pairs, phrases.hashes(2))}
             for size in range(1, most_words + 1):
-                kept = phrases.whole(size)
-                kept &= phrases.counts[: len(kept)]
-                part = min(size, 2)
-                for i in range(size - part + 1):
-                    kept &= known[part][i : i + len(kept)]
-                at = np.flatnonzero(kept)
+                at = phrases.places(size, known)
                 _, one, times = _sums(phrases.hashes(size)[at], phrases.times[at])
                 at = at[one]
                 texts = _gathered(phrases.words.data, phrases.words.start[at], phrases.words.stop[at + size - 1])
