@@ -12,15 +12,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlewise.functions.calendar import utc_date
 from settlewise.functions.numeric import rate6
 from settlewise.operators import analytics, lineage, median, ranking, windows
-from settlewise.plans import approximate, audits, insights, models, pipelines, reports
+from settlewise.plans import approximate, audits, histories, insights, models, pipelines, reports
 from settlewise.plans import warehouse as wh
 from settlewise.session import job_dir, run_dir
 from settlewise.sources import conform
 from settlewise.sources import tables as io
 from settlewise.streaming import jobs as streaming
-from settlewise.warehouse_inputs import Inputs
+from settlewise.warehouse_inputs import CatalogInputs, Inputs
 
 
 # Conformed tables and derived facts.
@@ -239,6 +240,36 @@ def daily_kpi_summary(spark: SparkSession, location: str) -> DataFrame:
     return insights.daily_kpi_summary(Inputs(spark, location).shop_metric)
 
 
+def daily_voucher_backlog(spark: SparkSession, location: str) -> DataFrame:
+    return insights.daily_voucher_backlog(Inputs(spark, location).orders)
+
+
+def customer_retention_by_channel(spark: SparkSession, location: str) -> DataFrame:
+    return insights.customer_retention_by_channel(Inputs(spark, location).orders)
+
+
+def t7_refund_rate(spark: SparkSession, location: str) -> DataFrame:
+    return insights.t7_refund_rate(Inputs(spark, location).orders)
+
+
+# Histories.
+
+def order_state_history(spark: SparkSession, location: str) -> DataFrame:
+    """Every version of each order with its period of validity, written by load date.
+
+    A read as of an earlier moment skips the loads after it.
+    """
+    history = histories.order_history(Inputs(spark, location).raw("voucher_order"))
+    folder = io.write_table(history.withColumn("load_date", utc_date("valid_from")), job_dir(spark, "order_history", location),
+                            "order_history", ("load_date",))
+    return spark.read.schema(history.schema).parquet(folder).select(*history.columns)
+
+
+def settlement_adjustment_ledger(spark: SparkSession, location: str) -> DataFrame:
+    """What each settlement posting pays or claws back, written as the table ``settlement_ledger``."""
+    return _kept_by_date(spark, location, "settlement_ledger", histories.settlement_ledger(Inputs(spark, location).posted_rows))
+
+
 # Approximate analytics.
 
 def approx_distinct_buyers(spark: SparkSession, location: str) -> DataFrame:
@@ -330,16 +361,27 @@ def quarantine_bad_orders(spark: SparkSession, location: str) -> DataFrame:
     """Clean orders to the order table, failing orders with their rules to a quarantine table."""
     inputs = Inputs(spark, location)
     clean, bad = audits.split_orders(inputs.orders, inputs.raw("shop"), inputs.raw("sku"))
-    target = run_dir(spark, "quarantine_bad_orders")
+    target = job_dir(spark, "order_quarantine", location)
     io.write_table(bad, target, "order_quarantine")
-    io.write_table(clean.withColumn("pay_date", F.to_date("pay_time")), target, "order", partition_by=("pay_date",))
+    io.write_table(clean.withColumn("pay_date", F.to_date("pay_time")), job_dir(spark, "order", location), "order", partition_by=("pay_date",))
     return io.read_table(spark, target, "order_quarantine")
 
 
 # Pipelines.
 
 def nightly_warehouse_refresh(spark: SparkSession, location: str) -> DataFrame:
-    return pipelines.nightly_warehouse_refresh(spark, location, run_dir(spark, "warehouse"))
+    return pipelines.nightly_warehouse_refresh(spark, location, job_dir(spark, "warehouse", location))
+
+
+def _stored_warehouse(spark: SparkSession, location: str) -> CatalogInputs:
+    """The warehouse of one source, stored anew under a namespace of its own."""
+    folder = job_dir(spark, "warehouse", location)
+    return pipelines.store_warehouse(spark, location, folder, f"warehouse_{folder.rsplit('/', 1)[1]}")
+
+
+def stored_warehouse_reports(spark: SparkSession, location: str) -> DataFrame:
+    """Store the warehouse under a lasting namespace and answer the twelve reports from it alone."""
+    return pipelines.stored_warehouse_reports(_stored_warehouse(spark, location))
 
 
 def incremental_metric_refresh(spark: SparkSession, location: str) -> DataFrame:
@@ -347,7 +389,11 @@ def incremental_metric_refresh(spark: SparkSession, location: str) -> DataFrame:
 
 
 def report_export_run(spark: SparkSession, location: str) -> DataFrame:
-    return pipelines.report_export_run(spark, location, run_dir(spark, "reports"))
+    """Export the twelve reports from the stored warehouse; a finished run becomes the current one."""
+    folder, version = job_dir(spark, "reports", location), io.new_version()
+    exported = pipelines.report_export_run(spark, location, f"{folder}/{version}", _stored_warehouse(spark, location))
+    io.commit(spark, folder, version)
+    return exported
 
 
 # Streaming.

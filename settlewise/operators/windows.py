@@ -53,6 +53,25 @@ def within(df: DataFrame, date_col: str, bounds: DataFrame) -> DataFrame:
     return joined.drop("_window_lo", "_window_hi")
 
 
+def daily_balance(changes: DataFrame, keys: Sequence[str], date_col: str, balances: Sequence[str], last: DataFrame) -> DataFrame:
+    """A row for every calendar day of each key, with running totals carried over quiet days.
+
+    ``changes`` has one row per key and day on which something changed. Columns in
+    ``balances`` become running totals; the other numbers belong to their own day and are 0
+    on days without a row. Each key's days run from its first change to ``last``, a frame
+    with that one date. Rows are only made for the days of the result, never for
+    what the totals count.
+    """
+    days = Window.partitionBy(*keys).orderBy(date_col)
+    own = [c for c in changes.columns if c not in (*keys, date_col, *balances)]
+    until = F.coalesce(F.date_sub(F.lead(date_col).over(days), 1), F.col("_last"))
+    summed = changes.crossJoin(F.broadcast(last.toDF("_last"))).where(F.col(date_col) <= F.col("_last")).withColumns(
+        {c: F.sum(c).over(days.rowsBetween(Window.unboundedPreceding, 0)) for c in balances} | {"_until": until})
+    spread = summed.withColumn("_day", F.explode(F.sequence(date_col, "_until")))
+    return spread.select(*keys, F.col("_day").alias(date_col), *balances,
+                         *(F.when(F.col("_day") == F.col(date_col), F.col(c)).otherwise(F.lit(0)).alias(c) for c in own))
+
+
 def moving_average(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str], rows: int = 7,
                    suffix: str | None = None) -> DataFrame:
     """Trailing mean of each column over this row and the ``rows - 1`` rows before it.

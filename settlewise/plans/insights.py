@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlewise.functions.calendar import week_start
@@ -19,7 +19,7 @@ from settlewise.operators.analytics import band, event_delay, first_threshold_cr
 from settlewise.operators.lineage import materialize
 from settlewise.operators.median import exact_median, exact_medians
 from settlewise.operators.ranking import share_and_rank, top_n_concentration
-from settlewise.operators.windows import moving_average, trailing_window, window_bounds, within
+from settlewise.operators.windows import daily_balance, moving_average, trailing_window, window_bounds, within
 from settlewise.plans.reports import segment_comparison
 from settlewise.plans.warehouse import METRIC_MONEY, tag_promo_calendar, with_pay_date
 
@@ -321,3 +321,65 @@ def daily_kpi_summary(shop_metric: DataFrame) -> DataFrame:
     out = shop_metric.groupBy("stat_date").agg(F.count("*").alias("shops"), *[money_sum(c).alias(c) for c in METRIC_MONEY])
     take = F.col("commission") + F.col("payment_fee") - F.col("rebate_amount")
     return out.select("stat_date", "shops", *METRIC_MONEY, rate4(take, "pay_gmv").alias("take_rate")).orderBy("stat_date")
+
+
+def daily_voucher_backlog(orders: DataFrame) -> DataFrame:
+    """Paid vouchers that each shop still has to serve at the end of every day.
+
+    A voucher closes on the day of its redemption or refund, whichever comes first. Orders
+    are summed by the days on which they open and close before these become events, so a
+    shop adds a few rows per day however many orders it has.
+    """
+    closed = F.least(F.to_date("writeoff_time"), F.to_date("refund_time"))
+    dated = with_pay_date(orders).withColumn("closed", closed)
+    spans = dated.groupBy("shop_id", "dt", "closed").agg(F.count("*").alias("n"), F.sum("user_pay").alias("amount"))
+    stays = F.col("closed").isNull() | (F.col("closed") > F.col("dt"))
+
+    def event(day: str, new, sign) -> Column:
+        return F.struct(F.col(day).alias("stat_date"), new.alias("new_orders"), (sign * F.col("n")).alias("open_orders"),
+                        (sign * F.col("amount")).alias("open_amount"))
+
+    opening = event("dt", F.col("n"), F.when(stays, 1).otherwise(0))
+    closing = event("closed", F.lit(0).cast("bigint"), F.lit(-1))
+    events = spans.select("shop_id", F.explode(F.when(stays & F.col("closed").isNotNull(), F.array(opening, closing)).otherwise(F.array(opening))).alias("e"))
+    changes = events.groupBy("shop_id", "e.stat_date").agg(*(F.sum(f"e.{c}").alias(c) for c in ("new_orders", "open_orders", "open_amount")))
+    days = daily_balance(changes, ["shop_id"], "stat_date", ["open_orders", "open_amount"], dated.agg(F.max("dt")))
+    return days.select("shop_id", "stat_date", F.col("new_orders").cast("bigint"), F.col("open_orders").cast("bigint"), _money("open_amount"))
+
+
+def customer_retention_by_channel(orders: DataFrame) -> DataFrame:
+    """How many new customers of each week and channel buy again, week by week.
+
+    A customer belongs to the week and channel of the first order. Every cohort has a row for
+    each week up to the last one with orders, also where nobody came back. One shuffle
+    by customer gathers no more than the weeks in which each one bought.
+    """
+    known = with_pay_date(orders).where(F.col("user_id").isNotNull())
+    week = week_start("dt")
+    customers = known.groupBy("user_id").agg(
+        F.min(F.struct("pay_time", "order_id", "channel", week.alias("week"))).alias("first"), F.collect_set(week).alias("weeks"))
+    weeks_since = F.floor(F.datediff("active", "cohort_week") / 7).cast("int")
+    active = customers.select(F.col("first.week").alias("cohort_week"), F.col("first.channel").alias("channel"), F.explode("weeks").alias("active")) \
+        .groupBy("cohort_week", "channel", weeks_since.alias("weeks_since")).agg(F.count("*").alias("active_customers"))
+    last = known.agg(week_start(F.max("dt")).alias("last_week"))
+    span = F.sequence(F.lit(0), F.floor(F.datediff("last_week", "cohort_week") / 7).cast("int"))
+    grid = active.where("weeks_since = 0").withColumnRenamed("active_customers", "customers").drop("weeks_since") \
+        .crossJoin(F.broadcast(last)).select("cohort_week", "channel", "customers", F.explode(span).alias("weeks_since"))
+    full = grid.join(active, ["cohort_week", "channel", "weeks_since"], "left").withColumn("active_customers", F.coalesce("active_customers", F.lit(0)))
+    return full.select("cohort_week", "channel", "weeks_since", "customers", "active_customers",
+                       ratio(count_decimal("active_customers"), count_decimal("customers"), 4).alias("retention"))
+
+
+def t7_refund_rate(orders: DataFrame, days: int = 7) -> DataFrame:
+    """Share of each channel's daily orders that are refunded unredeemed within ``days`` days of payment.
+
+    Pay dates whose ``days`` days are not over yet have no row.
+    """
+    dated = with_pay_date(orders)
+    early = F.col("refund_time").isNotNull() & F.col("writeoff_time").isNull() & (F.datediff(F.to_date("refund_time"), "dt") <= days)
+    daily = dated.groupBy("dt", "channel").agg(
+        F.count("*").alias("orders"), money_sum("user_pay").alias("pay_gmv"), count_true(early).alias("t7_refund_orders"),
+        money_sum(F.when(early, F.col("refund_amount"))).alias("t7_refund_amount"))
+    over = daily.agg(F.date_sub(F.max("dt"), days).alias("_last"))
+    return daily.join(F.broadcast(over), F.col("dt") <= F.col("_last")).drop("_last").withColumn(
+        "t7_refund_rate", ratio(count_decimal("t7_refund_orders"), count_decimal("orders"), 4)).orderBy("dt", "channel")

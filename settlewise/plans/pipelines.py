@@ -15,10 +15,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from settlewise.functions.calendar import pay_date, utc_date
+from settlewise.functions.numeric import money_sum
 from settlewise.plans import reports
 from settlewise.plans import warehouse as wh
+from settlewise.sources import catalog
 from settlewise.sources import tables as io
-from settlewise.warehouse_inputs import Inputs
+from settlewise.warehouse_inputs import CatalogInputs, Inputs
 
 # Warehouse tables of the nightly rebuild, with their partition columns.
 WAREHOUSE_TABLES = (
@@ -38,12 +40,8 @@ def _counts_of(spark: SparkSession, written: dict[str, str], label: str) -> Data
     return reduce(DataFrame.unionByName, frames)
 
 
-def nightly_warehouse_refresh(spark: SparkSession, source: str, target: str) -> DataFrame:
-    """Rebuild every warehouse table from the raw exports and register them for SQL.
-
-    Returns one row per written table with the number of rows written.
-    """
-    inputs = Inputs(spark, source)
+def _warehouse_tables(inputs: Inputs) -> dict[str, tuple[DataFrame, tuple[str, ...]]]:
+    """The conformed and derived tables with their partition columns."""
     built = {
         "shop": inputs.shop,
         "sku": inputs.sku,
@@ -52,43 +50,78 @@ def nightly_warehouse_refresh(spark: SparkSession, source: str, target: str) ->
         "shop_metric_posted": inputs.posted,
         "shop_metric": inputs.shop_metric,
     }
-    written = {}
-    for name, partition_by in WAREHOUSE_TABLES:
-        written[name] = io.write_table(built[name], target, name, partition_by=partition_by)
-    io.register_warehouse(spark, {name: io.read_table(spark, target, name) for name in built})
+    return {name: (built[name], partition_by) for name, partition_by in WAREHOUSE_TABLES}
+
+
+def nightly_warehouse_refresh(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Rebuild every warehouse table from the raw exports and register them for SQL.
+
+    Returns one row per written table with the number of rows written.
+    """
+    tables = _warehouse_tables(Inputs(spark, source))
+    written = {name: io.write_table(rows, target, name, partition_by=by) for name, (rows, by) in tables.items()}
+    io.register_warehouse(spark, {name: io.read_table(spark, target, name) for name in written})
     return _counts_of(spark, written, "table_name")
 
 
-# Report name, builder and the row order of its exported file.
+def store_warehouse(spark: SparkSession, source: str, target: str, namespace: str) -> CatalogInputs:
+    """Build the warehouse tables below ``target`` and name them in ``namespace`` of the catalog."""
+    catalog.store_tables(namespace, target, _warehouse_tables(Inputs(spark, source)))
+    return CatalogInputs(spark, namespace)
+
+
+def open_warehouse(spark: SparkSession, target: str, namespace: str) -> CatalogInputs:
+    """A stored warehouse in a later session. Tables that its catalog has forgotten are named again, not rebuilt."""
+    names = [name for name, _ in WAREHOUSE_TABLES]
+    if not all(spark.catalog.tableExists(catalog.qualified(namespace, name)) for name in names):
+        catalog.attach_tables(spark, namespace, target, names)
+    return CatalogInputs(spark, namespace)
+
+
 def _report_builders(inputs: Inputs) -> dict[str, DataFrame]:
+    """The twelve reports by name, each in its own row order."""
+    paid, posted, seen = inputs.last_pay_day, inputs.last_posted_day, inputs.last_traffic_day
     return {
         "shop_daily_quality": reports.shop_daily_quality(inputs.orders, inputs.shop),
         "channel_writeoff_rate": reports.channel_writeoff_rate(inputs.orders),
         "channel_aov": reports.channel_aov(inputs.orders),
         "refund_structure": reports.refund_structure(inputs.orders),
         "channel_shop_contribution": reports.channel_shop_contribution(inputs.orders, inputs.shop),
-        "shop_quadrant": reports.shop_quadrant(inputs.posted, inputs.shop),
-        "q2_root_cause": reports.q2_root_cause(inputs.orders, inputs.shop),
-        "channel_funnel": reports.channel_funnel(inputs.traffic, inputs.orders),
-        "sku_price_band_effect": reports.sku_price_band_effect(inputs.orders, inputs.raw("sku")),
-        "agreement_settlement": reports.agreement_settlement(inputs.posted, inputs.shop),
-        "chain_performance": reports.chain_performance(inputs.posted, inputs.shop),
-        "settlement_quality": reports.settlement_quality(inputs.posted, inputs.shop),
+        "shop_quadrant": reports.shop_quadrant(inputs.posted, inputs.shop, as_of=posted),
+        "q2_root_cause": reports.q2_root_cause(inputs.orders, inputs.shop, as_of=paid),
+        "channel_funnel": reports.channel_funnel(inputs.traffic, inputs.orders, as_of=seen),
+        "sku_price_band_effect": reports.sku_price_band_effect(inputs.orders, inputs.sku_prices, as_of=paid),
+        "agreement_settlement": reports.agreement_settlement(inputs.posted, inputs.shop, as_of=posted),
+        "chain_performance": reports.chain_performance(inputs.posted, inputs.shop, as_of=posted),
+        "settlement_quality": reports.settlement_quality(inputs.posted, inputs.shop, as_of=posted),
     }
 
 
-def report_export_run(spark: SparkSession, source: str, target: str) -> DataFrame:
+def stored_warehouse_reports(inputs: CatalogInputs) -> DataFrame:
+    """The twelve reports answered from a stored warehouse: rows and paid money of each.
+
+    Reports that state paid money under different names still compare, as their totals must agree
+    within each window.
+    """
+    frames = []
+    for name, df in _report_builders(inputs).items():
+        money = next(c for c in ("pay_gmv", "shop_pay_gmv", "pay_gmv_30d") if c in df.columns)
+        frames.append(df.agg(F.count("*").cast("bigint").alias("row_count"), money_sum(money).alias("pay_gmv_total"))
+                      .select(F.lit(name).alias("report"), "row_count", "pay_gmv_total"))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def report_export_run(spark: SparkSession, source: str, target: str, inputs: Inputs | None = None) -> DataFrame:
     """Run the twelve reports and export each as UTF-8 CSV with a header, in its row order.
 
     Each report is already sorted by its stated order, so the writer keeps that
-    order across its ordered part files. Returns one row per report with the
+    order across its ordered part files. ``inputs`` may be a stored warehouse;
+    otherwise the exports in ``source`` are read. Returns one row per report with the
     number of rows exported, read back from the files.
     """
-    inputs = Inputs(spark, source)
     frames = []
-    for name, df in _report_builders(inputs).items():
-        path = f"{target.rstrip('/')}/{name}"
-        io.export_report(df, path)
+    for name, df in _report_builders(inputs or Inputs(spark, source)).items():
+        path = io.export_report(df, f"{target.rstrip('/')}/{name}")
         frames.append(spark.read.option("header", True).csv(path).agg(F.count("*").cast("bigint").alias("row_count"))
                       .select(F.lit(name).alias("report"), "row_count"))
     return reduce(DataFrame.unionByName, frames)
@@ -175,7 +208,7 @@ def incremental_metric_refresh(spark: SparkSession, source: str, target: str) ->
         _write_batch_changes(versions, todo, f"{state}/changes/run={run}")
         for day in todo:
             name = f"{day.isoformat()}_{run}_{loads[day]}"
-            io._commit(spark, state, name)
+            io.commit(spark, state, name)
             held.append(name)
     if not held:
         return wh.metric_from_daily(spark.createDataFrame([], _DAILY_SCHEMA), shop)

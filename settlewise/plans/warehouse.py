@@ -89,15 +89,10 @@ def conform_sku(sku: DataFrame, shop: DataFrame, cap_rate: str = SUBSIDY_CAP_RAT
 enrich_skus = conform_sku
 
 
-def conform_orders(voucher_order: DataFrame) -> DataFrame:
-    """The order fact: each order's latest export, text keys normalised, declared defaults filled.
-
-    Nothing else is repaired: contradictory flags, unknown shops and SKUs are
-    kept so audits can count them.
-    """
-    current = latest_version(voucher_order, ["order_id"], "created_at")
+def normalised_orders(rows: DataFrame) -> DataFrame:
+    """Order exports with normalised text keys and declared defaults."""
     zero = F.lit(0).cast("decimal(10,2)")
-    return current.select(
+    return rows.select(
         "order_id", "shop_id", "sku_id", "user_id",
         text_key("channel").alias("channel"),
         text_key("account_type").alias("account_type"),
@@ -113,6 +108,15 @@ def conform_orders(voucher_order: DataFrame) -> DataFrame:
     )
 
 
+def conform_orders(voucher_order: DataFrame) -> DataFrame:
+    """The order fact: each order's latest export, text keys normalised, declared defaults filled.
+
+    Nothing else is repaired: contradictory flags, unknown shops and SKUs are
+    kept so audits can count them.
+    """
+    return normalised_orders(latest_version(voucher_order, ["order_id"], "created_at"))
+
+
 def conform_shop_metric(shop_metric: DataFrame) -> DataFrame:
     """Posted daily statements: the latest posting per shop-day, nulls as the declared 0."""
     current = latest_version(shop_metric, ["stat_date", "shop_id"], "created_at")

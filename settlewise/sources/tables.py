@@ -34,7 +34,7 @@ def read_table(spark: SparkSession, location: str, name: str, schema=None) -> Da
     A table written by :func:`write_table` is read at its newest committed version.
     """
     path = table_path(location, name)
-    committed = _committed_version(spark, path)
+    committed = committed_version(spark, path)
     if committed is not None:
         path = committed
     schema = schema if schema is not None else RAW_SCHEMAS.get(name)
@@ -49,7 +49,7 @@ def read_raw(spark: SparkSession, location: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, location, name) for name in RAW_SCHEMAS}
 
 
-def _committed_version(spark: SparkSession, path: str) -> str | None:
+def committed_version(spark: SparkSession, path: str) -> str | None:
     """The newest version folder of a table that carries a commit marker."""
     fs, jpath = _hadoop_fs(spark, path)
     if not fs.exists(jpath) or not fs.getFileStatus(jpath).isDirectory():
@@ -63,10 +63,10 @@ def _committed_version(spark: SparkSession, path: str) -> str | None:
 
 def is_written(spark: SparkSession, location: str, name: str) -> bool:
     """Whether :func:`write_table` has committed a version of the table."""
-    return _committed_version(spark, table_path(location, name)) is not None
+    return committed_version(spark, table_path(location, name)) is not None
 
 
-def _commit(spark: SparkSession, path: str, version: str) -> None:
+def commit(spark: SparkSession, path: str, version: str) -> None:
     """Publish a finished version by creating its marker, a single atomic file create."""
     fs, marker = _hadoop_fs(spark, f"{path}/{_MARKER}{version}")
     fs.create(marker, False).close()
@@ -97,7 +97,7 @@ def write_table(df: DataFrame, location: str, name: str, partition_by: tuple[str
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(f"{path}/{version}")
-    _commit(spark, path, version)
+    commit(spark, path, version)
     return f"{path}/{version}"
 
 
@@ -119,11 +119,10 @@ def export_report(df: DataFrame, path: str, order_by: list | None = None) -> str
 
     The rows are range-sorted across the cluster and written as ordered part
     files, each a complete CSV with its header, so no single task handles the
-    whole report; a small report arrives as one file. Re-running replaces the
-    report's folder.
+    whole report; a small report arrives as one file. The folder must be new.
     """
     ordered = df.orderBy(*order_by) if order_by else df
-    (ordered.write.mode("overwrite")
+    (ordered.write
         .option("header", True).option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(path))

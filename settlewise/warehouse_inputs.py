@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlewise.plans import warehouse as wh
+from settlewise.sources.catalog import last_partition, qualified
 from settlewise.sources.tables import read_table
 
 
@@ -40,10 +41,23 @@ class Inputs:
         """The latest day with traffic; None if there is none."""
         return self.raw("traffic_log").agg(F.to_date(F.max("stat_hour"))).first()[0]
 
+    @property
+    def last_pay_day(self) -> date | None:
+        """The latest pay date where it can be had without reading orders; here, None.
+
+        Reports given None find the last day in the orders themselves.
+        """
+        return None
+
     @property
     def posted_rows(self) -> DataFrame:
         return self.raw("shop_metric")
 
+    @property
+    def sku_prices(self) -> DataFrame:
+        """The SKUs as far as reports need them: price and promotion flag."""
+        return self.raw("sku")
+
     @cached_property
     def shop(self) -> DataFrame:
         return wh.conform_shop(self.raw("shop"))
@@ -89,6 +103,10 @@ class WarehouseInputs(Inputs):
     def posted_rows(self) -> DataFrame:
         return self.posted
 
+    @property
+    def sku_prices(self) -> DataFrame:
+        return self.sku
+
     @cached_property
     def last_traffic_day(self) -> date | None:
         return self.traffic.agg(F.max("stat_date")).first()[0]
@@ -116,3 +134,36 @@ class WarehouseInputs(Inputs):
     @cached_property
     def shop_metric(self) -> DataFrame:
         return self.table("shop_metric")
+
+
+class CatalogInputs(WarehouseInputs):
+    """The same inputs read by name from a namespace of the catalog, and from nothing else.
+
+    The last days come from the tables' partitions, so thirty-day reports open only the files
+    of their thirty days.
+    """
+
+    def __init__(self, spark: SparkSession, namespace: str):
+        super().__init__(spark, namespace)
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.table(qualified(self.warehouse, name))
+
+    def raw(self, name: str) -> DataFrame:
+        raise LookupError(f"stored warehouses hold no raw exports: {name}")
+
+    def _last_day(self, name: str) -> date | None:
+        found = last_partition(self.spark, qualified(self.warehouse, name))
+        return found and date.fromisoformat(found)
+
+    @cached_property
+    def last_pay_day(self) -> date | None:
+        return self._last_day("order")
+
+    @cached_property
+    def last_posted_day(self) -> date | None:
+        return self._last_day("shop_metric_posted")
+
+    @cached_property
+    def last_traffic_day(self) -> date | None:
+        return self._last_day("traffic_daily")
