@@ -23,12 +23,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from settlewise.llm.frames import stored
+from settlewise.llm.hash_filters import collected_filter, passes, shortened
 from settlewise.llm.word_arrays import Words, byte_table, mixed, runs_of, sliced, words_of
 
 #: Mean number of words between two cuts.
 PERIOD = 64
-#: Places in a filter, as a power of two (4 MB), and bits of a hash that phrases are counted by.
-FILTER_BITS, HASH_BITS = 25, 40
 
 #: Bytes that end a piece, which no phrase crosses, and those of words.
 BREAKS = byte_table(b".,;:!?\n\x0b\x0c\r")
@@ -128,21 +127,16 @@ class _Phrases:
         kept = self.counts[:count] & (self.piece[:count] == self.piece[len(self.piece) - count :])
         part = size if size in known else max(known, default=0)
         if part:
-            passed = _passed(known[part], self.hashes(part))
+            passed = passes(known[part], self.hashes(part))
             for i in range(size - part + 1):
                 kept &= passed[i : i + count]
         return np.flatnonzero(kept)
 
 
-def _passed(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    bits = (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-    return (known[bits >> 3] >> (bits & 7)) & 1 == 1
-
-
 def _frequent(chunks: DataFrame, sizes: Sequence[int], least: int, known: dict[int, np.ndarray]) -> np.ndarray:
     """A filter that holds all phrases of these sizes that occur ``least`` times; its own size is fixed.
 
-    Phrases are counted by the first ``HASH_BITS`` bits of their hashes. Those that share them only pass too often.
+    Phrases are counted by shortened hashes. Those that share one only pass too often.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,18 +144,11 @@ def _frequent(chunks: DataFrame, sizes: Sequence[int], least: int, known: dict[i
             phrases = _Phrases(batch)
             for size in sizes:
                 at = phrases.places(size, known)
-                hashes, _, times = _sums(phrases.hashes(size)[at] >> np.uint64(64 - HASH_BITS), phrases.times[at])
-                yield pa.RecordBatch.from_arrays([pa.array(hashes.astype(np.int64)), pa.array(times)], names=["hash", "times"])
+                hashes, _, times = _sums(shortened(phrases.hashes(size)[at]), phrases.times[at])
+                yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(times)], names=["hash", "times"])
 
     counted = chunks.select("chunk", "own", "times", "salt").mapInArrow(run, "hash bigint, times bigint")
-    frequent = counted.groupBy("hash").agg(F.sum("times").alias("times")).where(F.col("times") >= least)
-    bit = frequent.select((F.shiftright("hash", HASH_BITS - FILTER_BITS) + 1).alias("bit"))
-    parts = bit.groupBy(F.bitmap_bucket_number("bit").alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits"))
-    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
-    for row in parts.collect():
-        at = (row.part - 1) * len(row.bits)
-        bits[at : at + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
-    return bits
+    return collected_filter(counted.groupBy("hash").agg(F.sum("times").alias("times")).where(F.col("times") >= least))
 
 
 def frequent_phrases(chunks: DataFrame, most_words: int, least: int) -> DataFrame:

@@ -5,11 +5,14 @@ which keeps its smallest hash. Empty bins borrow from an occupied one that a fix
 probe finds (optimal densification). ``ROWS`` neighbouring bins form a band, and texts
 that agree in a band are candidates.
 
-Candidates are compared in rounds. In each, a few members of every bucket are centres and
-meet all other members. The first centres are those that share most buckets overall: among
-edited copies of one text, these differ least from the others, so most copies are in one
-group after a few times n pairs. Later rounds name more centres, but only compare members
-whose groups still differ. They end when no candidates are left that could join two groups.
+Candidates are compared in rounds, and after each one only texts whose groups still differ go on.
+First, a few members of every bucket are centres and meet all others. The first centres are
+those that share most buckets overall: among edited copies of one text, these differ least
+from the others, so most copies are in one group after a few times n pairs. Then the members of small buckets
+meet each other. What is left in large buckets are texts that are far from the centres, and there are
+too many of them to compare all. A pair of these either shares a rare shingle, which finds it, or has
+only common ones in common. How many common shingles a text has limits what the second kind can share, and rules out nearly all
+of it; for the rest, further rounds name ever more centres until no candidates are left.
 Texts with equal shingle sets count as one text from the start.
 """
 
@@ -24,13 +27,16 @@ from pyspark.sql import functions as F
 
 from settlewise.llm.components import connected_components
 from settlewise.llm.frames import add_text_columns, other_columns, stored
+from settlewise.llm.hash_filters import collected_filter, passes, shortened
 from settlewise.llm.word_arrays import Words, mixed, sliced, window_hashes, words_of
 
 BINS, ROWS = 128, 4
 BANDS = BINS // ROWS
-#: Centres of one bucket in the first round, and how many times more each later round has.
+#: Centres of one bucket in the first round of stars, and how many times more each later one has.
 #: A bucket's members are dealt to so many lots, and each lot names one.
-CENTRES, MORE_CENTRES = 4, 8
+CENTRES, MORE_CENTRES = 2, 8
+#: Members of a small bucket, and texts that a rare shingle occurs in, at most.
+FEW = 32
 _PROBES = 32
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 _PROBE = (mixed(np.arange(BINS * _PROBES, dtype=np.uint64) + np.uint64(1)) % np.uint64(BINS)).astype(np.int64).reshape(_PROBES, BINS)
@@ -98,32 +104,96 @@ def bucket_members(texts: DataFrame) -> DataFrame:
     sizes = members.groupBy("bucket").count().where("count > 1")
     shared = stored(members.join(sizes, "bucket"), "near-buckets")
     weight = shared.groupBy("doc_id").agg(F.sum("count").alias("weight"))
-    return shared.join(weight, "doc_id").select("bucket", "doc_id", "n_shingles", "weight", F.col("doc_id").alias("component"))
+    return shared.join(weight, "doc_id").select("bucket", "doc_id", "n_shingles", "weight", F.col("doc_id").alias("component"),
+                                                F.col("n_shingles").alias("n_common"))
 
 
 def bucket_centres(members: DataFrame, lots: int) -> DataFrame:
     """Up to ``lots`` members of each bucket, those of most weight in their lots."""
-    best = F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "n_shingles", "component")).alias("best")
+    best = F.max(F.struct("weight", (-F.col("doc_id")).alias("id"), "n_shingles", "component", "n_common")).alias("best")
     named = members.groupBy("bucket", F.pmod(F.xxhash64("doc_id"), F.lit(lots))).agg(best)
     return named.select("bucket", (-F.col("best.id")).alias("centre"), F.col("best.n_shingles").alias("centre_shingles"),
-                        F.col("best.component").alias("centre_component"))
+                        F.col("best.component").alias("centre_component"), F.col("best.n_common").alias("centre_common"))
+
+
+def _as_centres(members: DataFrame) -> DataFrame:
+    """All members in the columns of :func:`bucket_centres`."""
+    return members.select("bucket", F.col("doc_id").alias("centre"), F.col("n_shingles").alias("centre_shingles"),
+                          F.col("component").alias("centre_component"), F.col("n_common").alias("centre_common"))
 
 
 def candidate_pairs(members: DataFrame, centres: DataFrame, percent: int) -> DataFrame:
-    """Pairs ``doc_id``, ``centre`` from one bucket and two components, without those whose sizes rule out a link."""
-    sizes = F.array("n_shingles", "centre_shingles")
-    pairs = members.join(centres, "bucket").where("component <> centre_component").where(100 * F.array_min(sizes) >= percent * F.array_max(sizes))
+    """Pairs ``doc_id``, ``centre`` from one bucket and two components that can share enough.
+
+    A pair has at most as many shingles in common as either text has that others may share (``n_common``).
+    """
+    most = F.least("n_common", "centre_common")
+    pairs = members.join(centres, "bucket").where("component <> centre_component").where(
+        100 * most >= percent * (F.col("n_shingles") + F.col("centre_shingles") - most))
     return pairs.select(F.greatest("doc_id", "centre").alias("doc_id"), F.least("doc_id", "centre").alias("centre")).distinct()
 
 
-def still_apart(members: DataFrame, centres: DataFrame, groups: DataFrame) -> DataFrame:
-    """``members`` with their components in ``groups``, without past centres and without buckets of one component."""
-    left = members.join(centres.select("bucket", F.col("centre").alias("doc_id")), ["bucket", "doc_id"], "left_anti").drop("component")
-    found = left.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+def still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with their components in ``groups``, without buckets of one component."""
+    found = members.drop("component").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
+        "component", F.coalesce("component", "doc_id"))
     apart = found.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     return found.join(apart.select("bucket"), "bucket", "left_semi").select(*members.columns)
 
 
+def _without(members: DataFrame, centres: DataFrame) -> DataFrame:
+    """``members`` without the centres, which have met their buckets."""
+    return members.join(centres.select("bucket", F.col("centre").alias("doc_id")), ["bucket", "doc_id"], "left_anti")
+
+
+def rare_links(members: DataFrame, texts: DataFrame, size: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Pairs of ``members`` in two components that share a rare shingle, and the members with their common shingles counted.
+
+    A shingle is rare if it occurs in up to ``FEW`` of these texts. A first pass counts them all; tasks sum theirs before
+    they are moved, so common ones take no more room than rare ones. A second pass picks out the
+    rare ones that several texts have.
+    """
+    ends = members.groupBy("doc_id").agg(F.min("component").alias("component"))
+    left = stored(texts.join(ends, "doc_id"), "near-left")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            found, times = np.unique(shortened(shingles_of(words_of(batch.column("text"), lower=True), size)[1]), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], names=["hash", "times"])
+
+    counts = stored(left.select("text").mapInArrow(count, "hash bigint, times bigint").groupBy("hash").agg(F.sum("times").alias("times")).where(
+        "times > 1"), "near-shingles")
+    common, shared = collected_filter(counts.where(F.col("times") > FEW)), collected_filter(counts.where(F.col("times") <= FEW))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "text"):
+            text, hashes = shingles_of(words_of(batch.column("text"), lower=True), size)
+            sums = np.bincount(text[passes(common, hashes)], minlength=batch.num_rows)
+            kept = np.flatnonzero(passes(shared, hashes))
+            kept = kept[np.argsort(text[kept], kind="stable")]
+            ends = np.r_[0, np.cumsum(np.bincount(text[kept], minlength=batch.num_rows))].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("component"), pa.array(np.bincount(text, minlength=batch.num_rows)),
+                                              pa.array(sums), pa.ListArray.from_arrays(pa.array(ends), pa.array(shortened(hashes[kept])))],
+                                             names=["doc_id", "component", "n_shingles", "n_common", "rare"])
+
+    picked = stored(left.select("doc_id", "component", "text").mapInArrow(
+        pick, "doc_id bigint, component bigint, n_shingles bigint, n_common bigint, rare array<bigint>"), "near-rare")
+    few = counts.where(F.col("times") <= FEW).select("hash")
+    rare = picked.select("doc_id", "component", "n_shingles", F.explode("rare").alias("hash")).join(few, "hash", "left_semi")
+    other = rare.select("hash", F.col("doc_id").alias("centre"), F.col("component").alias("centre_component"), F.col("n_shingles").alias("centre_shingles"))
+    alike = 100 * F.least("n_shingles", "centre_shingles") >= percent * F.greatest("n_shingles", "centre_shingles")
+    pairs = rare.join(other, "hash").where("component <> centre_component and doc_id > centre").where(alike).select("doc_id", "centre").distinct()
+    counted = members.drop("n_common").join(picked.groupBy("doc_id").agg(F.max("n_common").alias("n_common")), "doc_id")
+    return pairs, counted.select(*members.columns)
+
+
+def _sharing_enough(members: DataFrame, percent: int) -> DataFrame:
+    """Members whose common shingles could make a link with the smallest text of their bucket, or a larger one."""
+    least = members.groupBy("bucket").agg(F.min("n_shingles").alias("smallest"))
+    enough = 100 * F.col("n_common") >= percent * (F.col("n_shingles") + F.col("smallest") - F.col("n_common"))
+    return members.join(least, "bucket").where(enough).select(*members.columns)
+
+
 def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """The pairs whose shingle sets have at least ``percent`` % of their union in common."""
     centres = texts.select(F.col("doc_id").alias("centre"), F.col("text").alias("other"))
@@ -145,24 +215,42 @@ def confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
 def joined_groups(sets: DataFrame, docs: DataFrame, copies: DataFrame, size: int, percent: int) -> DataFrame:
     """Components (``node``, ``component``) of the links in ``copies`` and all links among candidates.
 
-    ``sets`` has the described texts to compare, one for each ``doc_id``, and ``docs`` their texts.
+    ``sets`` has the described texts to compare, and ``docs`` their texts.
     """
     members = stored(bucket_members(sets), "near-buckets")
     ends = members.select("doc_id").distinct()
-    texts = stored(docs.join(ends.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"]), "near-texts")
-    groups, tested, lots = copies, None, CENTRES
-    while True:
+    texts = stored(docs.join(ends.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]), "near-texts")
+    groups, tested = copies, None
+
+    def compare(pairs: DataFrame) -> None:
+        """Add the links among new pairs to the groups, and leave members of buckets that are one group."""
+        nonlocal groups, tested, members
+        new = stored(pairs if tested is None else pairs.join(tested, ["doc_id", "centre"], "left_anti"), "near-pairs")
+        groups = connected_components(groups.union(confirmed(new, texts, size, percent)))
+        tested = new if tested is None else tested.union(new)
+        members = stored(still_apart(members, groups), "near-buckets")
+
+    def stars(lots: int) -> None:
+        nonlocal members
         centres = stored(bucket_centres(members, lots), "near-centres")
         pairs = candidate_pairs(members, centres, percent)
-        if tested is not None:
-            pairs = pairs.join(tested, ["doc_id", "centre"], "left_anti")
-        pairs = stored(pairs, "near-pairs")
-        groups = connected_components(groups.union(confirmed(pairs, texts, size, percent)))
-        members = stored(still_apart(members, centres, groups), "near-buckets")
-        if members.isEmpty():
-            return groups
-        tested = pairs if tested is None else tested.union(pairs)
+        members = _without(members, centres)
+        compare(pairs)
+
+    stars(CENTRES)
+    small = members.groupBy("bucket").count().where(F.col("count") <= FEW).select("bucket")
+    few = stored(members.join(small, "bucket", "left_semi"), "near-small")
+    members = members.join(small, "bucket", "left_anti")
+    compare(candidate_pairs(few, _as_centres(few), percent))
+    if not members.isEmpty():
+        pairs, members = rare_links(members, texts, size, percent)
+        members = _sharing_enough(members, percent)
+        compare(pairs)
+    lots = CENTRES
+    while not members.isEmpty():
         lots *= MORE_CENTRES
+        stars(lots)
+    return groups
 
 
 def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFrame:
@@ -174,14 +262,14 @@ def near_copies(docs: DataFrame, percent: int = 80, shingle: int = 5) -> DataFra
     to) and ``kept`` (whether that is its own), one row for each row of ``docs``.
 
     Texts without words are linked with nothing, and shorter texts are one shingle. Rows
-    that repeat a ``doc_id`` count as copies of that document. A row without ``doc_id``
-    forms no group and is kept.
+    that repeat a ``doc_id`` count as copies of that document, and what is linked with one
+    of its texts is linked with it. A row without ``doc_id`` forms no group and is kept.
     """
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     sets = stored(describe(rows, shingle), "near-sets")
     filled = sets.where("n_shingles > 0 and doc_id is not null")
     equal = filled.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first"))
-    texts = filled.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    texts = filled.join(equal.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id", "set_a", "set_b"])
     copies = filled.join(equal, ["set_a", "set_b"]).where("doc_id <> first").select("doc_id", "first")
     groups = joined_groups(texts, rows.where("doc_id is not null"), copies, shingle, percent)
     found = sets.join(groups, sets.doc_id == groups.node, "left")
