@@ -1,7 +1,9 @@
-"""Encoding texts with a tokenizer file, with each distinct word encoded once.
+"""Encoding texts with a tokenizer file.
 
-Byte-pair encoding treats words one by one, so a text's ids are the joined ids of
-its words. Corpora repeat their words, and a lookup is far cheaper than an encoding.
+Plain byte-level tokenizers are run by ``tiktoken``, which gives the same ids from the same
+vocabulary several times faster. For those that split at white space, each distinct word is encoded
+once: byte-pair encoding treats words one by one, so a text's ids are the joined ids of its words,
+and a lookup is far cheaper than an encoding.
 """
 
 from __future__ import annotations
@@ -12,6 +14,7 @@ import re
 import zlib
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 #: Words that one worker remembers, unless told otherwise, before it begins to forget those out of use.
@@ -22,7 +25,8 @@ _WORDS_A_CALL = 5_000
 
 # The characters that Unicode calls white space, as the tokenizers' own patterns take them.
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-_WITH_SPACE = re.compile(f" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
+# How byte-level tokenizers split texts: endings, letters, digits and marks, each with a space before it, and white space.
+_BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _WITHOUT_SPACE = re.compile(f"[^{_SPACE}]+")
 
 # Marks that tokenizers keep apart from a letter or digit before them.
@@ -33,27 +37,50 @@ _LATIN_END = re.compile("[0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]$"
 _LOADED: dict[tuple[int, int], TextEncoder] = {}
 
 
+def _bytes_of_characters() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: printable Latin-1 for itself, the rest from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [x for x in range(256) if x not in printable]
+    return {chr(x): x for x in printable} | {chr(256 + i): x for i, x in enumerate(others)}
+
+
+def _byte_level(parts: dict) -> tiktoken.Encoding | None:
+    """A plain byte-level tokenizer by its ranks; None for any other definition, or if ids don't follow the merges."""
+    split, model = parts.get("pre_tokenizer") or {}, parts["model"]
+    plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"] and not parts.get("normalizer")
+    if not plain or model.get("dropout") or model.get("ignore_merges") or not all(x["special"] for x in parts["added_tokens"]):
+        return None
+    merged = [model["vocab"]["".join(x.split(" ") if isinstance(x, str) else x)] for x in model["merges"]]
+    added = {x["content"] for x in parts["added_tokens"]}
+    tokens = {token: i for token, i in model["vocab"].items() if token not in added}
+    if merged != sorted(set(merged)) or len(tokens) != 256 + len(merged):
+        return None
+    as_byte = _bytes_of_characters()
+    ranks = {bytes(as_byte[c] for c in token): i for token, i in tokens.items()}
+    return tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
+
+
 class TextEncoder:
     """Encodes texts as little-endian unsigned ids of ``width`` bytes, without special tokens.
 
-    Text that looks like a special token is ordinary text. Tokenizers whose words do
-    not end at white space encode whole texts instead.
+    Text that looks like a special token is ordinary text.
     """
 
     def __init__(self, definition: str, most_words: int = MOST_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self.vocabulary = self._tokenizer.get_vocab_size(with_added_tokens=True)
+        parts = json.loads(definition)
+        self.vocabulary = len({*parts["model"]["vocab"].values(), *(x["id"] for x in parts["added_tokens"])})
         self.width = 2 if self.vocabulary <= 1 << 16 else 4
         self.dtype = np.dtype(f"<u{self.width}")
-        parts = json.loads(definition)
+        self._ranks = _byte_level(parts)
+        if self._ranks:
+            return
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.encode_special_tokens = True
         split = parts.get("pre_tokenizer") or {}
         normal = json.dumps(parts.get("normalizer") or {})
         self._words, self._between = None, ""
-        if split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"] and normal == "{}":
-            self._words, self._between = _WITH_SPACE, "\n"
-        elif split.get("type") == "Sequence" and split["pretokenizers"][0].get("invert") and "\\\\s+" in normal:
+        if split.get("type") == "Sequence" and split["pretokenizers"][0].get("invert") and "\\\\s+" in normal:
             self._words, self._between = _WITHOUT_SPACE, " \x01 "
         self._mark = self._plain([self._between])[0] if self._words else []
         if len(self._mark) != 1:
@@ -99,6 +126,8 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text has none."""
         texts, out, group, size = [x or "" for x in texts], [], [], 0
+        if self._ranks:
+            return [np.asarray(self._ranks.encode_ordinary(x), dtype=self.dtype).tobytes() for x in texts]
         if self._words is None:
             return [x.tobytes() for x in self._plain(texts)]
         for text in texts:
