@@ -226,7 +226,9 @@ def joined_groups(sets: DataFrame, docs: DataFrame, copies: DataFrame, size: int
         """Add the links among new pairs to the groups, and leave members of buckets that are one group."""
         nonlocal groups, tested, members
         new = stored(pairs if tested is None else pairs.join(tested, ["doc_id", "centre"], "left_anti"), "near-pairs")
-        groups = connected_components(groups.union(confirmed(new, texts, size, percent)))
+        links = stored(confirmed(new, texts, size, percent), "near-links")
+        if tested is None or not links.isEmpty():
+            groups = connected_components(groups.union(links))
         tested = new if tested is None else tested.union(new)
         members = stored(still_apart(members, groups), "near-buckets")
 
