@@ -34,7 +34,7 @@ BINS, ROWS = 128, 4
 BANDS = BINS // ROWS
 #: Centres of one bucket in the first round of stars, and how many times more each later one has.
 #: A bucket's members are dealt to so many lots, and each lot names one.
-CENTRES, MORE_CENTRES = 2, 8
+CENTRES, MORE_CENTRES = 2, 32
 #: Members of a small bucket, and texts that a rare shingle occurs in, at most.
 FEW = 32
 _PROBES = 32
@@ -133,12 +133,16 @@ def candidate_pairs(members: DataFrame, centres: DataFrame, percent: int) -> Dat
     return pairs.select(F.greatest("doc_id", "centre").alias("doc_id"), F.least("doc_id", "centre").alias("centre")).distinct()
 
 
-def still_apart(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """``members`` with their components in ``groups``, without buckets of one component."""
-    found = members.drop("component").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-        "component", F.coalesce("component", "doc_id"))
-    apart = found.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return found.join(apart.select("bucket"), "bucket", "left_semi").select(*members.columns)
+def regrouped(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` with their components in ``groups``."""
+    found = members.drop("component").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    return found.withColumn("component", F.coalesce("component", "doc_id")).select(*members.columns)
+
+
+def still_apart(members: DataFrame) -> DataFrame:
+    """``members`` without those of buckets that are one component."""
+    apart = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return members.join(apart.select("bucket"), "bucket", "left_semi").select(*members.columns)
 
 
 def _without(members: DataFrame, centres: DataFrame) -> DataFrame:
@@ -229,8 +233,9 @@ def joined_groups(sets: DataFrame, docs: DataFrame, copies: DataFrame, size: int
         links = stored(confirmed(new, texts, size, percent), "near-links")
         if tested is None or not links.isEmpty():
             groups = connected_components(groups.union(links))
+            members = regrouped(members, groups)
         tested = new if tested is None else tested.union(new)
-        members = stored(still_apart(members, groups), "near-buckets")
+        members = stored(still_apart(members), "near-buckets")
 
     def stars(lots: int) -> None:
         nonlocal members
