@@ -11,6 +11,7 @@ around these lines is kept with all that surrounds it, except for elements of no
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -51,20 +52,24 @@ def _named_out(attrs: list[tuple[str, str | None]]) -> bool:
 
 
 class _Lines(HTMLParser):
-    """Collects text, number of tags, enclosing elements and linked characters of each line outside the left-out elements.
+    """Collects text, number of tags, innermost element and linked characters of each line outside the left-out elements.
 
-    Elements whose number is in ``kept`` are not left out for their names.
+    Elements are numbered in page order from 1, and ``parents`` has the one around each; 0 is the
+    page. Those in ``kept`` are not left out for their names.
     """
 
     def __init__(self, kept: frozenset[int] = frozenset()):
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int, tuple[int, ...], int]] = []
+        self.lines: list[tuple[str, int, int, int]] = []
+        self.parents = [0]
         self._text: list[str] = []
-        self._tags = self._made = self._outside = self._never = self._linked = self._running = 0
+        self._tags = self._outside = self._never = self._linked = 0
         self._link = self._article = False
         self._open: list[tuple[str, int, bool]] = []
+        self._names: Counter[str] = Counter()
+        self._running = [0]
         self._kept = kept
-        self._named: dict[int, int] = {}
+        self._named: set[int] = set()
         self._holding: set[int] = set()
         self.whole: set[int] = set()
 
@@ -72,12 +77,16 @@ class _Lines(HTMLParser):
         """Elements left out by name that hold the article or main element, or most running text of a page without one."""
         if self._article:
             return frozenset(self._holding)
-        return frozenset(number for number, size in self._named.items() if 2 * size > self._running)
+        inside = _totals(self._running, self.parents)
+        return frozenset(number for number in self._named if 2 * inside[number] > inside[0])
+
+    def _around(self) -> int:
+        return self._open[-1][1] if self._open else 0
 
     def _end_line(self) -> None:
         text = _SPACE.sub(" ", "".join(self._text)).strip()
         if text:
-            self.lines.append((text, self._tags, tuple(number for _, number, _ in self._open), self._linked))
+            self.lines.append((text, self._tags, self._around(), self._linked))
         self._text, self._tags, self._linked = [], 0, 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -91,17 +100,19 @@ class _Lines(HTMLParser):
         self._link |= tag == "a"
         named = _named_out(attrs)
         if tag in _HOLDERS or named:
-            self._made += 1
-            out = tag in _LEFT_OUT
+            made, out = len(self.parents), tag in _LEFT_OUT
+            self.parents.append(self._around())
+            self._running.append(0)
             if tag in ("article", "main"):
-                self.whole.add(self._made)
+                self.whole.add(made)
                 if not named and not self._never:
                     self._article = True
                     self._holding.update(number for _, number, _ in self._open if number in self._named)
-            elif named and not out and tag not in ("html", "body") and self._made not in self._kept:
-                self._named[self._made] = 0
+            elif named and not out and tag not in ("html", "body") and made not in self._kept:
+                self._named.add(made)
                 out = True
-            self._open.append((tag, self._made, out))
+            self._open.append((tag, made, out))
+            self._names[tag] += 1
             self._outside += out
             self._never += tag in _LEFT_OUT
 
@@ -111,9 +122,10 @@ class _Lines(HTMLParser):
         self._tags += 1
         if tag == "a" or tag in _BLOCKS:
             self._link = False
-        if any(name == tag for name, _, _ in self._open):
+        if self._names[tag]:
             while True:
                 name, _, out = self._open.pop()
+                self._names[name] -= 1
                 self._outside -= out
                 self._never -= name in _LEFT_OUT
                 if name == tag:
@@ -124,14 +136,10 @@ class _Lines(HTMLParser):
             return
         size = len(data.strip())
         if not self._link:
-            self._running += size
+            self._running[self._around()] += size
         if not self._outside:
             self._text.append(data)
             self._linked += size * self._link
-        elif not self._link:
-            for _, number, out in self._open:
-                if out:
-                    self._named[number] += size
 
     def close(self) -> None:
         super().close()
@@ -145,12 +153,12 @@ def _parsed(html: str, kept: frozenset[int] = frozenset()) -> _Lines:
     return parser
 
 
-def _shared(a: tuple[int, ...], b: tuple[int, ...]) -> int:
-    """How many elements, from the outermost, are around both."""
-    same = 0
-    while same < min(len(a), len(b)) and a[same] == b[same]:
-        same += 1
-    return same
+def _totals(own: list[int], parents: list[int]) -> list[int]:
+    """The sum of ``own`` over each element and all inside it."""
+    out = list(own)
+    for number in range(len(out) - 1, 0, -1):
+        out[parents[number]] += out[number]
+    return out
 
 
 def main_text(html: str | None) -> str:
@@ -166,16 +174,26 @@ def main_text(html: str | None) -> str:
     above = [line for line, value in zip(lines, smooth, strict=True) if value >= smooth.std()]
     # Smoothing also lifts a menu that lies next to a long paragraph.
     dense = [around for text, _, around, linked in above if 2 * linked <= len(text)] or [around for _, _, around, _ in above]
-    region = dense[0]
-    for around in dense:
-        region = region[: _shared(region, around)]
-    for depth, number in enumerate(region, 1):
-        if number in parser.whole:
-            return "\n".join(text for text, _, around, _ in lines if around[:depth] == region[:depth])
-    # Each line belongs to the region or to the outermost element beside it; one of links alone is a menu.
-    parts = [around[: _shared(region, around) + 1] if around[: len(region)] != region else region for _, _, around, _ in lines]
-    kept = {part for part, (text, _, _, linked) in zip(parts, lines, strict=True) if part == region or 2 * linked <= len(text)}
-    return "\n".join(text for part, (text, _, _, _) in zip(parts, lines, strict=True) if part in kept)
+    counts, parents = [0] * len(parser.parents), parser.parents
+    for number in dense:
+        counts[number] += 1
+    region = max(number for number, count in enumerate(_totals(counts, parents)) if count == len(dense))
+    path = {0, region}
+    number = region
+    while number:
+        number = parents[number]
+        path.add(number)
+    region = min(path & parser.whole, default=region)
+    path = {number for number in path if number <= region}
+    # Each element belongs to the region or to the outermost element beside it; one of links alone is a menu.
+    part = list(range(len(parents)))
+    for number in range(1, len(parents)):
+        if number != region and (parents[number] == region or parents[number] not in path):
+            part[number] = part[parents[number]]
+    if region in parser.whole:
+        return "\n".join(text for text, _, around, _ in lines if part[around] == region)
+    kept = {part[around] for text, _, around, linked in lines if part[around] == region or 2 * linked <= len(text)}
+    return "\n".join(text for text, _, around, _ in lines if part[around] in kept)
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
