@@ -5,8 +5,8 @@ class prior) the risk on poor text can be written without any poor label, as the
 the mixture less that on the good part. That difference cannot be negative, so whenever
 a step drives it below zero the step is taken back (non-negative risk). The prior comes from
 the same data: among the texts that look best, the mixture holds little but good ones, and
-its share of them over the good texts' own share approaches the prior. Texts that did not
-teach the order of looks measure it.
+its share of them over the good texts' own share approaches the prior. All unlabelled texts
+measure it, except for a small part that teaches the order of looks.
 
 The model adds one weight per measure and range of its values, so it bends where the
 data do and can still be read.
@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlewise.llm.frames import stored
-from settlewise.llm.quality_rules import sampled
+from settlewise.llm.quality_rules import chosen, sampled
 from settlewise.llm.text_statistics import MEASURES, measures, text_statistics
 
-#: Texts that the model is fitted on; more are sampled by a hash of their id.
+#: Texts that take part in the model's steps; more are sampled by a hash of their id. The ranges of
+#: values and the class prior come from all unlabelled texts.
 MOST_GOOD, MOST_UNLABELLED = 20_000, 40_000
 #: Ranges of a measure's values, and texts that each one needs on average.
 _RANGES, _TEXTS_A_RANGE = 24, 60
@@ -47,12 +48,16 @@ class Scorer:
     def score(self, values: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.raw(self.ranges(values)), -30, 30)))
 
-    def column(self) -> Column:
-        """The same score as an expression over the counts of a text."""
+    def total(self) -> Column:
+        """The sum of a text's weights as an expression over its counts."""
         total, weights = F.lit(float(self.weights[-1])), self.weights[:-1].reshape(len(MEASURES), -1)
         for value, edges, own in zip(measures().values(), self.edges, weights, strict=True):
             total = total + F.element_at(F.lit(own.tolist()), _range_of(value, edges) + 1)
-        return 1 / (1 + F.exp(-F.greatest(F.least(total, F.lit(30.0)), F.lit(-30.0))))
+        return total
+
+    def column(self) -> Column:
+        """The score as an expression over the counts of a text."""
+        return 1 / (1 + F.exp(-F.greatest(F.least(self.total(), F.lit(30.0)), F.lit(-30.0))))
 
 
 def _range_of(value: Column, edges: np.ndarray) -> Column:
@@ -84,24 +89,60 @@ def _descend(scorer: Scorer, good: np.ndarray, mixed: np.ndarray, prior: float,
         scorer.weights -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
 
 
-def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
-    """Share of good texts in the mixture, from scores of both: the least ratio of their upper tails."""
-    limits = np.quantile(good, np.linspace(0.05, 0.95, 91))
-    ours = 1 - np.searchsorted(np.sort(good), limits, side="left") / len(good)
-    theirs = 1 - np.searchsorted(np.sort(mixed), limits, side="left") / len(mixed)
-    slack = np.sqrt(np.log(40) / 2) * (1 / np.sqrt(len(good)) + 1 / np.sqrt(len(mixed)))
+def estimate_prior(good: np.ndarray, theirs: np.ndarray, count: int) -> float:
+    """Share of good texts in the mixture: the least ratio of the upper tails of its scores and theirs.
+
+    ``good`` has the good texts' scores, and ``theirs`` the share of the ``count`` mixed texts
+    that reach each of the ``tail_limits`` of ``good``.
+    """
+    ours = 1 - np.searchsorted(np.sort(good), tail_limits(good), side="left") / len(good)
+    slack = np.sqrt(np.log(40) / 2) * (1 / np.sqrt(len(good)) + 1 / np.sqrt(count))
     best = np.argmin((theirs + slack) / np.maximum(ours, 1e-9))
     return float(np.clip(theirs[best] / max(ours[best], 1e-9), 0.05, 0.98))
 
 
-def fit(good: np.ndarray, mixed: np.ndarray, steps: int = 400) -> Scorer:
-    """A scorer from the measures of good and of unlabelled texts."""
-    count = int(np.clip(min(len(good), len(mixed)) // _TEXTS_A_RANGE, 4, _RANGES))
-    edges = np.stack([np.quantile(mixed[:, i], np.linspace(0, 1, count + 2)[1:-1]) for i in range(len(MEASURES))])
+def tail_limits(good: np.ndarray) -> np.ndarray:
+    return np.quantile(good, np.linspace(0.05, 0.95, 91))
+
+
+def value_ranges(rows: DataFrame, count: int) -> np.ndarray:
+    """Upper ends of ``count`` ranges of each measure, all but the last, that hold about equally many of ``rows``.
+
+    Values are counted by their first digits, which gives a short table of counts however many
+    rows there are, and the same ends in every run.
+    """
+    columns = measures()
+    digits = F.expr("pow(10, floor(log10(value)) - 3)")
+    each = rows.select(F.posexplode(F.array(*(columns[x] for x in MEASURES))).alias("measure", "value"))
+    rounded = F.when(F.col("value") > 0, F.ceil(F.col("value") / digits) * digits).otherwise(0.0)
+    found = each.groupBy("measure", rounded.alias("value")).count().toPandas().sort_values(["measure", "value"])
+    edges = []
+    for i in range(len(MEASURES)):
+        own = found[found["measure"] == i]
+        reached = own["count"].cumsum().to_numpy()
+        edges.append(own["value"].to_numpy(float)[np.searchsorted(reached, np.linspace(0, 1, count + 2)[1:-1] * reached[-1])])
+    return np.stack(edges)
+
+
+def fit(good: np.ndarray, others: DataFrame, steps: int = 400) -> Scorer | None:
+    """A scorer from the measures of good texts and the counts of all unlabelled ones; None if there are none of these."""
+    number = others.count()
+    if not number:
+        return None
+    mixed = _values(sampled(others, MOST_UNLABELLED, 2))
+    count = int(np.clip(min(len(good), number) // _TEXTS_A_RANGE, 4, _RANGES))
+    edges = value_ranges(others, count)
     apart = Scorer(edges, np.zeros(len(MEASURES) * (count + 1) + 1))
     g, m = apart.ranges(good), apart.ranges(mixed)
-    _descend(apart, g[::2], m[::2], 0.5, steps // 4)
-    prior = estimate_prior(apart.raw(g[1::2]), apart.raw(m[1::2])) if min(len(g), len(m)) > 1 else 0.5
+    teaching = chosen(min(0.5, MOST_UNLABELLED / 2 / number), 3)
+    taught, rest = apart.ranges(_values(others.where(teaching))), others.where(~teaching)
+    prior, left = 0.5, number - len(taught)
+    if len(g) > 1 and len(taught) and left:
+        _descend(apart, g[::2], taught, 0.5, steps // 4)
+        held = apart.raw(g[1::2])
+        limits = [F.lit(float(x)) for x in tail_limits(held)]
+        tails = rest.select(apart.total().alias("raw")).agg(*(F.avg((F.col("raw") >= x).cast("double")) for x in limits)).first()
+        prior = estimate_prior(held, np.array(tails, dtype=float), left)
     scorer = Scorer(edges, np.zeros_like(apart.weights))
     _descend(scorer, g, m, prior, steps)
     return scorer
@@ -135,8 +176,7 @@ def learn_scorer(counts: DataFrame, labels: DataFrame) -> Scorer | None:
     trusted = learning.where("quality = 1").select("doc_id").distinct()
     good = _values(sampled(trusted, MOST_GOOD, 1).join(counts, "doc_id"))
     others = counts.where(~held_out()).join(labels.select(F.col("doc_id").cast("bigint")).distinct(), "doc_id", "left_anti")
-    mixed = _values(sampled(others, MOST_UNLABELLED, 2))
-    return fit(good, mixed) if len(good) and len(mixed) else None
+    return fit(good, others) if len(good) else None
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:

@@ -101,19 +101,22 @@ def first_reason(rules: list[Rule], columns: dict[str, Column]) -> Column:
     return reason
 
 
+def chosen(share: float, seed: int) -> Column:
+    """Whether a hash of ``doc_id`` puts a row into a fixed sample of about this share, below 1."""
+    return F.xxhash64("doc_id", F.lit(seed)) < int((2 * share - 1) * 2**63)
+
+
 def sampled(rows: DataFrame, most: int, seed: int) -> DataFrame:
-    """About ``most`` of the rows at most, chosen by a hash of ``doc_id``."""
+    """All rows, or about ``most`` of them, chosen by a hash of ``doc_id`` and so the same in every run."""
     share = most / max(rows.count(), 1)
-    if share >= 1:
-        return rows
-    return rows.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_000)) < int(share * 1_000_000)).limit(most)
+    return rows if share >= 1 else rows.where(chosen(share, seed))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Counts and verdict for each row of ``docs`` (``doc_id``, ``text``).
 
     ``labels`` has ``doc_id`` and ``quality``, 0 for a poor text and 1 for a good one; other
-    values are ignored. At most ``MOST_LABELS`` of them are used.
+    values are ignored, and a document labelled both ways is poor. About ``MOST_LABELS`` of them are used at most.
 
     Returns ``doc_id``, the counts, ``base_failed`` (under 10 words, or over 20 % of the
     words in repeated runs of five), ``reason`` (the learned rule that holds) and ``kept``.
@@ -121,7 +124,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     learned rules, and the base rules decide alone.
     """
     counts = stored(text_statistics(docs.withColumn("doc_id", F.col("doc_id").cast("bigint")), ["doc_id"]), "quality-counts")
-    known = labels.where("quality in (0, 1)").select(F.col("doc_id").cast("bigint"), "quality").dropDuplicates(["doc_id"])
+    known = labels.where("quality in (0, 1)").groupBy(F.col("doc_id").cast("bigint").alias("doc_id")).agg(F.min("quality").alias("quality"))
     columns = measures()
     rows = sampled(known, MOST_LABELS, 1).join(counts, "doc_id").select("doc_id", "quality", *(columns[x].alias(x) for x in MEASURES)).toPandas()
     rows = rows.sort_values("doc_id", kind="stable")
