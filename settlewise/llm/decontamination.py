@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from settlewise.llm.frames import other_columns, stored
+from settlewise.llm.frames import other_columns, set_apart, stored
 from settlewise.llm.word_arrays import ALPHANUMERIC, Words, sliced, words_of
 
 #: Characters of benchmark text that are sent to the tasks at once.
@@ -208,3 +208,9 @@ def _scan(docs: DataFrame, compute, names: list[str]) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in names), *compute(batch)], names=order)
 
     return docs.select(*(f"`{x}`" for x in names), "hit_items", "hit_spans").mapInArrow(run, schema)
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``mark_contamination`` finds clean, with all their columns as they are."""
+    rows, own = set_apart(docs, ["doc_id", "text"])
+    return mark_contamination(rows, benchmark).where("not contaminated").select(*own)

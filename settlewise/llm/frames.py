@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +36,12 @@ def other_columns(df: DataFrame, names: Sequence[str]) -> list[str]:
     return [name for name in df.columns if name.lower() not in taken]
 
 
+def set_apart(df: DataFrame, used: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """``df`` with every column but ``used`` under a name that no operator takes, and what restores the names."""
+    names = [name if name in used else f"own_{i}" for i, name in enumerate(df.columns)]
+    return df.toDF(*names), [F.col(name).alias(before) for name, before in zip(names, df.columns, strict=True)]
+
+
 def add_text_columns(df: DataFrame, compute: Callable[[pa.Array], Sequence[pa.Array]], fields: str,
                      column: str = "text", keep: Sequence[str] | None = None) -> DataFrame:
     """``df`` with the columns ``fields`` that ``compute`` makes from slices of its text column.

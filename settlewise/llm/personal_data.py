@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlewise.llm.frames import other_columns, stored
+from settlewise.llm.frames import set_apart, stored
 
 #: In the order in which spans are listed.
 KINDS = ("email", "ip", "card", "phone", "secret")
@@ -83,9 +83,25 @@ _FOR = {
 }
 _AGAINST = "version|release|section|chapter|isbn|order|invoice|commit|revision|checksum|sha|md5|uuid"
 
+_BLOCK = 128
 _SPAN = "array<struct<kind:int,start:bigint,stop:bigint,base:boolean,votes:struct<form:int,gazetteer:int,context:int>>>"
 
 
+def _scan(rows: str, zero: str, following: str, made: str, fields: str) -> str:
+    """An array with ``made`` of each entry ``x`` of ``rows`` and the state ``s`` before it.
+
+    The state is a number that starts at ``zero`` and turns into ``following`` after each entry.
+    An appended array is copied, so entries are appended to short blocks first. That keeps the
+    work in proportion to the number of entries.
+    """
+    block = f"""aggregate(slice(p, b * {_BLOCK} + 1, {_BLOCK}), named_struct('s', t.s, 'made', cast(array() as array<struct<{fields}>>)),
+        (u, x) -> element_at(transform(array(u.s), s -> named_struct('s', {following}, 'made', array_append(u.made, {made}))), 1))"""
+    return f"""element_at(transform(array({rows}), p -> if(size(p) = 0, cast(array() as array<struct<{fields}>>), aggregate(
+        sequence(0, cast((size(p) - 1) div {_BLOCK} as int)), named_struct('s', {zero}, 'blocks', cast(array() as array<array<struct<{fields}>>>)),
+        (t, b) -> element_at(transform(array({block}), r -> named_struct('s', r.s, 'blocks', array_append(t.blocks, r.made))), 1),
+        t -> flatten(t.blocks)))), 1)"""
+
+
 def _matches(kind: str) -> Column:
     """Spans of one kind in the column ``__text``, in order, with votes on each."""
     number, pattern = KINDS.index(kind), _PATTERNS[kind].replace("\\", "\\\\")
@@ -97,16 +113,13 @@ def _matches(kind: str) -> Column:
             expression = expression.replace(name, full)
         return expression
 
-    located = f"""aggregate(
-        zip_with(split(__text, '{pattern}', -1), regexp_extract_all(__text, '{pattern}', 0),
-                 (gap, value) -> named_struct('gap', gap, 'value', value)),
-        named_struct('at', 0L, 'found', cast(array() as array<struct<start:bigint,value:string,digits:string,near:string>>)),
-        (s, x) -> named_struct(
-            'at', s.at + length(x.gap) + coalesce(length(x.value), 0),
-            'found', if(x.value is null or length(x.value) < 5, s.found, array_append(s.found, named_struct(
-                'start', s.at + length(x.gap), 'value', x.value,
-                'digits', regexp_replace(x.value, '[^0-9]', ''), 'near', right(x.gap, 30))))),
-        s -> s.found)"""
+    pieces = f"""zip_with(split(__text, '{pattern}', -1), regexp_extract_all(__text, '{pattern}', 0),
+        (gap, value) -> named_struct('gap', gap, 'value', value))"""
+    placed = _scan(pieces, "0L", "s + length(x.gap) + coalesce(length(x.value), 0)",
+                   "named_struct('start', s + length(x.gap), 'value', x.value, 'near', right(x.gap, 30))",
+                   "start:bigint,value:string,near:string")
+    located = f"""transform(filter({placed}, x -> length(x.value) >= 5), x -> named_struct(
+        'start', x.start, 'value', x.value, 'digits', regexp_replace(x.value, '[^0-9]', ''), 'near', x.near))"""
     judged = f"""transform({located}, x -> named_struct(
         'kind', {number}, 'start', x.start, 'stop', x.start + length(x.value), 'base', {named(_VALID[kind])},
         'votes', named_struct('form', cast({named(_FORM[kind])} as int), 'gazetteer', {named(_GAZETTEER[kind])}, 'context', {named(context)}),
@@ -170,11 +183,16 @@ def learn_weights(found: DataFrame) -> dict[tuple[int, ...], bool]:
 
 
 def _accepted(verdicts: dict[tuple[int, ...], bool]) -> Column:
-    """Base spans and the accepted candidates that overlap none of them, by kind and start."""
+    """Base spans and the accepted candidates that overlap none of them."""
     yes = ", ".join("'" + ":".join(map(str, key)) + "'" for key, value in verdicts.items() if value) or "''"
-    return F.expr(f"""concat(filter(found, x -> x.base), filter(found, x -> not x.base
-        and concat_ws(':', x.kind, x.votes.form, x.votes.gazetteer, x.votes.context) in ({yes})
-        and not exists(found, b -> b.base and b.start < x.stop and x.start < b.stop)))""")
+    fields = "start:bigint,stop:bigint,kind:int,base:boolean,free:boolean"
+    wanted = f"""filter(found, x -> x.base or concat_ws(':', x.kind, x.votes.form, x.votes.gazetteer, x.votes.context) in ({yes}))"""
+    ordered = f"""array_sort(transform({wanted}, x -> named_struct('start', x.start, 'stop', x.stop, 'kind', x.kind, 'base', x.base, 'free', true)))"""
+    # Once from each side: no base span reaches into a candidate that is free of those before and after it.
+    spans = "named_struct('start', x.start, 'stop', x.stop, 'kind', x.kind, 'base', x.base, 'free', x.free and {})"
+    ahead = _scan(ordered, "0L", "if(x.base, greatest(s, x.stop), s)", spans.format("x.start >= s"), fields)
+    back = _scan(f"reverse({ahead})", f"{2**62}L", "if(x.base, least(s, x.start), s)", spans.format("x.stop <= s"), fields)
+    return F.expr(f"if(exists(found, x -> not x.base), filter({back}, x -> x.base or x.free), {ordered})")
 
 
 def _listed(spans: str) -> Column:
@@ -200,10 +218,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
 def mask_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind, as in ``[EMAIL]``.
 
-    Overlapping spans are masked as one, under the kind of the first. A null text stays null.
+    Overlapping spans are masked as one, under the kind of the first. A null text stays null,
+    and other columns stay as they are, whatever their names.
     """
-    names = other_columns(docs, [])
-    found = candidates(docs, names)
+    rows, own = set_apart(docs, ["text"])
+    found = candidates(rows, rows.columns)
     verdicts = learn_weights(found)
     tags = ", ".join(f"'[{x.upper()}]'" for x in KINDS)
     by_start = F.transform(_accepted(verdicts), lambda x: F.struct(x.start.alias("start"), x.stop.alias("stop"), x.kind.alias("kind")))
@@ -212,5 +231,5 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         (s, x) -> if(x.start < s.at, named_struct('at', greatest(s.at, x.stop), 'out', s.out), named_struct('at', x.stop,
             'out', concat(s.out, substring(text, cast(s.at + 1 as int), cast(x.start - s.at as int)), element_at(array({tags}), x.kind + 1)))),
         s -> concat(s.out, substring(text, cast(s.at + 1 as int)))))""")
-    return spans.withColumn("text", masked).select(*(f"`{x}`" for x in names))
+    return spans.withColumn("text", masked).select(*own)
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -25,6 +27,7 @@ from settlewise.llm import (
     token_rollup,
 )
 from settlewise.llm.components import connected_components
+from settlewise.llm.text_statistics import text_statistics
 
 DOCS = "doc_id bigint, text string, n_words string"
 BYTE_LEVEL = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -185,6 +188,77 @@ def test_personal_data(spark):
     assert masked[3] == "call [PHONE]." and masked[4] is None and masked[1].startswith("é [EMAIL][EMAIL], [IP] or")
 
 
+PATTERNS = {
+    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
+    "ip": r"[0-9]+(?:\.[0-9]+)(?:\.[0-9]+)(?:\.[0-9]+)",
+    "card": r"[0-9](?:[ -]?[0-9])+",
+    "phone": r"\+[0-9][ ().0-9-]+[0-9]",
+}
+
+
+def is_personal(kind: str, value: str) -> bool:
+    digits = [int(x) for x in value if x.isdigit()]
+    if kind == "ip":
+        return all(int(x) <= 255 for x in value.split("."))
+    if kind == "card":
+        doubled = [x if i % 2 == 0 else sum(divmod(2 * x, 10)) for i, x in enumerate(reversed(digits))]
+        return 13 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+    return kind == "email" or 9 <= len(digits) <= 15
+
+
+def test_base_spans_against_plain_search(spark):
+    """Random texts made up of the characters that matter, some with more matches than one block holds."""
+    rng = random.Random(12)
+    parts = ["a", "@", ".", "-", "+", " ", "é", "7", "42", "255", "4111 1111 1111 1111", "10.0.0.1", "x@y.de", "+49 30 1234567", "(", ")"]
+    texts = ["".join(rng.choice(parts) for _ in range(size)) for size in [*range(60), 3_000, 20_000]]
+    want = {}
+    for i, text in enumerate(texts):
+        spans = [(kind, m) for kind, pattern in PATTERNS.items() for m in re.finditer(pattern, text) if is_personal(kind, m.group())]
+        want[i] = ",".join(f"{kind}:{m.start()}:{m.end()}" for kind, m in spans)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = personal_data.find_personal_data(df).collect()
+    assert {r.doc_id: r.base_spans for r in found} == want
+    for r in found:
+        assert set(filter(None, r.base_spans.split(","))) <= set(r.spans.split(","))
+
+
+def test_own_columns_survive_masking_and_decontamination(spark):
+    rows = spark.createDataFrame([("mine", 1, "mail a@b.org now", "x", None), (None, None, None, None, "y")],
+                                 "found string, doc_id bigint, text string, n_words string, contaminated string")
+    masked = personal_data.mask_personal_data(rows)
+    assert masked.columns == rows.columns
+    assert {tuple(r) for r in masked.collect()} == {("mine", 1, "mail [EMAIL] now", "x", None), (None, None, None, None, "y")}
+    clean = decontamination.drop_contaminated(rows, spark.createDataFrame([("1", "other words")], "item_id string, text string"))
+    assert clean.columns == rows.columns and {tuple(r) for r in clean.collect()} == {tuple(r) for r in rows.collect()}
+
+
+def test_deeply_nested_page_takes_memory_in_proportion():
+    tracemalloc.start()
+    assert html_text.main_text("<div>some text" * 8_000).count("\n") == 7_999
+    assert tracemalloc.get_traced_memory()[1] < 20_000_000
+    tracemalloc.stop()
+
+
+def test_page_tables_without_rows_or_with_an_own_text(spark):
+    pages = spark.createDataFrame([(1, "<p>Body", "own")], "page_id bigint, html string, text string")
+    assert [tuple(r) for r in html_text.extract_text(pages).collect()] == [(1, "Body")]
+    assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+def test_text_counts_against_a_plain_version(docs):
+    df, rows = docs
+    want = []
+    for i, text in rows:
+        text = text or ""
+        words, lines = text.split(), [x for x in text.split("\n") if x.split()]
+        runs = [tuple(words[j : j + 5]) for j in range(len(words) - 4)]
+        often = Counter(runs)
+        repeated = {j + k for j, run in enumerate(runs) if often[run] > 1 for k in range(5)}
+        want.append((str(i), len(words), sum(map(len, words)), sum(text.count(x) for x in "#*$%&|<>"), len(lines) - len(set(lines)), len(repeated)))
+    found = text_statistics(df, ["doc_id"]).select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words").collect()
+    assert sorted((str(r[0]), *r[1:]) for r in found) == sorted(want)
+
+
 def test_main_text_of_a_page():
     page = """<html><head><title>T</title><script>var a="</p>";</script></head><body><nav><a href="/">Home</a></nav>
         <div class="ad">Buy</div><article><h1>Head &amp; tail</h1><p><b>First\n  block here<br><p>Ok.</p></article>
