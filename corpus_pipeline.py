@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlewise.llm.decontamination import mark_contamination
+from settlewise.llm.decontamination import drop_contaminated
 from settlewise.llm.jobs import tokenizer_file
 from settlewise.llm.near_dedup import drop_near_copies
 from settlewise.llm.packing import pack_documents
@@ -29,8 +29,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, location: str) -> DataFram
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents that benchmark passages do not make up to a twentieth or more."""
-    marked = mark_contamination(docs, spark.read.parquet(f"{location}/benchmark.parquet"))
-    return marked.where("not contaminated").select(*docs.columns)
+    return drop_contaminated(docs, spark.read.parquet(f"{location}/benchmark.parquet"))
 
 
 def masked(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
