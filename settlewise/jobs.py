@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from settlewise.functions.calendar import utc_date
 from settlewise.functions.numeric import rate6
 from settlewise.operators import analytics, lineage, median, ranking, windows
-from settlewise.plans import approximate, audits, histories, insights, models, pipelines, reports
+from settlewise.plans import approximate, attribution, audits, histories, insights, models, pipelines, reports, trends
 from settlewise.plans import warehouse as wh
 from settlewise.session import job_dir, run_dir
 from settlewise.sources import conform
@@ -289,6 +289,58 @@ def heavy_hitter_shops(spark: SparkSession, location: str) -> DataFrame:
     return approximate.heavy_hitter_shops(Inputs(spark, location).orders)
 
 
+# Clicks and the orders they earn.
+
+def _credited_orders(spark: SparkSession, location: str, inputs: Inputs) -> DataFrame:
+    """All current orders with the click that earned each, written as the table ``credited_order``."""
+    rows = attribution.credited_orders(inputs.orders, inputs.clicks)
+    folder = job_dir(spark, "credited_order", location)
+    io.write_table(rows.withColumn("pay_date", F.to_date("pay_time")), folder, "credited_order", ("pay_date",))
+    return io.read_table(spark, folder, "credited_order")
+
+
+def creator_scorecard(spark: SparkSession, location: str) -> DataFrame:
+    inputs = Inputs(spark, location)
+    return attribution.creator_scorecard(_credited_orders(spark, location, inputs), inputs.clicks)
+
+
+def sku_funnel(spark: SparkSession, location: str) -> DataFrame:
+    inputs = Inputs(spark, location)
+    return attribution.sku_funnel(attribution.credited_orders(inputs.orders, inputs.clicks), inputs.clicks)
+
+
+# Trends and shifts.
+
+def settlement_aging(spark: SparkSession, location: str) -> DataFrame:
+    return trends.settlement_aging(Inputs(spark, location).posted)
+
+
+def refund_reason_trend(spark: SparkSession, location: str) -> DataFrame:
+    return trends.refund_reason_trend(Inputs(spark, location).orders)
+
+
+def agreement_forecast(spark: SparkSession, location: str) -> DataFrame:
+    inputs = Inputs(spark, location)
+    return trends.agreement_forecast(inputs.orders, inputs.shop)
+
+
+def outcome_curve_by_channel(spark: SparkSession, location: str) -> DataFrame:
+    return trends.outcome_curve_by_channel(Inputs(spark, location).orders)
+
+
+def redemption_rate_bridge(spark: SparkSession, location: str) -> DataFrame:
+    return trends.redemption_rate_bridge(Inputs(spark, location).orders)
+
+
+def shop_gmv_alerts(spark: SparkSession, location: str) -> DataFrame:
+    return trends.shop_gmv_alerts(Inputs(spark, location).orders)
+
+
+def quadrant_migration(spark: SparkSession, location: str) -> DataFrame:
+    inputs = Inputs(spark, location)
+    return trends.quadrant_migration(inputs.posted, inputs.shop, inputs.last_posted_day)
+
+
 # Learned analyses.
 
 def refund_risk_model(spark: SparkSession, location: str) -> DataFrame:

@@ -87,6 +87,17 @@ TRAFFIC_LOG = _struct(
     ("ingest_time", T.TimestampType()),
 )
 
+VOUCHER_CLICK = _struct(
+    ("click_id", T.LongType()),
+    ("click_time", T.TimestampNTZType()),
+    ("user_id", T.LongType()),
+    ("sku_id", T.LongType()),
+    ("channel", T.StringType()),
+    ("creator_id", T.LongType()),
+    ("detail_view", FLAG),
+    ("ingest_time", T.TimestampType()),
+)
+
 SHOP_METRIC = _struct(
     ("stat_date", T.DateType()),
     ("shop_id", T.LongType()),

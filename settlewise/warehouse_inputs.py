@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from settlewise.plans import warehouse as wh
 from settlewise.sources.catalog import last_partition, qualified
+from settlewise.sources.schemas import VOUCHER_CLICK
 from settlewise.sources.tables import read_table
 
 
@@ -70,6 +71,11 @@ class Inputs:
     def orders(self) -> DataFrame:
         return wh.conform_orders(self.raw("voucher_order"))
 
+    @cached_property
+    def clicks(self) -> DataFrame:
+        """The click log, which not every source has; repeated deliveries are still in it."""
+        return read_table(self.spark, self.location, "voucher_click", VOUCHER_CLICK)
+
     @cached_property
     def posted(self) -> DataFrame:
         return wh.conform_shop_metric(self.raw("shop_metric"))

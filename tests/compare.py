@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("shop", "sku", "voucher_order", "traffic_log", "shop_metric")
+TABLES = ("shop", "sku", "voucher_order", "voucher_click", "traffic_log", "shop_metric")
 
 
 def duck(location: str):
