@@ -20,6 +20,7 @@ from settlewise.plans import reports
 from settlewise.plans import warehouse as wh
 from settlewise.sources import catalog
 from settlewise.sources import tables as io
+from settlewise.sources.csv_exports import read_csv_export, store_rejects
 from settlewise.warehouse_inputs import CatalogInputs, Inputs
 
 # Warehouse tables of the nightly rebuild, with their partition columns.
@@ -256,3 +257,19 @@ def _write_batch_changes(versions: DataFrame, days: list[_dt.date], path: str) -
         F.sum("orders").cast("bigint").alias("orders"),
         *[F.sum(c).cast("decimal(18,2)").alias(c) for c in ("pay_gmv", "writeoff_gmv", "refund_amount")])
     deltas.write.mode("overwrite").partitionBy("batch_day").parquet(path)
+
+
+def import_csv_orders(spark: SparkSession, exports: str, folder: str) -> DataFrame:
+    """Load order exports that arrive as CSV files below ``exports`` into tables in ``folder``.
+
+    Damaged records go to ``voucher_order_rejects``. Of the others, the latest of each order goes to
+    ``imported_order``. Returns for each order how many ``records`` came, how many of them were
+    ``damaged``, and what was loaded; nulls if all its records are damaged.
+    """
+    intact, damaged = read_csv_export(spark, exports, "voucher_order", folder)
+    rejects = store_rejects(damaged, folder, "voucher_order")
+    loaded = spark.read.parquet(io.write_table(wh.conform_orders(intact), folder, "imported_order"))
+    both = intact.select("order_id", F.lit(0).alias("_bad")).unionByName(rejects.select("order_id", F.lit(1).alias("_bad")))
+    counts = both.groupBy("order_id").agg(F.count("*").alias("records"), F.sum("_bad").cast("bigint").alias("damaged"))
+    values = loaded.select("order_id", "channel", "user_pay", "pay_time", "refund_amount", "refund_reason", "created_at")
+    return counts.join(values, "order_id", "left")
