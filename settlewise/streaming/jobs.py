@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the order and traffic exports.
 
 Each job reads a landing path as a file stream, keeps what it must remember in
-Spark's checkpointed state store, and writes every micro-batch through
+Spark's checkpointed state store or in tables of its own, and writes every micro-batch through
 ``foreachBatch`` into a folder keyed by the batch id. A replayed batch rewrites
 its own folder, so restarts never double count, and the current table is the
 compaction of those folders (latest row per key, or the sum of signed changes).
@@ -11,17 +11,14 @@ re-runs the job with the same target to continue from its checkpoint.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from settlewise.functions.calendar import wallclock_micros
 from settlewise.functions.numeric import count_decimal, ratio
 from settlewise.functions.text import text_key
+from settlewise.operators.windows import latest_version
 from settlewise.plans import warehouse as wh
 from settlewise.sources import tables as io
 from settlewise.sources.schemas import TRAFFIC_LOG, VOUCHER_ORDER
@@ -115,51 +112,38 @@ def order_table(spark: SparkSession, target: str) -> DataFrame:
 
 # Signed changes of order versions, for additive daily totals.
 
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("order_id", T.LongType()),
-    T.StructField("sign", T.IntegerType()),
-    T.StructField("dt", T.DateType()),
-    T.StructField("shop_id", T.LongType()),
-    T.StructField("user_pay", T.DecimalType(10, 2)),
-    T.StructField("writeoff_gmv", T.DecimalType(10, 2)),
-    T.StructField("refund_amount", T.DecimalType(10, 2)),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("created_us", T.LongType()),
-    T.StructField("dt", T.DateType()),
-    T.StructField("shop_id", T.LongType()),
-    T.StructField("user_pay", T.DecimalType(10, 2)),
-    T.StructField("writeoff_gmv", T.DecimalType(10, 2)),
-    T.StructField("refund_amount", T.DecimalType(10, 2)),
-])
-_VALUE_COLUMNS = ["dt", "shop_id", "user_pay", "writeoff_gmv", "refund_amount"]
-
-
-def _version_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per order: when a newer version arrives, retract the applied one and add the new one."""
-    pdf = pd.concat(list(batches), ignore_index=True)
-    newest = pdf.loc[pdf["created_us"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= newest["created_us"]:
-        return
-    rows = []
-    if old is not None:
-        rows.append({"order_id": key[0], "sign": -1, **dict(zip(_VALUE_COLUMNS, old[1:]))})
-    values = [newest["dt"], int(newest["shop_id"]), newest["user_pay"], newest["writeoff_gmv"],
-              newest["refund_amount"]]
-    rows.append({"order_id": key[0], "sign": 1, **dict(zip(_VALUE_COLUMNS, values))})
-    state.update((int(newest["created_us"]), *values))
-    yield pd.DataFrame(rows, columns=[f.name for f in CHANGE_SCHEMA.fields])
-
-
-def _order_changes(stream: DataFrame) -> DataFrame:
+_DAILY_VALUES = ["dt", "shop_id", "user_pay", "writeoff_gmv", "refund_amount"]
+
+
+def _order_versions(stream: DataFrame) -> DataFrame:
     zero = F.lit(0).cast("decimal(10,2)")
-    slim = stream.select(
-        "order_id", F.unix_micros("created_at").alias("created_us"), F.to_date("pay_time").alias("dt"), "shop_id",
-        "user_pay", F.coalesce("writeoff_gmv", zero).alias("writeoff_gmv"),
-        F.coalesce("refund_amount", zero).alias("refund_amount"))
-    return slim.groupBy("order_id").applyInPandasWithState(
-        _version_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    return stream.select(
+        "order_id", "created_at", F.to_date("pay_time").alias("dt"), "shop_id", "user_pay",
+        F.coalesce("writeoff_gmv", zero).alias("writeoff_gmv"), F.coalesce("refund_amount", zero).alias("refund_amount"))
+
+
+def _order_changes(spark: SparkSession, batch: DataFrame, batch_id: int, kept: str) -> DataFrame:
+    """How a batch changes the current orders: a newer version retracts the applied one and adds itself.
+
+    The newest version of each order in the batch is written to ``kept``, where later batches
+    find it. The applied version is the newest of all earlier batches, and only
+    orders that arrived again are looked up there.
+    """
+    latest_version(batch, ["order_id"], "created_at").write.mode("overwrite").parquet(f"{kept}/batch_id={batch_id}")
+    arrived = spark.read.parquet(f"{kept}/batch_id={batch_id}")
+    if batch_id == 0:
+        return arrived.select(F.lit(1).alias("sign"), *_DAILY_VALUES)
+    # Named one by one, so a missing batch is an error and not a wrong total.
+    earlier = spark.read.parquet(*(f"{kept}/batch_id={i}" for i in range(batch_id)))
+    again = earlier.join(arrived.select("order_id"), "order_id", "left_semi")
+    version = F.struct("created_at", *_DAILY_VALUES)
+    both = arrived.withColumn("_new", F.lit(True)).unionByName(again.withColumn("_new", F.lit(False)))
+    orders = both.groupBy("order_id").agg(
+        F.max(F.when(F.col("_new"), version)).alias("new"), F.max(F.when(~F.col("_new"), version)).alias("old"))
+    newer = orders.where(F.col("old").isNull() | (F.col("new.created_at") > F.col("old.created_at")))
+    signed = F.explode(F.array(F.struct(F.lit(1).alias("sign"), F.col("new").alias("v")),
+                               F.struct(F.lit(-1).alias("sign"), F.col("old").alias("v"))))
+    return newer.select(signed.alias("c")).where("c.v is not null").select("c.sign", "c.v.*").drop("created_at")
 
 
 def _signed(c: str):
@@ -176,12 +160,14 @@ def _daily_deltas(changes: DataFrame) -> DataFrame:
 def stream_shop_daily_gmv(spark: SparkSession, source: str, target: str, max_files: int | None = None) -> DataFrame:
     """Daily order count and money per shop, maintained as order versions arrive.
 
-    The state store keeps each order's applied version; a newer version turns
-    into a retraction of the old one and an addition of the new one, so late
-    loads and state changes of old orders move the right days.
+    Each order's applied version is kept; a newer version turns into a
+    retraction of the old one and an addition of the new one, so late loads and
+    state changes of old orders move the right days.
     """
-    changes = _order_changes(_read(spark, source, VOUCHER_ORDER, max_files))
-    _run(changes, _batch_log(f"{target}/daily_changes", lambda b, _: _daily_deltas(b)),
+    def deltas(batch: DataFrame, batch_id: int) -> DataFrame:
+        return _daily_deltas(_order_changes(spark, batch, batch_id, f"{target}/order_versions"))
+
+    _run(_order_versions(_read(spark, source, VOUCHER_ORDER, max_files)), _batch_log(f"{target}/daily_changes", deltas),
          f"{target}/checkpoint", "append")
     return shop_daily_table(spark, target)
 
@@ -222,7 +208,8 @@ def stream_rebate_alerts(spark: SparkSession, source: str, shop_location: str, t
                     "writeoff_gmv decimal(18,2), refund_amount decimal(18,2)")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        deltas = _daily_deltas(batch).withColumnRenamed("dt", "stat_date").withColumnRenamed("user_pay", "pay_gmv")
+        changes = _order_changes(spark, batch, batch_id, f"{target}/order_versions")
+        deltas = _daily_deltas(changes).withColumnRenamed("dt", "stat_date").withColumnRenamed("user_pay", "pay_gmv")
         prev = _latest_snapshot(spark, f"{target}/daily", batch_id)
         base = spark.read.parquet(prev) if prev else spark.createDataFrame([], daily_schema)
         merged = base.unionByName(deltas).groupBy("stat_date", "shop_id").agg(
@@ -249,8 +236,7 @@ def stream_rebate_alerts(spark: SparkSession, source: str, shop_location: str, t
         ).where(F.col("action").isNotNull())
         changes.write.mode("overwrite").parquet(f"{target}/alert_changes/batch_id={batch_id}")
 
-    changes = _order_changes(_read(spark, source, VOUCHER_ORDER, max_files))
-    _run(changes, apply, f"{target}/checkpoint", "append")
+    _run(_order_versions(_read(spark, source, VOUCHER_ORDER, max_files)), apply, f"{target}/checkpoint", "append")
     return rebate_alert_table(spark, target)
 
 

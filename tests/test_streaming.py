@@ -119,6 +119,20 @@ def test_restated_order_retracts_and_restores_an_alert(spark, workdir):
     assert sorted(r.action for r in actions) == ["alert", "alert", "retract"]
 
 
+@pytest.fixture()
+def no_python_workers(spark):
+    """Tasks that call Python fail, as one call for each order takes far too long on large exports."""
+    spark.conf.set("spark.sql.execution.pyspark.python", "/no/such/python")
+    yield
+    spark.conf.unset("spark.sql.execution.pyspark.python")
+
+
+def test_rebate_alerts_call_no_python_for_orders(spark, small, workdir, no_python_workers):
+    found = streaming.stream_rebate_alerts(spark, streaming.table_glob(small, "voucher_order"), small, workdir)
+    ok, message = compare(found, duck(small), STATEMENTS["stream_rebate_alerts"])
+    assert ok, message
+
+
 @pytest.mark.parametrize("name,table,run", [
     ("stream_hourly_funnel", "traffic_log", streaming.stream_hourly_funnel),
     ("stream_late_order_quarantine", "voucher_order", streaming.stream_late_order_quarantine),
