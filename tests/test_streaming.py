@@ -133,6 +133,18 @@ def test_rebate_alerts_call_no_python_for_orders(spark, small, workdir, no_pytho
     assert ok, message
 
 
+def test_daily_totals_follow_newer_versions_only_and_call_no_python(spark, workdir, no_python_workers):
+    first = _order(1, "2025-01-05 12:00:00", "2025-01-01 10:00:00", user_pay="600.00")
+    older = _order(1, "2025-01-02 12:00:00", "2025-01-01 10:00:00", user_pay="1.00")
+    newer = _order(1, "2025-01-06 12:00:00", "2025-01-03 10:00:00", user_pay="500.00")
+    seen = []
+    for rows in ([first, first], [older, first], [newer, _order(2, "2025-01-06 12:00:00", "2025-01-03 11:00:00", user_pay="7.00")]):
+        spark.createDataFrame(rows, VOUCHER_ORDER).coalesce(1).write.mode("append").parquet(f"{workdir}/landing")
+        found = streaming.stream_shop_daily_gmv(spark, f"{workdir}/landing", f"{workdir}/target").collect()
+        seen.append([(r.dt.isoformat(), r.orders, r.pay_gmv) for r in found])
+    assert seen == [[("2025-01-01", 1, D("600.00"))]] * 2 + [[("2025-01-03", 2, D("507.00"))]]
+
+
 @pytest.mark.parametrize("name,table,run", [
     ("stream_hourly_funnel", "traffic_log", streaming.stream_hourly_funnel),
     ("stream_late_order_quarantine", "voucher_order", streaming.stream_late_order_quarantine),
