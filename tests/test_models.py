@@ -45,6 +45,20 @@ def test_refund_model_ranks_and_calibrates_recent_orders(spark, loc, workdir):
     assert models.load_refund_model(workdir) is not None
 
 
+def test_refund_model_computes_orders_once(spark, workdir):
+    inputs = Inputs(spark, scale("sf0.001"))
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(len(batch))
+            yield batch
+
+    orders = inputs.orders.mapInPandas(counted, inputs.orders.schema)
+    models.refund_risk_model(orders, inputs.sku, inputs.shop, model_dir=workdir).count()
+    assert rows.value == inputs.orders.count()
+
+
 def test_kmeans_segments_every_shop_once_and_repeatably(spark, loc):
     first = jobs.shop_kmeans_segments(spark, loc).toPandas()
     second = jobs.shop_kmeans_segments(spark, loc).toPandas()
