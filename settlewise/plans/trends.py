@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from settlewise.functions.calendar import week_start
 from settlewise.functions.numeric import count_decimal, money_sum, ratio
 from settlewise.functions.text import reason_key
+from settlewise.operators.lineage import materialize
 from settlewise.operators.windows import daily_balance, trailing_window
 from settlewise.plans.reports import shop_quadrant
 from settlewise.plans.warehouse import with_pay_date
@@ -139,21 +140,27 @@ def shop_gmv_alerts(orders: DataFrame, days: int = 28, spreads: int = 3) -> Data
     The level is the median day, and the usual distance from it the median of all distances. A day
     is reported beyond ``spreads`` such distances. Days without orders count as 0.00.
     """
-    paid = with_pay_date(orders).groupBy("shop_id", "dt").agg(money_sum("user_pay").alias("pay_gmv"))
-    calendar = daily_balance(paid.withColumnRenamed("dt", "stat_date"), ["shop_id"], "stat_date", [], paid.agg(F.max("dt")))
-    by_day = Window.partitionBy("shop_id").orderBy("stat_date")
-
-    def median(values: Column, kind: str) -> Column:
-        ordered = F.array_sort(values)
-        return ((F.get(ordered, F.lit((days - 1) // 2)) + F.get(ordered, F.lit(days // 2))) / 2).cast(kind)
-
-    before = calendar.withColumn("_before", F.collect_list("pay_gmv").over(by_day.rowsBetween(-days, -1))).where(F.size("_before") == days)
-    judged = before.withColumn("baseline", median(F.col("_before"), "decimal(20,4)")).withColumn(
-        "spread", median(F.transform("_before", lambda x: F.abs(x - F.col("baseline"))), "decimal(20,4)"))
-    distance = F.abs(F.col("pay_gmv") - F.col("baseline"))
-    return judged.where((F.col("spread") > 0) & (distance > spreads * F.col("spread"))).select(
-        "shop_id", "stat_date", F.col("pay_gmv").cast(MONEY).alias("pay_gmv"), "baseline", "spread",
-        F.when(F.col("pay_gmv") > F.col("baseline"), "surge").otherwise("drop").alias("direction")).orderBy("shop_id", "stat_date")
+    # In whole cents, so medians and distances are exact without decimals. Stored, as the last day is needed first.
+    paid = materialize(with_pay_date(orders).groupBy("shop_id", F.col("dt").alias("stat_date")).agg(
+        (money_sum("user_pay") * 100).cast("bigint").alias("cents")))
+    calendar = daily_balance(paid, ["shop_id"], "stat_date", [], paid.agg(F.max("stat_date")))
+    recent = Window.partitionBy("shop_id").orderBy("stat_date").rowsBetween(-days, -1)
+
+    def twice_median(values: Column) -> Column:
+        """Exploded, so that Spark computes it once a row and not wherever it is used."""
+        middle = F.slice(F.sort_array(values), (days + 1) // 2, 2 - days % 2)
+        return F.explode(F.transform(F.array(middle), lambda m: F.element_at(m, 1) + F.element_at(m, -1)))
+
+    before = calendar.withColumn("_before", F.collect_list("cents").over(recent)).where(F.size("_before") == days)
+    levels = before.select("*", twice_median(F.col("_before")).alias("_level"))
+    # Distances from twice the value to twice the level, so ``_spread`` is four times the spread.
+    judged = levels.select("*", twice_median(F.transform("_before", lambda x: F.abs(2 * x - F.col("_level")))).alias("_spread"))
+    distance = F.abs(2 * F.col("cents") - F.col("_level"))
+    return judged.where((F.col("_spread") > 0) & (2 * distance > spreads * F.col("_spread"))).select(
+        "shop_id", "stat_date", (F.col("cents").cast("decimal(20,0)") / 100).cast(MONEY).alias("pay_gmv"),
+        (F.col("_level").cast("decimal(20,0)") / 200).cast("decimal(20,4)").alias("baseline"),
+        (F.col("_spread").cast("decimal(20,0)") / 400).cast("decimal(20,4)").alias("spread"),
+        F.when(2 * F.col("cents") > F.col("_level"), "surge").otherwise("drop").alias("direction")).orderBy("shop_id", "stat_date")
 
 
 def quadrant_migration(posted: DataFrame, shop: DataFrame, last_day: date | None, days: int = 30) -> DataFrame:

@@ -85,6 +85,11 @@ def test_alerts_against_a_plain_version(spark):
     assert want and sorted(want) == tuples(trends.shop_gmv_alerts(orders_of(spark, rows)))
 
 
+def test_alerts_sort_each_day_once_for_a_median(spark):
+    plan = trends.shop_gmv_alerts(orders_of(spark, random_orders(5, 1)))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("sort_array(") + plan.count("array_sort(") == 2
+
+
 def test_effects_add_up_to_the_change_of_the_rate(spark):
     orders = jobs.Inputs(spark, scale("sf0.01")).orders
     rows = trends.redemption_rate_bridge(orders).collect()
