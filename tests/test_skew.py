@@ -24,7 +24,7 @@ def skewed(tmp_path_factory):
     """Copies of the smallest tables where the hot shop's orders are repeated under new order ids."""
     source = scale("sf0.001")
     folder = str(tmp_path_factory.mktemp("skewed"))
-    for name in ("shop", "sku", "traffic_log", "shop_metric"):
+    for name in ("shop", "sku", "voucher_click", "traffic_log", "shop_metric"):
         shutil.copy(os.path.join(source, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
     orders = pq.read_table(os.path.join(source, "voucher_order.parquet"))
     hot = orders.filter(pc.equal(orders["shop_id"], HOT_SHOP))
