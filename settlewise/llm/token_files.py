@@ -23,15 +23,13 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from settlewise.llm.tokenizing import encoder, read_definition
+from settlewise.llm.tokenizing import TEXT_AT_ONCE, encoder, read_definition
 from settlewise.llm.word_arrays import sliced
 
 MAGIC = b"TOKBITS1"
 BLOCK_IDS = 1 << 16
 #: Text aimed at for one file; a range of document ids never splits one document.
 FILE_CHARS = 48_000_000
-#: Words that a writing task remembers; it holds one block of ids besides, so there is room for many.
-REMEMBERED_WORDS = 250_000
 #: The id that stands for a missing document id.
 NO_ID = -(1 << 63)
 
@@ -152,9 +150,9 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
     ordered = rows.repartitionByRange(max(least, chars // FILE_CHARS + 1), "doc_id").sortWithinPartitions("doc_id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tool, writer, first, path = encoder(definition, REMEMBERED_WORDS), None, None, ""
+        tool, writer, first, path = encoder(definition), None, None, ""
         end = np.array([end_id], np.uint32)
-        for batch in sliced(batches, "text"):
+        for batch in sliced(batches, "text", TEXT_AT_ONCE):
             if writer is None:
                 path, first = f"{folder}/{uuid.uuid4().hex}.tok", batch.column("doc_id")[0].as_py()
                 system, local = _opened(path)

@@ -1,40 +1,38 @@
 """Encoding texts with a tokenizer file.
 
 Plain byte-level tokenizers are run by ``tiktoken``, which gives the same ids from the same
-vocabulary several times faster. For those that split at white space, each distinct word is encoded
-once: byte-pair encoding treats words one by one, so a text's ids are the joined ids of its words,
-and a lookup is far cheaper than an encoding.
+vocabulary several times faster. So are those that split at white space and mark the ends of words,
+and there each distinct word of many texts is encoded once: byte-pair encoding treats words
+one by one, so a text's ids are the joined ids of its words.
 """
 
 from __future__ import annotations
 
 import json
 import os
-import re
+import unicodedata
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import regex
 import tiktoken
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
-#: Words that one worker remembers, unless told otherwise, before it begins to forget those out of use.
-MOST_WORDS = 100_000
-#: Characters that are split into words at once.
-_CHARS_AT_ONCE = 500_000
-_WORDS_A_CALL = 5_000
+#: Text that is split into words at once; the more, the fewer words are encoded again.
+TEXT_AT_ONCE = 16 << 20
 
-# The characters that Unicode calls white space, as the tokenizers' own patterns take them.
-_SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 # How byte-level tokenizers split texts: endings, letters, digits and marks, each with a space before it, and white space.
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-_WITHOUT_SPACE = re.compile(f"[^{_SPACE}]+")
 
-# Marks that tokenizers keep apart from a letter or digit before them.
-_ENDINGS = ".,;:!?"
-# Latin letters and digits; others, and the dotted I, may end in a mark once normalised.
-_LATIN_END = re.compile("[0-9A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u012f\u0131-\u024f]$").search
+# How word-level tokenizers normalise texts and split them: endings, letters, single digits and marks.
+_WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_NORMAL = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
+_WORD_SPLIT = [{"type": "Split", "pattern": {"Regex": _WORD_PIECES}, "behavior": "Removed", "invert": True},
+               {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]
 
-_LOADED: dict[tuple[int, int], TextEncoder] = {}
+_LOADED: dict[int, TextEncoder] = {}
 
 
 def _bytes_of_characters() -> dict[str, int]:
@@ -44,20 +42,36 @@ def _bytes_of_characters() -> dict[str, int]:
     return {chr(x): x for x in printable} | {chr(256 + i): x for i, x in enumerate(others)}
 
 
-def _byte_level(parts: dict) -> tiktoken.Encoding | None:
-    """A plain byte-level tokenizer by its ranks; None for any other definition, or if ids don't follow the merges."""
-    split, model = parts.get("pre_tokenizer") or {}, parts["model"]
-    plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"] and not parts.get("normalizer")
-    if not plain or model.get("dropout") or model.get("ignore_merges") or not all(x["special"] for x in parts["added_tokens"]):
+def _by_ranks(parts: dict, pattern: str) -> tiktoken.Encoding | None:
+    """The vocabulary's encoding by ranks; None if ids don't follow the merges. A space stands for the end of a word."""
+    model, as_byte = parts["model"], _bytes_of_characters()
+    if model.get("dropout") or model.get("ignore_merges") or not all(x["special"] for x in parts["added_tokens"]):
         return None
     merged = [model["vocab"]["".join(x.split(" ") if isinstance(x, str) else x)] for x in model["merges"]]
-    added = {x["content"] for x in parts["added_tokens"]}
+    added, end = {x["content"] for x in parts["added_tokens"]}, model.get("end_of_word_suffix")
     tokens = {token: i for token, i in model["vocab"].items() if token not in added}
-    if merged != sorted(set(merged)) or len(tokens) != 256 + len(merged):
+    single = sorted(set(tokens.values()) - set(merged))
+    if merged != sorted(set(merged)) or len(single) != (512 if end else 256) or end and single[-1] > merged[0]:
         return None
-    as_byte = _bytes_of_characters()
-    ranks = {bytes(as_byte[c] for c in token): i for token, i in tokens.items()}
-    return tiktoken.Encoding("byte-level", pat_str=_BYTE_LEVEL, mergeable_ranks=ranks, special_tokens={})
+    ranks = {}
+    for token, i in tokens.items():
+        core = token.removesuffix(end) if end else token
+        ranks[bytes(as_byte[c] for c in core) + b" " * (core != token)] = i
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
+
+def _byte_level(parts: dict) -> tiktoken.Encoding | None:
+    """A plain byte-level tokenizer; None for any other definition."""
+    split = parts.get("pre_tokenizer") or {}
+    plain = split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split["add_prefix_space"] and not parts.get("normalizer")
+    return _by_ranks(parts, _BYTE_LEVEL) if plain and not parts["model"].get("end_of_word_suffix") else None
+
+
+def _word_level(parts: dict) -> tiktoken.Encoding | None:
+    """A tokenizer of lower-case words, for pieces with a space after each and lines; None for any other definition."""
+    normal, split = parts.get("normalizer") or {}, parts.get("pre_tokenizer") or {}
+    plain = normal.get("normalizers") == _WORD_NORMAL and split.get("pretokenizers") == _WORD_SPLIT
+    return _by_ranks(parts, r"\n|\S+ ") if plain and parts["model"].get("end_of_word_suffix") else None
 
 
 class TextEncoder:
@@ -66,7 +80,7 @@ class TextEncoder:
     Text that looks like a special token is ordinary text.
     """
 
-    def __init__(self, definition: str, most_words: int = MOST_WORDS):
+    def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         parts = json.loads(definition)
         self.vocabulary = len({*parts["model"]["vocab"].values(), *(x["id"] for x in parts["added_tokens"])})
@@ -75,53 +89,13 @@ class TextEncoder:
         self._ranks = _byte_level(parts)
         if self._ranks:
             return
+        self._words = _word_level(parts)
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        split = parts.get("pre_tokenizer") or {}
-        normal = json.dumps(parts.get("normalizer") or {})
-        self._words, self._between = None, ""
-        if split.get("type") == "Sequence" and split["pretokenizers"][0].get("invert") and "\\\\s+" in normal:
-            self._words, self._between = _WITHOUT_SPACE, " \x01 "
-        self._mark = self._plain([self._between])[0] if self._words else []
-        if len(self._mark) != 1:
-            self._words = None
-        self._fold = "Lowercase" in normal
-        self._most_words = most_words
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-
-    def _plain(self, texts: list[str]) -> list[np.ndarray]:
+
+    def _plain(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype=self.dtype) for x in found]
-
-    def _learn(self, words: set[str]) -> None:
-        """Encode new words; one that ends a sentence is put together from the word and its marks."""
-        known, cores, ended = self._known, {}, {}
-        for word in words:
-            core = word.rstrip(_ENDINGS)
-            if len(core) < len(word) and _LATIN_END(core):
-                ended[word] = core
-            else:
-                core = word
-            cores[word] = core.lower() if self._fold and core.isascii() else core
-        ends = {word[len(core) :] for word, core in ended.items()}
-        self._encode_words(list(ends.union(cores.values()) - known.keys()))
-        known.update(zip(cores, map(known.__getitem__, cores.values())))
-        for word, core in ended.items():
-            known[word] += known[word[len(core) :]]
-
-    def _encode_words(self, words: list[str]) -> None:
-        """Encode words, many to a call, told apart by a mark that none of them holds."""
-        mark = self._between.strip(" ")
-        alone = [w for w in words if mark in w or not w.strip()]
-        self._known.update(zip(alone, (x.tobytes() for x in self._plain(alone))))
-        rest = [w for w in words if not (mark in w or not w.strip())]
-        groups = [rest[i : i + _WORDS_A_CALL] for i in range(0, len(rest), _WORDS_A_CALL)]
-        for group, ids in zip(groups, self._plain([self._between.join([*g, ""]) for g in groups])):
-            ends = np.flatnonzero(ids == self._mark[0])
-            raw, stops = ids.tobytes(), (ends * self.width).tolist()
-            starts = [0, *(x + self.width for x in stops[:-1])]
-            self._known.update(zip(group, (raw[a:b] for a, b in zip(starts, stops, strict=True)), strict=True))
+        return [np.array(x.ids, dtype=self.dtype).tobytes() for x in found]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as bytes; a null text has none."""
@@ -129,32 +103,48 @@ class TextEncoder:
         if self._ranks:
             return [np.asarray(self._ranks.encode_ordinary(x), dtype=self.dtype).tobytes() for x in texts]
         if self._words is None:
-            return [x.tobytes() for x in self._plain(texts)]
+            return self._plain(texts)
         for text in texts:
             group.append(text)
             size += len(text)
-            if size >= _CHARS_AT_ONCE:
+            if size >= TEXT_AT_ONCE:
                 out += self._joined(group)
                 group, size = [], 0
-        return out + self._joined(group)
+        return out + self._joined(group) if group else out
 
     def _joined(self, texts: list[str]) -> list[bytes]:
-        split = [self._words.findall(x) for x in texts]
-        if len(self._known) > self._most_words:
-            self._known, self._older = {}, self._known
-        words = set().union(*split) - self._known.keys()
-        again = words & self._older.keys()
-        self._known.update((x, self._older[x]) for x in again)
-        self._learn(words - again)
-        ids = self._known.__getitem__
-        return [b"".join(map(ids, x)) for x in split]
-
-
-def encoder(definition: str, most_words: int = MOST_WORDS) -> TextEncoder:
+        """The ids of texts, put together from those of their distinct words."""
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.flatten().dictionary_encode()
+        lines = "\n".join([*words.dictionary.to_pylist(), ""])
+        if not unicodedata.is_normalized("NFC", lines):  # the tokenizer may know other combining marks than Python
+            lines = normalizers.NFC().normalize_str(lines)
+        ids = self._word_ids(lines).take(words.indices)
+        # The ids of all words lie one after the other, so a text's are those from its first word to the next text's.
+        places = np.frombuffer(ids.buffers()[1], np.int64)[split.offsets.to_numpy()]
+        out = pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(places), ids.buffers()[2]]).to_pylist()
+        # Characters newer than Python's tables may have a lower case or be letters.
+        if newer := {c for c in set(lines) if unicodedata.category(c) == "Cn"}:
+            again = [i for i, x in enumerate(texts) if not newer.isdisjoint(x)]
+            for i, found in zip(again, self._plain([texts[i] for i in again]), strict=True):
+                out[i] = found
+        return out
+
+    def _word_ids(self, lines: str) -> pa.Array:
+        """The ids of each line's word."""
+        # Unlike Python, tokenizers have one lower-case sigma for all places in a word.
+        pieces = regex.sub(_WORD_PIECES, r"\g<0> ", lines.replace("\u03a3", "\u03c3").lower())
+        ids = self._words.encode_to_numpy(pieces, disallowed_special=())
+        ends = ids == self._words.encode_single_token(b"\n")
+        places = np.r_[0, np.flatnonzero(ends) - np.arange(np.count_nonzero(ends))] * self.width
+        return pa.Array.from_buffers(pa.large_binary(), len(places) - 1, [None, pa.py_buffer(places), pa.py_buffer(ids[~ends].astype(self.dtype))])
+
+
+def encoder(definition: str) -> TextEncoder:
     """This worker's encoder for a tokenizer definition, loaded once."""
-    key = zlib.crc32(definition.encode()), most_words
+    key = zlib.crc32(definition.encode())
     if key not in _LOADED:
-        _LOADED[key] = TextEncoder(definition, most_words)
+        _LOADED[key] = TextEncoder(definition)
     return _LOADED[key]
 
 

@@ -165,15 +165,15 @@ def smallest_of(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(out[: len(out) - rest], out[rest:]) if rest else out
 
 
-def sliced(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that ``column`` holds a few megabytes of text, or one longer text."""
+def sliced(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that ``column`` holds at most ``size`` bytes of text, or one longer text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         total = np.cumsum(sizes, dtype=np.int64)
         at = 0
         while at < batch.num_rows:
             before = total[at - 1] if at else 0
-            upto = max(int(np.searchsorted(total, before + SLICE_BYTES, side="right")), at + 1)
+            upto = max(int(np.searchsorted(total, before + size, side="right")), at + 1)
             yield batch.slice(at, upto - at)
             at = upto
         pa.default_memory_pool().release_unused()
